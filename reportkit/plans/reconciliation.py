@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportkit.functions import dates
+from reportkit.functions import dates, text
 from reportkit.operators import ordered
 from reportkit.plans import reference_sql as q
 from reportkit.plans.sales import SALE_COLUMNS
@@ -254,3 +254,46 @@ SELECT sale_day, count(*) AS sales, sum(CASE WHEN hit THEN 1 ELSE 0 END) AS matc
        sum(CASE WHEN hit THEN 1 ELSE 0 END) / count(*) AS match_rate
 FROM f GROUP BY sale_day
 """
+
+
+# ---------------------------------------------------------------- closings text fields
+
+def parse_closing_date_texts(closings: DataFrame) -> DataFrame:
+    """Each distinct closing date text (year-day-month) with its parse and row count."""
+    texts = (closings.where(F.col("activity_date").isNotNull())
+             .groupBy(F.col("activity_date").alias("raw"))
+             .agg(F.count(F.lit(1)).alias("rows")))
+    t = dates.closing_time("raw")
+    return texts.select("raw", t.alias("closing_time"), F.to_date(t).alias("closing_day"),
+                        t.isNotNull().alias("valid"), "rows")
+
+
+def parse_price_plan_numbers(closings: DataFrame) -> DataFrame:
+    """Each distinct price plan (NULL included) read as a number when it is a numeric code."""
+    plans = closings.groupBy(F.col("product_price_plan").alias("plan")).agg(
+        F.count(F.lit(1)).alias("closings"))
+    return plans.select("plan", text.digits_as_long("plan", 15).alias("plan_number"), "closings")
+
+
+def run_parse_closing_date_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_closing_date_texts(read_table(spark, data_dir, "closings"))
+
+
+def run_parse_price_plan_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_price_plan_numbers(read_table(spark, data_dir, "closings"))
+
+
+PARSE_CLOSING_DATE_TEXTS_SQL = f"""
+SELECT activity_date AS raw, {q.closing_time('activity_date')} AS closing_time,
+       CAST({q.closing_time('activity_date')} AS DATE) AS closing_day,
+       {q.closing_time('activity_date')} IS NOT NULL AS valid, count(*) AS rows
+FROM closings WHERE activity_date IS NOT NULL GROUP BY activity_date
+"""
+
+PARSE_PRICE_PLAN_NUMBERS_SQL = """
+SELECT product_price_plan AS plan,
+       CASE WHEN regexp_full_match(product_price_plan, '[0-9]{1,15}')
+            THEN CAST(product_price_plan AS BIGINT) END AS plan_number,
+       count(*) AS closings
+FROM closings GROUP BY product_price_plan
+"""

@@ -49,7 +49,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", files: int | None
     out = df.repartition(files) if files else df
     (out.write.mode("overwrite").option("header", "true").option("sep", sep)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("nullValue", "").option("emptyValue", "\"\"").csv(path))
+     .option("nullValue", "").csv(path))
 
 
 def split_valid(df: DataFrame, checks: dict[str, Column]) -> tuple[DataFrame, DataFrame]:

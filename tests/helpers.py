@@ -23,8 +23,7 @@ def scale_dir(name: str) -> str:
 
 def odd_dir() -> str:
     """The small copy of the tables with NULLs, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
 
 
 def _norm(v):

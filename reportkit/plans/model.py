@@ -26,6 +26,7 @@ from reportkit.session import read_table
 REG_PARAM = 0.01        # weight of half the squared norm of the non-intercept weights
 NULL_LEVEL = "NULL"     # name of the level standing for a missing value
 MAX_LEVELS = 1000       # refuse to build more indicator columns than this per feature
+TOLERANCE = 1e-10      # optimiser convergence tolerance
 
 
 def training_rows(history: DataFrame, activity: DataFrame, scores: DataFrame) -> DataFrame:
@@ -45,11 +46,17 @@ def _offer_services(history: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("service_type")).alias("services"))
 
 
-def _levels(df: DataFrame, col) -> list[str]:
-    found = df.select(col.alias("v")).distinct().orderBy("v").limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} levels")
-    return [r["v"] for r in found]
+def _levels(compact: DataFrame) -> dict[str, list[str]]:
+    """Distinct levels of each feature, read in one small job."""
+    row = compact.agg(
+        F.array_sort(F.collect_set("brand")).alias("brand"),
+        F.array_sort(F.collect_set("disposition")).alias("disposition"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("services")))).alias("services"),
+    ).first()
+    levels = {k: list(row[k] or []) for k in ("brand", "disposition", "services")}
+    if any(len(v) > MAX_LEVELS for v in levels.values()):
+        raise ValueError(f"more than {MAX_LEVELS} levels in a feature")
+    return levels
 
 
 def _level(c: str):
@@ -65,12 +72,17 @@ def refit(train: DataFrame, reg_param: float = REG_PARAM) -> DataFrame:
                             F.col("has_activity").cast("double").alias("label"))
                .groupBy("brand", "disposition", "services", "label")
                .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    # The compact table is bounded by the number of feature combinations; it is
+    # materialised once in the shared checkpoint folder so the level scan and
+    # the optimiser's passes do not recompute the offers.
+    compact = compact.checkpoint()
+    levels = _levels(compact)
     terms, cols = [], []
     for name in ("brand", "disposition"):
-        for v in _levels(compact, F.col(name)):
+        for v in levels[name]:
             terms.append(f"{name}={v}")
             cols.append(F.when(F.col(name) == F.lit(v), 1.0).otherwise(0.0))
-    for v in _levels(compact, F.explode("services")):
+    for v in levels["services"]:
         terms.append(f"service_type={v}")
         cols.append(F.when(F.array_contains("services", F.lit(v)), 1.0).otherwise(0.0))
     # Values can differ only in case, so columns get positional names.
@@ -79,7 +91,7 @@ def refit(train: DataFrame, reg_param: float = REG_PARAM) -> DataFrame:
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(design)
     model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                                regParam=reg_param, elasticNetParam=0.0, standardization=False,
-                               fitIntercept=True, maxIter=1000, tol=1e-12).fit(assembled)
+                               fitIntercept=True, maxIter=1000, tol=TOLERANCE).fit(assembled)
     weights = [("intercept", float(model.intercept))] + \
               [(t, float(w)) for t, w in zip(terms, model.coefficients)]
     return spark.createDataFrame(weights, "term string, weight double")

@@ -1,0 +1,128 @@
+"""Statistical-package dataset files (``.sas7bdat``, ``.xpt``) decoded on the executors.
+
+The files are listed with Spark's ``binaryFile`` source, one row per file, so
+the files of a directory are spread over tasks; each task decodes its files
+in chunks with ``pandas.read_sas`` inside ``mapInPandas`` and hands Arrow
+batches back to Spark.  The driver never opens a file.  ``binaryFile`` holds
+a file's bytes in one row, which caps a single file at 2 GiB.
+"""
+
+from __future__ import annotations
+
+import io
+import os
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+CHUNK_ROWS = 50_000
+
+CATALOG_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("dataset_name", T.StringType()),
+    T.StructField("file_label", T.StringType()),
+    T.StructField("encoding", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("column_count", T.IntegerType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("column_label", T.StringType()),
+    T.StructField("column_type", T.StringType()),
+])
+
+
+def _format(path: str) -> str:
+    return "xport" if path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
+
+
+def _text(v, encoding: str | None) -> str | None:
+    if v is None:
+        return None
+    if isinstance(v, bytes):
+        v = v.decode(encoding or "latin-1")
+    v = str(v).rstrip()
+    return v or None
+
+
+def _describe(content: bytes, path: str, encoding: str | None) -> list[dict]:
+    """Catalog rows of one file: one per column."""
+    fmt = _format(path)
+    reader = pd.read_sas(io.BytesIO(content), format=fmt, encoding=encoding, iterator=True)
+    try:
+        if fmt == "xport":
+            cols = [(_text(f["name"], encoding), _text(f["label"], encoding),
+                     "numeric" if f["ntype"] == "numeric" else "char") for f in reader.fields]
+            rows, label = reader.nobs, _text(reader.member_info.get("label"), encoding)
+            name = _text(reader.member_info.get("set_name"), encoding)
+            enc = encoding
+        else:
+            cols = [(_text(c.name, encoding), _text(c.label, encoding),
+                     "numeric" if c.ctype == b"d" else "char") for c in reader.columns]
+            rows, label, name = reader.row_count, None, None
+            enc = encoding or getattr(reader, "inferred_encoding", None)
+    finally:
+        reader.close()
+    base = {"file_name": os.path.basename(path), "dataset_name": name, "file_label": label,
+            "encoding": enc, "row_count": int(rows), "column_count": len(cols)}
+    return [dict(base, position=i + 1, column_name=n, column_label=lab, column_type=t)
+            for i, (n, lab, t) in enumerate(cols)]
+
+
+def list_files(spark: SparkSession, path: str, with_content: bool = True) -> DataFrame:
+    files = spark.read.format("binaryFile").load(path)
+    return files.select("path", "content") if with_content else files.select("path")
+
+
+def dataset_file_catalog(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
+    """Names, labels, row and column counts and encoding of each file and column."""
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for p, content in zip(batch["path"], batch["content"]):
+                out.extend(_describe(bytes(content), p, encoding))
+            yield pd.DataFrame(out, columns=CATALOG_SCHEMA.fieldNames())
+
+    return list_files(spark, path).mapInPandas(describe, CATALOG_SCHEMA)
+
+
+def read_dataset_files(spark: SparkSession, path: str, schema: T.StructType,
+                       encoding: str | None = None, source_col: str = "source_file") -> DataFrame:
+    """Decode every dataset file under ``path`` into one table with ``schema``.
+
+    File columns are matched to schema fields by name, ignoring case; a
+    column absent from a file is NULL.  Numbers arrive as doubles and text as
+    strings, then are cast to the declared types in Spark.  ``source_col``
+    holds the file name.
+    """
+    wire = T.StructType(
+        [T.StructField(f.name, T.DoubleType() if isinstance(f.dataType, T.NumericType)
+                       else T.StringType()) for f in schema.fields]
+        + [T.StructField(source_col, T.StringType())])
+    numeric = {f.name for f in schema.fields if isinstance(f.dataType, T.NumericType)}
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for p, content in zip(batch["path"], batch["content"]):
+                reader = pd.read_sas(io.BytesIO(bytes(content)), format=_format(p),
+                                     encoding=encoding, iterator=True, chunksize=CHUNK_ROWS)
+                with reader:
+                    for chunk in reader:
+                        by_name = {str(c).strip().lower(): c for c in chunk.columns}
+                        out = {}
+                        for f in schema.fields:
+                            src = by_name.get(f.name.lower())
+                            if src is None:
+                                out[f.name] = [None] * len(chunk)
+                            elif f.name in numeric:
+                                out[f.name] = pd.to_numeric(chunk[src], errors="coerce")
+                            else:
+                                out[f.name] = [_text(v, encoding) for v in chunk[src]]
+                        out[source_col] = os.path.basename(p)
+                        yield pd.DataFrame(out, columns=wire.fieldNames())
+
+    raw = list_files(spark, path).mapInPandas(decode, wire)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
+                      source_col)

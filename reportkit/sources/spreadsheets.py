@@ -1,0 +1,97 @@
+"""Workbooks (``.xlsx``) whose first row holds column names, read on the executors.
+
+Each file is one row of Spark's ``binaryFile`` source; a task opens its
+workbooks with ``zipfile`` and reads the first worksheet's cells from the
+sheet XML (shared and inline strings, numbers).  Values arrive as text and
+are cast to the declared schema in Spark.
+"""
+
+from __future__ import annotations
+
+import io
+import os
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reportkit.sources.datasets import list_files
+
+_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REF = re.compile(r"([A-Z]+)")
+
+
+def _column_index(ref: str) -> int:
+    letters = _REF.match(ref).group(1)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _first_sheet(z: zipfile.ZipFile) -> str:
+    sheets = sorted(n for n in z.namelist() if n.startswith("xl/worksheets/sheet"))
+    if not sheets:
+        raise ValueError("workbook has no worksheet")
+    return "xl/worksheets/sheet1.xml" if "xl/worksheets/sheet1.xml" in sheets else sheets[0]
+
+
+def worksheet_rows(content: bytes) -> list[list[str | None]]:
+    """Cell texts of the first worksheet, row by row (missing cells are None)."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        shared = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = ["".join(t.text or "" for t in si.iter(f"{_NS}t"))
+                      for si in root.iter(f"{_NS}si")]
+        sheet = ElementTree.fromstring(z.read(_first_sheet(z)))
+    rows = []
+    for row in sheet.iter(f"{_NS}row"):
+        cells = {}
+        for c in row.iter(f"{_NS}c"):
+            kind, v = c.get("t"), c.find(f"{_NS}v")
+            if kind == "s" and v is not None:
+                value = shared[int(v.text)]
+            elif kind == "inlineStr":
+                value = "".join(t.text or "" for t in c.iter(f"{_NS}t"))
+            else:
+                value = v.text if v is not None else None
+            cells[_column_index(c.get("r"))] = value
+        width = max(cells) + 1 if cells else 0
+        rows.append([cells.get(i) for i in range(width)])
+    return rows
+
+
+def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
+                   source_col: str = "source_file") -> DataFrame:
+    """Load every workbook under ``path`` into one table with ``schema``.
+
+    Header names are matched to schema fields ignoring case and blanks; a
+    column missing from a workbook is NULL; empty cells are NULL.
+    """
+    names = schema.fieldNames()
+    wire = T.StructType([T.StructField(n, T.StringType()) for n in names]
+                        + [T.StructField(source_col, T.StringType())])
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for p, content in zip(batch["path"], batch["content"]):
+                rows = worksheet_rows(bytes(content))
+                if not rows:
+                    continue
+                header = {str(h).strip().lower(): i for i, h in enumerate(rows[0]) if h}
+                idx = [header.get(n.lower()) for n in names]
+                body = [[(r[i] if i is not None and i < len(r) else None) for i in idx]
+                        for r in rows[1:]]
+                out = pd.DataFrame(body, columns=names, dtype=object)
+                out[source_col] = os.path.basename(p)
+                yield out
+
+    raw = list_files(spark, path).mapInPandas(decode, wire)
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields],
+                      source_col)

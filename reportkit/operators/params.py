@@ -49,3 +49,25 @@ def set_variable(spark: SparkSession, name: str, sql_type: str, query: DataFrame
 def table_rows(spark: SparkSession, table_name: str) -> DataFrame:
     """Read a table whose name is computed at run time."""
     return spark.sql("SELECT * FROM IDENTIFIER(:t)", args={"t": table_name})
+
+
+def set_variables(spark: SparkSession, names_types: dict[str, str], query: DataFrame) -> None:
+    """Set several session variables from one one-row query (columns in order)."""
+    view = "__vars_src"
+    query.createOrReplaceTempView(view)
+    for name, sql_type in names_types.items():
+        spark.sql(f"DECLARE OR REPLACE VARIABLE {name} {sql_type}")
+    targets = ", ".join(names_types)
+    spark.sql(f"SET VAR ({targets}) = (SELECT * FROM IDENTIFIER(:v))", args={"v": view})
+    spark.catalog.dropTempView(view)
+
+
+def reset_variable(spark: SparkSession, name: str) -> None:
+    """Put a session variable back to its default."""
+    spark.sql(f"SET VAR {name} = DEFAULT")
+
+
+def filter_by_variable(spark: SparkSession, df: DataFrame, col: str, variable: str) -> DataFrame:
+    """Rows whose ``col`` equals a session variable (read when the plan is built)."""
+    value = spark.sql(f"SELECT {variable}").first()[0]
+    return df.where(F.col(col) == F.lit(value))

@@ -84,3 +84,28 @@ def apply_steps(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> Data
     for step in steps:
         df = df.transform(step)
     return df
+
+
+def apply_by_group(df: DataFrame, by: list[str], order_by: list[str], fn, schema) -> DataFrame:
+    """Run a pandas function on each group, rows sorted by ``order_by``, with a declared
+    output schema.
+
+    For per-group logic no built-in expression or window can state.  Each group
+    is one pandas frame in one task, so keep groups bounded (split a hot key
+    first); prefer ``ordered.running_total`` and friends where they apply.
+    """
+    def sorted_fn(pdf):
+        return fn(pdf.sort_values(order_by, kind="stable").reset_index(drop=True))
+
+    return df.groupBy(*by).applyInPandas(sorted_fn, schema)
+
+
+def with_pandas_api(df: DataFrame, fn, index_col: str | None = None) -> DataFrame:
+    """Apply pandas-style code to a distributed frame and come back to a DataFrame.
+
+    ``fn`` receives a pandas-on-Spark frame (distributed, not collected);
+    ``index_col`` keeps a column as the index instead of a generated one.
+    """
+    psdf = df.pandas_api(index_col=index_col)
+    out = fn(psdf)
+    return out.to_spark(index_col=index_col)

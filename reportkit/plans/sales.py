@@ -64,6 +64,13 @@ def sales_calendar_columns(sales: DataFrame) -> DataFrame:
         F.date_format(d, "yyyyMM").alias("yyyymm"))
 
 
+def sales_reporting_periods(sales: DataFrame, offset: int = 0) -> DataFrame:
+    """Reporting-period labels of each sale day (the month ``offset`` months on and the one
+    before it), the block report headers are built from."""
+    period = dates.reporting_period("sale_day", offset)
+    return distinct_sale_days(sales).select("sale_day", *[c.alias(k) for k, c in period.items()])
+
+
 def shift_sale_days(sales: DataFrame) -> DataFrame:
     """Day and month arithmetic on each sale day."""
     d = F.col("sale_day")
@@ -163,6 +170,10 @@ def run_sales_calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_calendar_columns(sales_table(spark, data_dir))
 
 
+def run_sales_reporting_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_reporting_periods(sales_table(spark, data_dir))
+
+
 def run_shift_sale_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return shift_sale_days(sales_table(spark, data_dir))
 
@@ -226,6 +237,17 @@ SELECT sale_day, CAST(year(sale_day) AS INTEGER) AS year, CAST(month(sale_day) A
 FROM ({_DAYS})
 """
 
+SALES_REPORTING_PERIODS_SQL = f"""
+SELECT sale_day, strftime(sale_day, '%Y') AS year, strftime(sale_day, '%m') AS month,
+       strftime(sale_day, '%b') AS month_name,
+       strftime(sale_day - INTERVAL 1 MONTH, '%Y') AS prev_year,
+       strftime(sale_day - INTERVAL 1 MONTH, '%m') AS prev_month,
+       strftime(sale_day - INTERVAL 1 MONTH, '%b') AS prev_month_name,
+       strftime(date_trunc('month', sale_day), '%d%b%Y') AS first_day,
+       strftime(last_day(sale_day), '%d%b%Y') AS last_day
+FROM ({_DAYS})
+"""
+
 SHIFT_SALE_DAYS_SQL = f"""
 SELECT sale_day, CAST(sale_day + INTERVAL 5 DAY AS TIMESTAMP) AS plus_5_days,
        CAST(sale_day - INTERVAL 1 MONTH AS TIMESTAMP) AS minus_1_month,

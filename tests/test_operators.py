@@ -203,3 +203,40 @@ def test_recode_first_branch_wins(spark):
     df = spark.createDataFrame([(1,), (5,), (None,)], "x int")
     expr = rows.recode([(F.col("x") > 3, "big"), (F.col("x") > 0, "small")])
     assert [r.c for r in df.select(expr.alias("c")).collect()] == ["small", "big", None]
+
+
+def test_apply_by_group_equals_running_window(spark):
+    import pandas as pd
+    data = [(1, 3, 10), (1, 1, 5), (1, 2, None), (2, 1, 7), (2, 5, 1)]
+    df = spark.createDataFrame(data, "k int, t int, v int")
+
+    def cumulative(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf.assign(run=pdf["v"].fillna(0).cumsum().astype("float64"))
+
+    got = rows.apply_by_group(df, ["k"], ["t"], cumulative, "k int, t int, v int, run double")
+    window = ordered.running_total(df.fillna(0, ["v"]), "v", ["k"], ["t"], "run")
+    assert sorted((r.k, r.t, r.run) for r in got.collect()) == \
+        sorted((r.k, r.t, float(r.run)) for r in window.collect())
+
+
+def test_with_pandas_api_round_trip(spark):
+    df = spark.createDataFrame([(1, 2.0), (2, 3.0)], "id long, x double")
+    out = rows.with_pandas_api(df, lambda p: p.assign(y=p["x"] * 2), index_col="id")
+    assert sorted((r.id, r.y) for r in out.collect()) == [(1, 4.0), (2, 6.0)]
+
+
+def test_session_variables_bind_values(spark):
+    from reportkit.operators import params
+    df = spark.createDataFrame([("John", 1), ("Jane", 2), ("O'Neil", 3)], "first string, id int")
+    params.set_variable(spark, "first_name", "STRING",
+                        spark.createDataFrame([("O'Neil",)], "v string"))
+    assert [r.id for r in params.filter_by_variable(spark, df, "first", "first_name").collect()] \
+        == [3]
+    params.set_variables(spark, {"lo": "INT", "hi": "INT"},
+                         df.agg(F.min("id"), F.max("id")))
+    assert spark.sql("SELECT lo, hi").first() == (1, 3)
+    params.reset_variable(spark, "hi")
+    assert spark.sql("SELECT hi").first()[0] is None
+    view = params.parameterised_view(spark, "people_named", "SELECT * FROM {t} WHERE first = :f",
+                                     {"f": "Jane"}, t=df)
+    assert [r.id for r in view.collect()] == [2]

@@ -170,13 +170,17 @@ def reporting_period(as_of, offset: int = 0) -> dict[str, Column]:
     }
 
 
-def run_stamp(as_of: _dt.datetime) -> dict[str, Column]:
-    """Run date and time audit columns for a given run instant.
+def run_stamp(as_of: _dt.datetime | None = None) -> dict[str, Column]:
+    """Run date and time audit columns (``yyyy-MM-dd`` and ``HH-mm-ss``).
 
-    ``as_of`` is a wall-clock instant (UTC); it is rendered as a literal so the
+    ``as_of`` is a wall-clock instant (UTC) rendered as a literal, so the
     clock is never read and the same instant always gives the same columns.
+    Without it the query's start time is used (one value for the whole query).
     """
-    instant = F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
+    if as_of is None:
+        instant = F.current_timestamp()
+    else:
+        instant = F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
     return {
         "run_day": F.date_format(instant, "yyyy-MM-dd"),
         "run_time": F.date_format(instant, "HH-mm-ss"),

@@ -156,14 +156,15 @@ def integer_buckets(df: DataFrame, order_col: str, rows_per_bucket: int) -> Colu
 
 
 def concat_runs(df: DataFrame, key: str, value: str, order_col: str, sep: str = ",",
-                rows_per_bucket: int = 1_000_000) -> DataFrame:
+                rows_per_bucket: int = 1_000_000, width: int | None = None) -> DataFrame:
     """Join ``value`` over each run of adjacent rows with equal ``key``, in order.
 
     Rows are ordered by the unique integer ``order_col``.  A run is a maximal
     stretch of consecutive rows with equal key (NULL equals NULL); a key that
     comes back after another key starts a new run.  Values are trimmed; NULL
     or empty ones are skipped; repeats are kept.  Returns ``key``,
-    ``first_line`` (the run's smallest order value), ``lines`` and ``codes``.
+    ``first_line`` (the run's smallest order value), ``lines`` and ``codes``
+    (cut to ``width`` characters when given, as a fixed-width field would be).
 
     No task sees more than one bucket of rows: the previous row of a bucket's
     first row and the run a bucket starts in are carried over from a small
@@ -199,9 +200,12 @@ def concat_runs(df: DataFrame, key: str, value: str, order_col: str, sep: str =
         F.nullif(F.array_join(F.transform(
             F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"), clean.alias("v")))),
             lambda x: x.getField("v")), sep), F.lit("")).alias("__piece"))
+    codes = F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct(F.col(_B).alias("b"), F.col("__piece").alias("p")))),
+        lambda x: x.getField("p")), sep)
+    if width is not None:
+        codes = F.substring(codes, 1, width)
     return pieces.groupBy(F.col("__run").alias("first_line")).agg(
         F.max(key).alias(key),
         F.sum("__n").alias("lines"),
-        F.array_join(F.transform(
-            F.array_sort(F.collect_list(F.struct(F.col(_B).alias("b"), F.col("__piece").alias("p")))),
-            lambda x: x.getField("p")), sep).alias("codes"))
+        codes.alias("codes"))

@@ -80,18 +80,27 @@ def rank_by_count(counts: DataFrame, count_col: str, out: str = "rank") -> DataF
     return counts.join(ranks, count_col)
 
 
+def sketch_distinct(value: str, lg_k: int = 14) -> Column:
+    """Aggregate: estimated distinct count from a DataSketches HLL sketch.
+
+    With ``lg_k`` 14 the relative standard error is about 0.8%; small groups
+    stay in the sketch's sparse mode (compact and close to exact), and the
+    buffers shuffled per group are bounded whatever the data size.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k))
+
+
 def distinct_estimate(df: DataFrame, by: Sequence[str], value: str, out: str,
-                      rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+                      lg_k: int = 14, exact_below: int = 100) -> DataFrame:
     """Estimated distinct ``value`` count per group, exact for small groups.
 
-    A HyperLogLog++ sketch per group gives the estimate (relative standard
-    deviation ``rsd``) without shuffling the distinct pairs.  Small counts
-    are where a sketch is least exact in relative terms, so groups whose
-    estimate is below a safe margin over ``exact_below`` are counted exactly
-    from their own rows only.
+    A sketch per group (``sketch_distinct``) gives the estimate without
+    shuffling the distinct pairs.  Groups whose estimate is below a safe
+    margin over ``exact_below`` are recounted exactly from their own rows, so
+    small counts are always exact.
     """
-    est = df.groupBy(*by).agg(F.approx_count_distinct(value, rsd).alias("__est"))
-    margin = int(exact_below * (1 + 10 * rsd)) + 10
+    est = df.groupBy(*by).agg(sketch_distinct(value, lg_k).alias("__est"))
+    margin = 2 * exact_below
     small = est.where(F.col("__est") < margin).select(*by)
     small_rows = null_safe_join(df.select(*by, value), small, list(by), "left_semi")
     exact = small_rows.groupBy(*by).agg(F.count_distinct(value).alias("__exact"))

@@ -54,11 +54,11 @@ def late_activity_by_load_date(activity: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.max("delay").alias("max_delay")))
 
 
-def approx_daily_active_customers(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct active customers per readable day (sketch, ~1% error)."""
+def approx_daily_active_customers(activity: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct active customers per readable day (HLL sketch, ~0.8% error)."""
     return (with_activity_day(activity).where(F.col("activity_day").isNotNull())
             .groupBy("activity_day")
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("active_est")))
+            .agg(summarise.sketch_distinct("customer_id", lg_k).alias("active_est")))
 
 
 def top_active_customers(activity: DataFrame, k: int = 20) -> DataFrame:
@@ -106,7 +106,7 @@ def run_approx_customers_per_category(spark: SparkSession, data_dir: str) -> Dat
                           F.upper(F.trim("product_category")).alias("category"), "customer_id")
              .where(F.col("month_start").isNotNull()))
     return summarise.distinct_estimate(keyed, ["month_start", "category"], "customer_id",
-                                       "customers_est", rsd=0.01, exact_below=100)
+                                       "customers_est", exact_below=100)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

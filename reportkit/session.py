@@ -18,7 +18,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
     Adaptive execution re-plans joins and partition counts at run time, skew
     join splitting handles hot customer keys, and ANSI mode keeps bad casts
-    loud.  On a cluster, leave ``master`` as None and let spark-submit decide.
+    loud.  Shuffle partitions aim at about 256 MB each after adaptive
+    coalescing; at 100 TB start ``shuffle_partitions`` high (see
+    ``shuffle_partitions_for``) and let coalescing merge small ones.  On a
+    cluster, leave ``master`` as None and let spark-submit decide.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +30,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.ansi.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.showConsoleProgress": "false",
@@ -39,6 +44,13 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20,
+                           cores: int = 1) -> int:
+    """A starting shuffle partition count: input size over the target partition
+    size, and at least two partitions per core."""
+    return max(2 * cores, -(-input_bytes // target_bytes))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -73,7 +73,38 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     return f"only in spark: {only_a}\nonly in reference: {only_b}"
 
 
+def _exact(v):
+    """Row value for comparison; floats are kept as floats (compared with a tolerance)."""
+    if isinstance(v, float) and not math.isnan(v):
+        return v
+    if hasattr(v, "item") and not isinstance(v, (Decimal, dt.date)):
+        return _exact(v.item())
+    return _norm(v)
+
+
+def _sort_key(row):
+    return tuple((1, round(x, 6)) if isinstance(x, float) else (0, repr(x)) for x in row)
+
+
+def same_rows(a, b) -> bool:
+    """Multiset equality of rows, with floats equal within a relative 1e-9."""
+    if len(a) != len(b):
+        return False
+    sa = sorted((tuple(_exact(x) for x in r) for r in a), key=_sort_key)
+    sb = sorted((tuple(_exact(x) for x in r) for r in b), key=_sort_key)
+    for ra, rb in zip(sa, sb):
+        if len(ra) != len(rb):
+            return False
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12):
+                    return False
+            elif x != y:
+                return False
+    return True
+
+
 def assert_same_rows(df, sql: str, data_dir: str):
-    got = normalise(spark_rows(df))
-    want = normalise(duckdb_rows(sql, data_dir))
-    assert got == want, diff(got, want)
+    got_rows, want_rows = spark_rows(df), duckdb_rows(sql, data_dir)
+    if not same_rows(got_rows, want_rows):
+        raise AssertionError(diff(normalise(got_rows), normalise(want_rows)))

@@ -240,3 +240,48 @@ def test_session_variables_bind_values(spark):
     view = params.parameterised_view(spark, "people_named", "SELECT * FROM {t} WHERE first = :f",
                                      {"f": "Jane"}, t=df)
     assert [r.id for r in view.collect()] == [2]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 100), st.integers(0, 100)),
+                min_size=1, max_size=25, unique_by=lambda t: t[0]),
+       st.integers(1, 6))
+def test_pivot_forms_agree_on_complete_unique_input(spark, people, parts):
+    # Made-up marks: every person has exactly one row per subject, no NULLs.
+    rows = [(p, s, a + i, b + i) for p, a, b in people for i, s in enumerate(["Art", "Math"])]
+    df = spark.createDataFrame(rows, "p int, subject string, att int, sc int").repartition(parts)
+    name = lambda v, m: f"{v}_{m}"
+    cond = reshape.pivot_conditional(df, ["p"], "subject", ["Art", "Math"], ["att", "sc"],
+                                     name=name)
+    static = reshape.pivot_static(df, ["p"], "subject", ["Art", "Math"], ["att", "sc"])
+    dyn = reshape.pivot_dynamic(df, ["p"], "subject", ["att", "sc"])
+    cols = ["p", "Art_att", "Art_sc", "Math_att", "Math_sc"]
+    a = sorted(tuple(r) for r in cond.select(*cols).collect())
+    b = sorted(tuple(int(x) for x in r) for r in static.select(*cols).collect())
+    c = sorted(tuple(r) for r in dyn.select(*cols).collect())
+    assert a == b == c
+
+
+def test_results_survive_repartition(spark):
+    random.seed(11)
+    data = [(random.randint(1, 4), random.randint(0, 50), random.choice([None, 1, 2, 3]))
+            for _ in range(200)]
+    base = spark.createDataFrame(data, "k int, t int, v int")
+    outs = []
+    for n in (1, 3, 17):
+        df = base.repartition(n)
+        run = ordered.running_total(df, "v", ["k"], ["t"], "r", bucket=F.floor(F.col("t") / 9))
+        outs.append(Counter(tuple(r) for r in run.select("k", "t", "v", "r").collect()))
+    assert outs[0] == outs[1] == outs[2]
+
+
+def test_views_by_value_separate_case_variants(spark):
+    from reportkit.sources import files
+    # Made-up cities differing only in case and quotes.
+    df = spark.createDataFrame([(1, "Corvin"), (2, "CORVIN"), (3, "O'Hara"), (4, None)],
+                               "id int, city string")
+    got = {r.city: (r.view_name, r.rows) for r in files.views_by_value(df, "city", "city")
+           .collect()}
+    assert len({v for v, _ in got.values()}) == 4
+    assert [r.id for r in spark.table(got["CORVIN"][0]).collect()] == [2]
+    assert [r.id for r in spark.table(got[None][0]).collect()] == [4]

@@ -250,7 +250,9 @@ def test_pivot_forms_agree_on_complete_unique_input(spark, people, parts):
     # Made-up marks: every person has exactly one row per subject, no NULLs.
     rows = [(p, s, a + i, b + i) for p, a, b in people for i, s in enumerate(["Art", "Math"])]
     df = spark.createDataFrame(rows, "p int, subject string, att int, sc int").repartition(parts)
-    name = lambda v, m: f"{v}_{m}"
+    def name(v, m):
+        return f"{v}_{m}"
+
     cond = reshape.pivot_conditional(df, ["p"], "subject", ["Art", "Math"], ["att", "sc"],
                                      name=name)
     static = reshape.pivot_static(df, ["p"], "subject", ["Art", "Math"], ["att", "sc"])

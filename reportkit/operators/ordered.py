@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reportkit.operators.combine import null_safe_join
 
@@ -25,6 +26,36 @@ def _cols(xs) -> list:
     return [F.col(x) if isinstance(x, str) else x for x in xs]
 
 
+def _zero(dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.lit("1970-01-01").cast(dtype)
+    return F.lit(0).cast(dtype)
+
+
+def _surrogates(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str], list[str]]:
+    """Add NULL-safe key columns: for each key its value with NULL replaced, and a NULL flag.
+
+    Plain equality on these pairs matches NULL with NULL.  Partitioning a
+    window, an aggregate and a join on the same surrogate columns lets the
+    join reuse the window's shuffle instead of shuffling the rows again.
+    Returns the frame, all surrogate names (value, flag per key), and the
+    names for ordering (flag then value per key, so NULL sorts first).
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cols, names, order = {}, [], []
+    for k in keys:
+        v, z = f"__sv_{k}", f"__sz_{k}"
+        cols[v] = F.coalesce(F.col(k), _zero(types[k]))
+        cols[z] = F.col(k).isNull()
+        names += [v, z]
+        order += [z, v]
+    return df.withColumns(cols), names, order
+
+
 def running_total(df: DataFrame, value: str, by: Sequence[str], order: Sequence,
                   out: str, bucket: Column | None = None, nulls: str = "skip") -> DataFrame:
     """Cumulative sum of ``value`` per ``by`` key in ``order``; rows tied in order share a value.
@@ -49,28 +80,29 @@ def running_total(df: DataFrame, value: str, by: Sequence[str], order: Sequence,
             total = F.when(F.sum(is_null).over(w) == 0, total)
         return df.withColumn(out, total)
 
-    keys = list(by) + [_B]
-    b = df.withColumn(_B, bucket)
+    b, keys, _ = _surrogates(df.withColumn(_B, bucket), list(by) + [_B])
+    by_keys, bucket_keys = keys[:-2], keys[-2:]
     w = (Window.partitionBy(*keys).orderBy(*order)
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     local = b.withColumns({"__s": F.sum(v).over(w), "__n": F.sum(has_value).over(w),
                            "__z": F.sum(is_null).over(w)})
     per_bucket = b.groupBy(*keys).agg(F.sum(v).alias("__ts"), F.sum(has_value).alias("__tn"),
                                       F.sum(is_null).alias("__tz"))
-    before = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    before = (Window.partitionBy(*by_keys).orderBy(F.col(bucket_keys[1]).desc(), bucket_keys[0])
+              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = per_bucket.select(
         *keys,
         F.coalesce(F.sum("__ts").over(before), F.lit(0)).alias("__os"),
         F.coalesce(F.sum("__tn").over(before), F.lit(0)).alias("__on"),
         F.coalesce(F.sum("__tz").over(before), F.lit(0)).alias("__oz"))
-    j = null_safe_join(local, offsets, keys)
+    j = local.join(offsets, keys)
     total = F.coalesce(F.col("__s"), F.lit(0)) + F.col("__os")
     if nulls == "propagate":
         total = F.when(F.col("__z") + F.col("__oz") == 0, total)
     else:
         total = F.when(F.col("__n") + F.col("__on") > 0, total)
     return (j.withColumn(out, total)
-            .drop(_B, "__s", "__n", "__z", "__os", "__on", "__oz"))
+            .drop(_B, *keys, "__s", "__n", "__z", "__os", "__on", "__oz"))
 
 
 def running_count_if(df: DataFrame, condition: Column, by: Sequence[str], order: Sequence,
@@ -89,14 +121,16 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence, out: str,
     order = _cols(order)
     if bucket is None:
         return df.withColumn(out, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    keys = list(by) + [_B]
-    b = df.withColumn(_B, bucket)
+    b, keys, _ = _surrogates(df.withColumn(_B, bucket), list(by) + [_B])
+    by_keys, bucket_keys = keys[:-2], keys[-2:]
     local = b.withColumn("__rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     sizes = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("__c"))
-    before = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    before = (Window.partitionBy(*by_keys).orderBy(F.col(bucket_keys[1]).desc(), bucket_keys[0])
+              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select(*keys, F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__o"))
-    j = null_safe_join(local, offsets, keys)
-    return j.withColumn(out, (F.col("__rn") + F.col("__o")).cast("int")).drop(_B, "__rn", "__o")
+    j = local.join(offsets, keys)
+    return (j.withColumn(out, (F.col("__rn") + F.col("__o")).cast("int"))
+            .drop(_B, *keys, "__rn", "__o"))
 
 
 def rank_rows(df: DataFrame, order: Sequence, out: str, by: Sequence[str] = ()) -> DataFrame:

@@ -287,3 +287,16 @@ def test_views_by_value_separate_case_variants(spark):
     assert len({v for v, _ in got.values()}) == 4
     assert [r.id for r in spark.table(got["CORVIN"][0]).collect()] == [2]
     assert [r.id for r in spark.table(got[None][0]).collect()] == [4]
+
+
+def test_running_total_with_null_keys_and_null_order(spark):
+    data = [(None, 1, 5), (None, 2, 1), (1, None, 4), (1, 1, 2), (1, 9, 3), (None, None, 7)]
+    df = spark.createDataFrame(data, "k int, t int, v int")
+    got = ordered.running_total(df, "v", ["k"], ["t"], "r", bucket=F.floor(F.col("t") / 5))
+    plain = ordered.running_total(df, "v", ["k"], ["t"], "r")
+    assert Counter(tuple(r) for r in got.select("k", "t", "v", "r").collect()) == \
+        Counter(tuple(r) for r in plain.select("k", "t", "v", "r").collect())
+    numbered = ordered.number_rows(df, ["k"], ["t"], "n", bucket=F.floor(F.col("t") / 5))
+    assert sorted((r.k or 0, r.t or -1, r.n) for r in numbered.collect()) == \
+        sorted((r.k or 0, r.t or -1, r.n) for r in
+               ordered.number_rows(df, ["k"], ["t"], "n").collect())

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reportkit.operators.combine import null_safe_join
 
 _B = "__bucket"
 
@@ -157,8 +156,9 @@ def last_in_group(df: DataFrame, value: str, by: Sequence[str], order: str,
     then joined back, so a large group is never sorted in one task.  NULL
     group keys form one group.
     """
-    last = df.groupBy(*by).agg(F.max_by(F.col(value), F.col(order)).alias(out))
-    return null_safe_join(df, last, list(by))
+    b, keys, _ = _surrogates(df, list(by))
+    last = b.groupBy(*keys).agg(F.max_by(F.col(value), F.col(order)).alias(out))
+    return b.join(last, keys).drop(*keys)
 
 
 def group_boundaries(df: DataFrame, by: Sequence[str], order: Sequence,

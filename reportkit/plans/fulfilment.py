@@ -242,10 +242,12 @@ def backfill_report(history: DataFrame, activity: DataFrame, scores: DataFrame,
     runs = (calendar.withColumn("mark", F.max("e").over(upto))
             .where(F.col("is_run") & F.col("mark").isNotNull())
             .select(F.col("d").alias("run_date"), "mark"))
-    run_window = runs.select("run_date", F.explode(F.sequence("mark", "run_date"))
-                             .alias("activity_day"))
+    # Both run tables are bounded by the calendar (run days times the days
+    # between a mark and its run), so they are broadcast to the facts.
+    run_window = F.broadcast(runs.select("run_date", F.explode(F.sequence("mark", "run_date"))
+                                         .alias("activity_day")))
     offers = offer_rows(history).join(
-        runs.select(F.col("mark").alias("event_day"), "run_date"), "event_day")
+        F.broadcast(runs.select(F.col("mark").alias("event_day"), "run_date")), "event_day")
     scored = _score(offers, scores)
     pairs = active_pairs(activity).join(run_window, "activity_day")
     return _report_rows(scored, pairs, True, DEFAULT_THRESHOLD, ["run_date", "id"]) \

@@ -8,10 +8,11 @@ of days.  Here the day is simply one more join key: one join covers every
 day, and the day numbers come from a per-day table joined back.
 
 Scale notes.  Closings are reduced to distinct (key, plan, offer, code)
-before the join, so repeated closings never multiply sales.  The day table
-holds one row per calendar day; numbering it needs a single ordered window,
-which is fine for a few thousand rows, and it is joined back to the sales
-(adaptive execution broadcasts it at run time once its real size is known).
+before the join, so repeated closings never multiply sales, and the distinct
+of the result reuses the join's partitioning.  The day table holds one row
+per calendar day (at most 366 per year spanned, whatever the data volume);
+numbering it needs a single ordered window, and it is broadcast to the
+result, so the result is never shuffled by day.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def reconcile_daily(sales: DataFrame, closings: DataFrame, item_start: int = 0)
     """
     dated = dated_sales(sales).where(F.col("sale_day").isNotNull())
     matched = dated.join(closing_keys(closings), MATCH_KEYS, "left")
-    days = sale_day_ordinals(sales, item_start).select("sale_day", "item")
+    days = F.broadcast(sale_day_ordinals(sales, item_start).select("sale_day", "item"))
     return (matched.select("sale_day", *[c for c in RESULT_COLUMNS if c != "item"])
             .distinct()
             .join(days, "sale_day")
@@ -126,7 +127,7 @@ def reconcile_and_save(spark: SparkSession, sales: DataFrame, closings: DataFram
     catalog.save_table(closing_keys(closings), f"{db}.tmp_closing_keys")
     dated = dated_sales(sales).where(F.col("sale_day").isNotNull())
     matched = dated.join(spark.table(f"{db}.tmp_closing_keys"), MATCH_KEYS, "left")
-    days = spark.table(f"{db}.tmp_day_count").select("sale_day", "item")
+    days = F.broadcast(spark.table(f"{db}.tmp_day_count").select("sale_day", "item"))
     result = (matched.select("sale_day", *[c for c in RESULT_COLUMNS if c != "item"])
               .distinct().join(days, "sale_day").select(*RESULT_COLUMNS))
     catalog.save_table(result, f"{db}.reconciliation")

@@ -171,8 +171,12 @@ def run_stream_activity_daily_counts(spark: SparkSession, data_dir: str) -> Data
 def run_stream_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     path, base = table_file_glob(data_dir, "subscriber_activity")
     work = new_run_dir(spark, "stream_outcome_labels")
-    scored = fulfilment.score_offers(read_table(spark, data_dir, "report_hist"),
-                                     read_table(spark, data_dir, "model_scores"))
+    # The fixed side is written once, so micro-batches join a stored table
+    # instead of recomputing the scored offers from the history each time.
+    fulfilment.score_offers(read_table(spark, data_dir, "report_hist"),
+                            read_table(spark, data_dir, "model_scores")) \
+        .write.mode("overwrite").parquet(f"{work}/scored")
+    scored = spark.read.parquet(f"{work}/scored")
     run_to_end(start_active_scored_ids(file_stream(spark, path, ACTIVITY_SCHEMA, base_path=base),
                                        scored, f"{work}/active", f"{work}/checkpoint"))
     return current_labels(spark, scored, f"{work}/active")

@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 
 _B = "__bucket"
+# Rows of one key that one task may sort comfortably; larger keys are split into buckets.
+HOT_KEY_ROWS = 1_000_000
 
 
 def _cols(xs) -> list:
@@ -55,18 +57,41 @@ def _surrogates(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str], l
     return df.withColumns(cols), names, order
 
 
+def split_hot_keys(df: DataFrame, by: Sequence[str],
+                   hot_rows: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those of hot keys (more than ``hot_rows`` rows) and the rest.
+
+    The per-key counts are a partially aggregated group-by; the hot key set
+    has at most rows / ``hot_rows`` entries, a proven bound, so it is
+    broadcast to both sides of the split.  NULL keys are keys like any other.
+    """
+    b, keys, _ = _surrogates(df, list(by))
+    hot = (b.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+           .where(F.col("__rows") > hot_rows).select(*keys))
+    hot = F.broadcast(hot)
+    return (b.join(hot, keys, "left_semi").drop(*keys),
+            b.join(hot, keys, "left_anti").drop(*keys))
+
+
 def running_total(df: DataFrame, value: str, by: Sequence[str], order: Sequence,
-                  out: str, bucket: Column | None = None, nulls: str = "skip") -> DataFrame:
+                  out: str, bucket: Column | None = None, nulls: str = "skip",
+                  hot_rows: int | None = None) -> DataFrame:
     """Cumulative sum of ``value`` per ``by`` key in ``order``; rows tied in order share a value.
 
     ``nulls="skip"`` follows SQL ``SUM`` (NULL values ignored, NULL until a
     value appears); ``nulls="propagate"`` makes the total NULL from the first
     NULL value onwards.  ``bucket`` must be a function of the order columns
-    that never decreases along the order (for example the day of a time);
-    when given, the work is split per (key, bucket) as described above.
+    that never decreases along the order (for example the day or hour of a
+    time); when given, the work is split per (key, bucket) as described
+    above.  With ``hot_rows`` only keys holding more rows than that are split
+    (see ``split_hot_keys``); the others take one window per key.
     """
     if nulls not in ("skip", "propagate"):
         raise ValueError("nulls must be 'skip' or 'propagate'")
+    if bucket is not None and hot_rows is not None:
+        hot, cold = split_hot_keys(df, by, hot_rows)
+        return (running_total(cold, value, by, order, out, None, nulls)
+                .unionByName(running_total(hot, value, by, order, out, bucket, nulls)))
     v = F.col(value)
     is_null = F.when(v.isNull(), 1).otherwise(0)
     has_value = F.when(v.isNotNull(), 1).otherwise(0)
@@ -115,8 +140,15 @@ def running_count_if(df: DataFrame, condition: Column, by: Sequence[str], order:
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence, out: str,
-                bucket: Column | None = None) -> DataFrame:
-    """1-based position of each row within its ``by`` group in ``order``."""
+                bucket: Column | None = None, hot_rows: int | None = None) -> DataFrame:
+    """1-based position of each row within its ``by`` group in ``order``.
+
+    ``bucket`` and ``hot_rows`` split large keys as in ``running_total``.
+    """
+    if bucket is not None and hot_rows is not None:
+        hot, cold = split_hot_keys(df, by, hot_rows)
+        return (number_rows(cold, by, order, out)
+                .unionByName(number_rows(hot, by, order, out, bucket)))
     order = _cols(order)
     if bucket is None:
         return df.withColumn(out, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))

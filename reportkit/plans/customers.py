@@ -59,13 +59,14 @@ def distinct_customers_per_product(holdings: DataFrame) -> DataFrame:
 def number_holdings_within_customer(holdings: DataFrame) -> DataFrame:
     """Each customer's holdings numbered 1, 2, 3 by date held, then product (NULL first).
 
-    Split by month held, so a customer with very many holdings is numbered in
-    several tasks and stitched together with per-month offsets.
+    A customer with very many holdings is split by day held, numbered in
+    several tasks and stitched together with per-day offsets; the others take
+    one window each.
     """
     return ordered.number_rows(
         holdings, ["cust_id"], [F.col("held_since"), F.col("product").asc_nulls_first()],
-        "seq", bucket=F.trunc("held_since", "month")).select("cust_id", "product", "held_since",
-                                                            "seq")
+        "seq", bucket=F.col("held_since"), hot_rows=ordered.HOT_KEY_ROWS
+    ).select("cust_id", "product", "held_since", "seq")
 
 
 def customer_profile_text(subscribers: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@ formats, daily and monthly totals, running totals, de-duplication and fills.
 
 Text dates are parsed after grouping wherever the output is per distinct
 text or day, so each distinct text is parsed once.  Running totals per
-customer use day buckets (see ``operators.ordered``) because one customer
-carries a few percent of all sales.
+customer split customers with very many sales into hourly buckets (see
+``operators.ordered``) because one customer carries a few percent of all sales.
 """
 
 from __future__ import annotations
@@ -140,24 +140,29 @@ def sales_for_day(sales: DataFrame, day: dt.date) -> DataFrame:
     return rows.filter_day(sales, dates.sale_day("activity_date"), day).select(*SALE_COLUMNS)
 
 
-def running_by_customer(sales: DataFrame, value: str, out: str, nulls: str) -> DataFrame:
+def running_by_customer(sales: DataFrame, value: str, out: str, nulls: str,
+                        hot_rows: int = ordered.HOT_KEY_ROWS) -> DataFrame:
     """Cumulative ``value`` per customer in sale time order; tied times share a total.
 
-    Split by sale day so a customer with a large share of the feed is spread
-    over many tasks.
+    Customers with more than ``hot_rows`` sales are split into hours of sale
+    time, so a customer with a large share of the feed is spread over many
+    tasks; the others take one window each.
     """
-    dated = dated_sales(sales).select("customer_id", "sale_time", "sale_day", value)
+    dated = dated_sales(sales).select("customer_id", "sale_time", value)
     return (ordered.running_total(dated, value, ["customer_id"], ["sale_time"], out,
-                                  bucket=F.col("sale_day"), nulls=nulls)
+                                  bucket=F.date_trunc("hour", "sale_time"), nulls=nulls,
+                                  hot_rows=hot_rows)
             .select("customer_id", "sale_time", value, out))
 
 
-def running_net_by_customer(sales: DataFrame) -> DataFrame:
-    return running_by_customer(sales, "product_price_net", "running_net", "skip")
+def running_net_by_customer(sales: DataFrame, hot_rows: int = ordered.HOT_KEY_ROWS) -> DataFrame:
+    return running_by_customer(sales, "product_price_net", "running_net", "skip", hot_rows)
 
 
-def running_discount_nulls_propagate(sales: DataFrame) -> DataFrame:
-    return running_by_customer(sales, "product_discount", "running_discount", "propagate")
+def running_discount_nulls_propagate(sales: DataFrame,
+                                     hot_rows: int = ordered.HOT_KEY_ROWS) -> DataFrame:
+    return running_by_customer(sales, "product_discount", "running_discount", "propagate",
+                               hot_rows)
 
 
 # ---------------------------------------------------------------- entry points

@@ -1,4 +1,4 @@
-"""Golden results on the small sample tables of the original course material."""
+"""Golden results, worked out by hand, on small sample tables."""
 
 import datetime as dt
 from collections import Counter

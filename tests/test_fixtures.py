@@ -6,6 +6,8 @@ from decimal import Decimal
 
 from reportkit.plans import fulfilment, reconciliation
 
+# Every row below is made-up sample data (invented customers, offers and sales).
+
 # Sample report history: event_dt, business, service_type, disposition, offer, id.
 REPORT_HIST = [
     ("2024-07-20", "retail", "renewal", "accepted", "offer", 221792230),

@@ -19,10 +19,12 @@ ROWS_PER_RANGE = 1_000_000  # rows of line order handled by one task
 
 
 def concat_distinct_codes(lines: DataFrame) -> DataFrame:
+    """One comma-separated, sorted string of each group's distinct codes."""
     return summarise.concat_distinct(lines, ["grp"], "soc", "codes")
 
 
 def concat_code_runs(lines: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Codes of each run of adjacent lines of one group, in line order, repeats kept."""
     return ordered.concat_runs(lines, "grp", "soc", "line_id", ",", rows_per_range) \
         .select("grp", "first_line", "lines", "codes")
 
@@ -39,6 +41,7 @@ def running_count_of_coded_lines(lines: DataFrame,
 
 
 def last_code_in_group(lines: DataFrame) -> DataFrame:
+    """Each line with the code of its group's last line (largest line id)."""
     return ordered.last_in_group(lines, "soc", ["grp"], "line_id", "last_soc") \
         .select("line_id", "grp", "soc", "last_soc")
 

@@ -20,6 +20,7 @@ SUBSCRIBER_COLUMNS = ["cust_id", "first_name", "last_name", "location", "zip_cod
 
 
 def customers_at_location(subscribers: DataFrame, location: str) -> DataFrame:
+    """Customers whose city equals a bound value exactly (case, blanks and quotes count)."""
     return params.filter_equals(subscribers, "location", location).select(*SUBSCRIBER_COLUMNS)
 
 
@@ -47,12 +48,14 @@ def top_holder_profile(subscribers: DataFrame, holdings: DataFrame) -> DataFrame
 
 
 def rank_customers_by_holdings(holdings: DataFrame) -> DataFrame:
+    """Customers ranked by holdings rows, ties sharing a rank with gaps after."""
     counts = summarise.count_by(holdings, ["cust_id"], "holdings")
     return summarise.rank_by_count(counts, "holdings", "rank").select("cust_id", "holdings",
                                                                       "rank")
 
 
 def distinct_customers_per_product(holdings: DataFrame) -> DataFrame:
+    """Number of different customers holding each exact product value."""
     return summarise.count_distinct_by(holdings, ["product"], "cust_id", "customers")
 
 
@@ -70,6 +73,7 @@ def number_holdings_within_customer(holdings: DataFrame) -> DataFrame:
 
 
 def customer_profile_text(subscribers: DataFrame) -> DataFrame:
+    """Display fields per customer: padded ZIP, trimmed city, city key, full name, name code."""
     return subscribers.select(
         "cust_id",
         text.zero_pad("zip_code", 5).alias("zip5"),
@@ -80,6 +84,7 @@ def customer_profile_text(subscribers: DataFrame) -> DataFrame:
 
 
 def subscriber_summary_row(subscribers: DataFrame) -> DataFrame:
+    """One row of facts about the customer master: count, first and last signup, cities."""
     return subscribers.agg(F.count(F.lit(1)).alias("customers"),
                            F.min("signup_date").alias("first_signup"),
                            F.max("signup_date").alias("last_signup"),

@@ -322,6 +322,7 @@ def score_decile_hit_rate(classified: DataFrame) -> DataFrame:
 
 
 def outcomes_by_brand_month(classified: DataFrame) -> DataFrame:
+    """Outcome label counts, customers and mean score per month, brand and label."""
     return (classified.groupBy(dates.month_start("event_day").alias("month_start"),
                                "brand", "resolution")
             .agg(F.count(F.lit(1)).alias("offers"),

@@ -34,15 +34,18 @@ def pivot_marks_dynamic(marks: DataFrame) -> DataFrame:
 
 
 def transpose_marks_long(marks: DataFrame) -> DataFrame:
+    """Marks as one row per student row and measure, missing values kept."""
     return reshape.transpose_long(marks, ["student_id", "subject"], MEASURES)
 
 
 def transpose_marks_wide(marks: DataFrame) -> DataFrame:
+    """Two-step transpose to Subject_measure columns, gaps filled with zero."""
     return reshape.transpose_wide(marks, ["student_id"], "subject", SUBJECTS, MEASURES,
                                   carry=STUDENT, fill=0)
 
 
 def student_first_last_flags(marks: DataFrame) -> DataFrame:
+    """Each student's rows flagged first and last in subject order."""
     rows = marks.where(F.col("subject").isNotNull())
     return ordered.group_boundaries(
         rows, ["student_id"],

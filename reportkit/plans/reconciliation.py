@@ -69,9 +69,14 @@ def reconcile_daily(sales: DataFrame, closings: DataFrame, item_start: int = 0)
     Sales without a readable day are left out.  Identical result rows collapse
     to one; a sale matching closings with different codes gives one row each.
     """
+    return _reconciled(sales, closing_keys(closings), sale_day_ordinals(sales, item_start))
+
+
+def _reconciled(sales: DataFrame, keys: DataFrame, day_numbers: DataFrame) -> DataFrame:
+    """The reconciliation plan over prepared closing keys and day numbers."""
     dated = dated_sales(sales).where(F.col("sale_day").isNotNull())
-    matched = dated.join(closing_keys(closings), MATCH_KEYS, "left")
-    days = F.broadcast(sale_day_ordinals(sales, item_start).select("sale_day", "item"))
+    matched = dated.join(keys, MATCH_KEYS, "left")
+    days = F.broadcast(day_numbers.select("sale_day", "item"))
     return (matched.select("sale_day", *[c for c in RESULT_COLUMNS if c != "item"])
             .distinct()
             .join(days, "sale_day")
@@ -125,11 +130,8 @@ def reconcile_and_save(spark: SparkSession, sales: DataFrame, closings: DataFram
     catalog.save_table(undated_sales(sales), f"{db}.sales_quarantine")
     catalog.save_table(sale_day_ordinals(sales), f"{db}.tmp_day_count")
     catalog.save_table(closing_keys(closings), f"{db}.tmp_closing_keys")
-    dated = dated_sales(sales).where(F.col("sale_day").isNotNull())
-    matched = dated.join(spark.table(f"{db}.tmp_closing_keys"), MATCH_KEYS, "left")
-    days = F.broadcast(spark.table(f"{db}.tmp_day_count").select("sale_day", "item"))
-    result = (matched.select("sale_day", *[c for c in RESULT_COLUMNS if c != "item"])
-              .distinct().join(days, "sale_day").select(*RESULT_COLUMNS))
+    result = _reconciled(sales, spark.table(f"{db}.tmp_closing_keys"),
+                         spark.table(f"{db}.tmp_day_count"))
     catalog.save_table(result, f"{db}.reconciliation")
     if not keep_intermediates:
         catalog.drop_tables(spark, [f"{db}.tmp_day_count", f"{db}.tmp_closing_keys"])

@@ -156,11 +156,13 @@ def running_by_customer(sales: DataFrame, value: str, out: str, nulls: str,
 
 
 def running_net_by_customer(sales: DataFrame, hot_rows: int = ordered.HOT_KEY_ROWS) -> DataFrame:
+    """Cumulative net sales per customer in sale time order."""
     return running_by_customer(sales, "product_price_net", "running_net", "skip", hot_rows)
 
 
 def running_discount_nulls_propagate(sales: DataFrame,
                                      hot_rows: int = ordered.HOT_KEY_ROWS) -> DataFrame:
+    """Cumulative discount per customer; a missing discount makes later totals unknown."""
     return running_by_customer(sales, "product_discount", "running_discount", "propagate",
                                hot_rows)
 

@@ -17,6 +17,7 @@ DECILES = [Decimal(i) / 10 for i in range(1, 10)]
 
 
 def max_score_per_id(scores: DataFrame) -> DataFrame:
+    """Each customer's highest score across all score files, with its row count."""
     return best_scores(scores).select("id", "max_score", "score_rows")
 
 

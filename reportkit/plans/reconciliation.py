@@ -144,6 +144,16 @@ def publish_by_day(result: DataFrame, path: str) -> None:
     catalog.write_partitioned_path(with_day, path, "sale_day")
 
 
+def reconciliation_by_closing_code(result: DataFrame) -> DataFrame:
+    """Reconciled rows, customers and net amount per sale day and closing code (NULL when
+    no closing matched): how the day's sales were closed."""
+    with_day = result.withColumn("sale_day", dates.sale_day("activity_date"))
+    return (with_day.groupBy("sale_day", "closing_code")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_distinct("customer_id").alias("customers"),
+                 F.sum("product_price_net").alias("net")))
+
+
 # ---------------------------------------------------------------- entry points
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -166,6 +176,10 @@ def run_drop_intermediate_tables(spark: SparkSession, data_dir: str) -> DataFram
     return spark.table(table)
 
 
+def run_reconciliation_by_closing_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconciliation_by_closing_code(reconcile_daily(*_inputs(spark, data_dir)))
+
+
 def run_daily_sale_day_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, _ = _inputs(spark, data_dir)
     return sale_day_ordinals(sales).select("sale_day", "sales", "item")
@@ -224,6 +238,12 @@ SELECT m.sale_day, {', '.join('m.' + c for c in RESULT_COLUMNS if c != 'item')},
 FROM m JOIN days d ON m.sale_day = d.sale_day
 """
 
+RECONCILIATION_BY_CLOSING_CODE_SQL = f"""{_MATCHED}
+SELECT m.sale_day, m.closing_code, count(*) AS rows, count(DISTINCT m.customer_id) AS customers,
+       sum(m.product_price_net) AS net
+FROM m GROUP BY 1, 2
+"""
+
 DAILY_SALE_DAY_ORDINALS_SQL = f"""
 WITH s AS (SELECT {q.sale_day('activity_date')} AS sale_day FROM new_sales)
 SELECT sale_day, count(*) AS sales,

@@ -21,6 +21,19 @@ def max_score_per_id(scores: DataFrame) -> DataFrame:
     return best_scores(scores).select("id", "max_score", "score_rows")
 
 
+def score_file_summary(scores: DataFrame, threshold=Decimal("0.50")) -> DataFrame:
+    """Load check per score file: rows, distinct ids, missing ids and scores, score
+    range, and rows exactly at the report threshold (where labels flip)."""
+    return scores.groupBy("score_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("id").alias("ids"),
+        F.count(F.when(F.col("id").isNull(), 1)).alias("missing_ids"),
+        F.count(F.when(F.col("score").isNull(), 1)).alias("missing_scores"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        F.count(F.when(F.col("score") == F.lit(threshold), 1)).alias("at_threshold"))
+
+
 def score_class_summary(scores: DataFrame) -> DataFrame:
     """Highest score and row count per id, plus an overall row (level 'all')."""
     return summarise.class_summary(scores.where(F.col("id").isNotNull()), "id", "score",
@@ -105,6 +118,10 @@ def run_max_score_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return max_score_per_id(_scores(spark, data_dir))
 
 
+def run_score_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_file_summary(_scores(spark, data_dir))
+
+
 def run_score_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_class_summary(_scores(spark, data_dir))
 
@@ -127,6 +144,14 @@ MAX_SCORE_PER_ID_SQL = """
 SELECT id, max(score) AS max_score, count(*) AS score_rows FROM model_scores
 WHERE id IS NOT NULL GROUP BY id
 """
+SCORE_FILE_SUMMARY_SQL = """
+SELECT score_file, count(*) AS rows, count(DISTINCT id) AS ids,
+       count(*) FILTER (WHERE id IS NULL) AS missing_ids,
+       count(*) FILTER (WHERE score IS NULL) AS missing_scores,
+       min(score) AS min_score, max(score) AS max_score,
+       count(*) FILTER (WHERE score = 0.50) AS at_threshold
+FROM model_scores GROUP BY score_file
+"""
 SCORE_CLASS_SUMMARY_SQL = """
 SELECT 'id' AS level, id, max(score) AS max_score, count(*) AS n FROM model_scores
 WHERE id IS NOT NULL GROUP BY id

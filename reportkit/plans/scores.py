@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,8 +90,8 @@ def upsert_best_scores(spark: SparkSession, scores: DataFrame, table_dir: str,
     try:
         log = spark.read.parquet(log_path)
         done = {r["score_file"]: r["version"] for r in log.collect()}
-    except Exception:  # no log yet: nothing merged
-        done = {}
+    except AnalysisException:
+        done = {}  # no log yet: nothing merged
     files = sorted(r[0] for r in scores.select("score_file").distinct().collect())
     pending = [f for f in files if f not in done]
     version = max(done.values(), default=0)

@@ -39,8 +39,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_timestamp(c, layout: str) -> Column:
-    """Timestamp denoted by text ``c`` in ``layout``; NULL when it does not match."""
+def parse_timestamp(c, layout: str, strict: bool = False) -> Column:
+    """Timestamp denoted by text ``c`` in ``layout``; NULL when it does not match.
+
+    With ``strict`` an unreadable text fails the query instead (ANSI mode),
+    for inputs that must be clean.
+    """
+    if strict:
+        return F.to_timestamp(_col(c), layout)
     return F.try_to_timestamp(_col(c), F.lit(layout))
 
 

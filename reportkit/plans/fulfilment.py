@@ -106,17 +106,18 @@ def best_scores(scores: DataFrame) -> DataFrame:
 
 
 def score_offers(history: DataFrame, scores: DataFrame, since: Column | None = None,
-                 excluded: str | None = GENERATED_DISPOSITION) -> DataFrame:
+                 excluded: str | None = GENERATED_DISPOSITION,
+                 keep_unscored: bool = False) -> DataFrame:
     """Distinct offers with brand and the customer's best score.
 
     Offers whose disposition is NULL or exactly ``excluded`` are dropped, as
-    are offers of ids without a score.  ``since`` restricts to event days on
-    or after a mark.
+    are offers of ids without a score unless ``keep_unscored`` (their score
+    is then NULL).  ``since`` restricts to event days on or after a mark.
     """
     offers = offer_rows(history)
     if since is not None:
         offers = offers.where(F.col("event_day") >= since)
-    return _score(offers, scores, excluded).select(*OFFER_KEY, "ptb_score")
+    return _score(offers, scores, excluded, keep_unscored).select(*OFFER_KEY, "ptb_score")
 
 
 def resolution(score: Column, active: Column, threshold=DEFAULT_THRESHOLD) -> Column:
@@ -149,15 +150,16 @@ def unidentified_rows(pairs: DataFrame, scored_ids: DataFrame) -> DataFrame:
 
 def fulfilment_report(history: DataFrame, activity: DataFrame, scores: DataFrame,
                       include_unidentified: bool = False, inclusive: bool = True,
-                      threshold=DEFAULT_THRESHOLD) -> DataFrame:
+                      threshold=DEFAULT_THRESHOLD, dedupe_activity: bool = False) -> DataFrame:
     """The incremental outcome report: ``id``, ``ptb_score``, ``resolution``.
 
     The mark is read from the history first (a scalar subquery); offers and
     activity are extracted from the mark on (``inclusive``: on or after).
-    Each kept offer joins every activity pair of its customer (repeats kept)
-    or stands alone.  With ``include_unidentified`` the activity of customers
-    without a kept offer follows as UNDEFINED_HIT rows.  No readable mark
-    gives no rows.
+    Each kept offer joins every activity pair of its customer (repeats kept,
+    one per active day) or stands alone; ``dedupe_activity`` labels each offer
+    once however many days its customer was active.  With
+    ``include_unidentified`` the activity of customers without a kept offer
+    follows as UNDEFINED_HIT rows.  No readable mark gives no rows.
     """
     mark = high_water_mark(history)
     pairs = active_pairs(activity)
@@ -167,26 +169,28 @@ def fulfilment_report(history: DataFrame, activity: DataFrame, scores: DataFrame
     offers = offers.where(F.col("event_day") >= mark if inclusive
                           else F.col("event_day") > mark)
     scored = _score(offers, scores)
-    return _report_rows(scored, pairs, include_unidentified, threshold, ["id"])
+    return _report_rows(scored, pairs, include_unidentified, threshold, ["id"], dedupe_activity)
 
 
 def _score(offers: DataFrame, scores: DataFrame,
-           excluded: str | None = GENERATED_DISPOSITION) -> DataFrame:
+           excluded: str | None = GENERATED_DISPOSITION, keep_unscored: bool = False) -> DataFrame:
     """Keep offers with a disposition other than ``excluded`` and attach the best score."""
     kept = offers.where(F.col("disposition").isNotNull())
     if excluded is not None:
         kept = kept.where(F.col("disposition") != F.lit(excluded))
     best = (best_scores(scores).where(F.col("max_score").isNotNull())
             .select("id", F.col("max_score").alias("ptb_score")))
-    return kept.distinct().join(best, "id")
+    return kept.distinct().join(best, "id", "left" if keep_unscored else "inner")
 
 
 def _report_rows(scored: DataFrame, pairs: DataFrame, include_unidentified: bool,
-                 threshold, keys: list[str]) -> DataFrame:
+                 threshold, keys: list[str], dedupe_activity: bool = False) -> DataFrame:
     """Label scored offers against activity pairs that share ``keys`` (id and any run key)."""
     extra = [k for k in keys if k != "id"]
     acts = pairs.select(*extra, F.col("customer_id").alias("id"),
                         F.lit(True).alias("__active"))
+    if dedupe_activity:
+        acts = acts.distinct()
     labelled = (scored.join(acts, keys, "left")
                 .select(*extra, "id", "ptb_score",
                         resolution(F.col("ptb_score"), F.col("__active").isNotNull(), threshold)

@@ -127,3 +127,26 @@ def test_reconciliation_golden(spark):
                 r.closing_code) for r in rows if r.closing_code is not None}
     assert matched == {("17JAN", 1024, "973501132", 515287548, "C"),
                        ("20JAN", 1030, "DEFAULT", None, "C")}
+
+
+def test_report_options(spark):
+    h, a, s = _report_inputs(spark)
+    once = Counter(tuple(r) for r in fulfilment.fulfilment_report(h, a, s, dedupe_activity=True)
+                   .collect())
+    assert once[(224565620, Decimal("0.37"), "FALSE_HIT")] == 1
+    strict_after = fulfilment.fulfilment_report(h, a, s, inclusive=False).count()
+    assert strict_after == 0
+    kept = fulfilment.score_offers(h, s.where("id <> 16334019"), keep_unscored=True)
+    assert kept.where("ptb_score IS NULL").count() == 1
+    assert fulfilment.score_offers(h, s.where("id <> 16334019")).count() == kept.count() - 1
+
+
+def test_strict_parse_fails_loudly(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from reportkit.functions import dates
+    df = spark.createDataFrame([("30FEB2024:00:00:00",)], "s string")
+    assert df.select(dates.parse_timestamp("s", dates.SALE_TIME_LAYOUT)).first()[0] is None
+    with pytest.raises(PySparkException):
+        df.select(dates.parse_timestamp("s", dates.SALE_TIME_LAYOUT, strict=True)).collect()

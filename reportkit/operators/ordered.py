@@ -3,10 +3,11 @@
 Running work over a customer's history is a window partitioned by customer.
 When one customer holds a large share of all rows, that window is a single
 task.  The ``bucket`` variants split each key's history into ordered buckets
-(a day, a range of line numbers), run the window inside each (key, bucket)
-partition, and add an offset carried from the key's earlier buckets.  The
-offsets come from a per-(key, bucket) aggregate, which is small, so no task
-ever holds a whole hot key.
+(an hour, a day, a range of line numbers), run the window inside each
+(key, bucket) partition, and add an offset carried from the key's earlier
+buckets.  The offsets come from a per-(key, bucket) aggregate, so no task
+ever holds a whole hot key.  With ``hot_rows`` only the keys above that size
+are bucketed and the rest keep one plain window each.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
 _B = "__bucket"
 # Rows of one key that one task may sort comfortably; larger keys are split into buckets.
 HOT_KEY_ROWS = 1_000_000
@@ -37,24 +37,22 @@ def _zero(dtype: T.DataType) -> Column:
     return F.lit(0).cast(dtype)
 
 
-def _surrogates(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str], list[str]]:
+def _surrogates(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     """Add NULL-safe key columns: for each key its value with NULL replaced, and a NULL flag.
 
     Plain equality on these pairs matches NULL with NULL.  Partitioning a
     window, an aggregate and a join on the same surrogate columns lets the
     join reuse the window's shuffle instead of shuffling the rows again.
-    Returns the frame, all surrogate names (value, flag per key), and the
-    names for ordering (flag then value per key, so NULL sorts first).
+    Returns the frame and the surrogate names (value then flag, per key).
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    cols, names, order = {}, [], []
+    cols, names = {}, []
     for k in keys:
         v, z = f"__sv_{k}", f"__sz_{k}"
         cols[v] = F.coalesce(F.col(k), _zero(types[k]))
         cols[z] = F.col(k).isNull()
         names += [v, z]
-        order += [z, v]
-    return df.withColumns(cols), names, order
+    return df.withColumns(cols), names
 
 
 def split_hot_keys(df: DataFrame, by: Sequence[str],
@@ -65,7 +63,7 @@ def split_hot_keys(df: DataFrame, by: Sequence[str],
     has at most rows / ``hot_rows`` entries, a proven bound, so it is
     broadcast to both sides of the split.  NULL keys are keys like any other.
     """
-    b, keys, _ = _surrogates(df, list(by))
+    b, keys = _surrogates(df, list(by))
     hot = (b.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
            .where(F.col("__rows") > hot_rows).select(*keys))
     hot = F.broadcast(hot)
@@ -104,7 +102,7 @@ def running_total(df: DataFrame, value: str, by: Sequence[str], order: Sequence,
             total = F.when(F.sum(is_null).over(w) == 0, total)
         return df.withColumn(out, total)
 
-    b, keys, _ = _surrogates(df.withColumn(_B, bucket), list(by) + [_B])
+    b, keys = _surrogates(df.withColumn(_B, bucket), list(by) + [_B])
     by_keys, bucket_keys = keys[:-2], keys[-2:]
     w = (Window.partitionBy(*keys).orderBy(*order)
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -152,7 +150,7 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence, out: str,
     order = _cols(order)
     if bucket is None:
         return df.withColumn(out, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    b, keys, _ = _surrogates(df.withColumn(_B, bucket), list(by) + [_B])
+    b, keys = _surrogates(df.withColumn(_B, bucket), list(by) + [_B])
     by_keys, bucket_keys = keys[:-2], keys[-2:]
     local = b.withColumn("__rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     sizes = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("__c"))
@@ -188,7 +186,7 @@ def last_in_group(df: DataFrame, value: str, by: Sequence[str], order: str,
     then joined back, so a large group is never sorted in one task.  NULL
     group keys form one group.
     """
-    b, keys, _ = _surrogates(df, list(by))
+    b, keys = _surrogates(df, list(by))
     last = b.groupBy(*keys).agg(F.max_by(F.col(value), F.col(order)).alias(out))
     return b.join(last, keys).drop(*keys)
 

@@ -118,22 +118,27 @@ def reconciliation_match_rate(sales: DataFrame, closings: DataFrame) -> DataFram
 
 
 def reconcile_and_save(spark: SparkSession, sales: DataFrame, closings: DataFrame, db: str,
-                       keep_intermediates: bool = True) -> str:
-    """Run the reconciliation as a table job: quarantine, intermediates, result.
-
-    Sales with a NULL or unreadable date go to a quarantine table.  The day
-    table and the distinct closing keys are written as intermediate tables
-    (cutting lineage for the final join), the result is written as a table,
-    and the intermediates are dropped unless ``keep_intermediates``.
-    Returns the result table name.
+                       stage_intermediates: bool = False,
+                       keep_intermediates: bool = False) -> str:
+    """Run the reconciliation as a table job: quarantine, result, optional staging.
+
+    Sales with a NULL or unreadable date go to a quarantine table and the
+    result is written as a table, computed over all days in one plan.  With
+    ``stage_intermediates`` the day table and the distinct closing keys are
+    first written as tables and the result is computed from them (cutting the
+    lineage of a long run); they are dropped afterwards unless
+    ``keep_intermediates``.  Returns the result table name.
     """
     catalog.save_table(undated_sales(sales), f"{db}.sales_quarantine")
-    catalog.save_table(sale_day_ordinals(sales), f"{db}.tmp_day_count")
-    catalog.save_table(closing_keys(closings), f"{db}.tmp_closing_keys")
-    result = _reconciled(sales, spark.table(f"{db}.tmp_closing_keys"),
-                         spark.table(f"{db}.tmp_day_count"))
+    if stage_intermediates:
+        catalog.save_table(sale_day_ordinals(sales), f"{db}.tmp_day_count")
+        catalog.save_table(closing_keys(closings), f"{db}.tmp_closing_keys")
+        result = _reconciled(sales, spark.table(f"{db}.tmp_closing_keys"),
+                             spark.table(f"{db}.tmp_day_count"))
+    else:
+        result = reconcile_daily(sales, closings)
     catalog.save_table(result, f"{db}.reconciliation")
-    if not keep_intermediates:
+    if stage_intermediates and not keep_intermediates:
         catalog.drop_tables(spark, [f"{db}.tmp_day_count", f"{db}.tmp_closing_keys"])
     return f"{db}.reconciliation"
 
@@ -164,15 +169,14 @@ def run_reconcile_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, closings = _inputs(spark, data_dir)
     db = catalog.attach_library(spark, new_database_name("reconcile"),
                                 new_run_dir(spark, "reconcile"))
-    table = reconcile_and_save(spark, sales, closings, db, keep_intermediates=True)
-    return spark.table(table)
+    return spark.table(reconcile_and_save(spark, sales, closings, db))
 
 
 def run_drop_intermediate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, closings = _inputs(spark, data_dir)
     db = catalog.attach_library(spark, new_database_name("reconcile"),
                                 new_run_dir(spark, "reconcile"))
-    table = reconcile_and_save(spark, sales, closings, db, keep_intermediates=False)
+    table = reconcile_and_save(spark, sales, closings, db, stage_intermediates=True)
     return spark.table(table)
 
 

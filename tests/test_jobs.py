@@ -215,7 +215,7 @@ def test_drop_intermediate_tables_keeps_result(spark):
     db = catalog.attach_library(spark, new_database_name("t_drop"), new_run_dir(spark, "t"))
     table = reconciliation.reconcile_and_save(
         spark, read_table(spark, folder, "new_sales"), read_table(spark, folder, "closings"), db,
-        keep_intermediates=False)
+        stage_intermediates=True)
     names = {t.name for t in spark.catalog.listTables(db)}
     assert names == {"reconciliation", "sales_quarantine"}
     assert spark.table(table).count() > 0

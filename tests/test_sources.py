@@ -44,3 +44,35 @@ def test_read_workbooks_matches_headers_and_types(spark):
     want = sorted([(224565620, Decimal("0.37"), None, f), (16334019, None, None, f),
                    (0, Decimal("0.50"), None, f)] for f in ("scores_a.xlsx", "scores_b.xlsx"))
     assert got == sorted(x for part in want for x in part)
+
+
+def test_delimited_and_json_round_trip_with_odd_text(spark):
+    from reportkit.sources import files
+    # Made-up rows: commas, quotes, leading and trailing blanks, non-ASCII, NULLs.
+    rows = [(1, 'a, "quoted" value', " padded ", "Zoë"), (2, None, "", None),
+            (3, "O'Brien", "tab\there", "x")]
+    schema = "id bigint, a string, b string, c string"
+    df = spark.createDataFrame(rows, schema)
+    base = new_run_dir(spark, "t_files")
+    for fmt, sep in (("csv", ","), ("tsv", "\t")):
+        files.write_delimited(df, f"{base}/{fmt}", sep, files=2)
+        back = files.import_files(spark, f"{base}/{fmt}", fmt, schema)
+        # An empty field stands for NULL in delimited files, so empty text comes back NULL.
+        want = sorted([(1, 'a, "quoted" value', " padded ", "Zoë"), (2, None, None, None),
+                       (3, "O'Brien", "tab\there", "x")], key=str)
+        assert sorted(map(tuple, back.collect()), key=str) == want
+    df.write.mode("overwrite").json(f"{base}/json")
+    back = files.import_files(spark, f"{base}/json", "json", schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_split_valid_gives_every_failed_check(spark):
+    from pyspark.sql import functions as F
+
+    from reportkit.sources import files
+    df = spark.createDataFrame([(1, "x"), (None, "y"), (None, None)], "k int, v string")
+    valid, bad = files.split_valid(df, {"missing_key": F.col("k").isNotNull(),
+                                        "missing_value": F.col("v").isNotNull()})
+    assert [r.k for r in valid.collect()] == [1]
+    assert sorted(r.reason for r in bad.collect()) == ["missing_key",
+                                                        "missing_key,missing_value"]

@@ -185,24 +185,25 @@ def _score(offers: DataFrame, scores: DataFrame,
 
 def _report_rows(scored: DataFrame, pairs: DataFrame, include_unidentified: bool,
                  threshold, keys: list[str], dedupe_activity: bool = False) -> DataFrame:
-    """Label scored offers against activity pairs that share ``keys`` (id and any run key)."""
+    """Label scored offers against activity pairs that share ``keys`` (id and any run key).
+
+    One join does both parts of the report: each offer meets every activity
+    pair of its customer (or none), and with ``include_unidentified`` the
+    pairs no offer matched come out as UNDEFINED_HIT rows (a full outer
+    join), so the activity is read and shuffled once.
+    """
     extra = [k for k in keys if k != "id"]
     acts = pairs.select(*extra, F.col("customer_id").alias("id"),
                         F.lit(True).alias("__active"))
     if dedupe_activity:
         acts = acts.distinct()
-    labelled = (scored.join(acts, keys, "left")
-                .select(*extra, "id", "ptb_score",
-                        resolution(F.col("ptb_score"), F.col("__active").isNotNull(), threshold)
-                        .alias("resolution")))
-    if not include_unidentified:
-        return labelled
-    ids = scored.select(*extra, F.col("id").alias("customer_id")).distinct()
-    unknown = (pairs.join(ids, [*extra, "customer_id"], "left_anti")
-               .select(*extra, F.col("customer_id").alias("id"),
-                       F.lit(UNSCORED).cast(SCORE_TYPE).alias("ptb_score"),
-                       F.lit(UNDEFINED_HIT).alias("resolution")))
-    return labelled.unionByName(unknown)
+    offers = scored.select(*extra, "id", "ptb_score", F.lit(True).alias("__offer"))
+    joined = offers.join(acts, keys, "full_outer" if include_unidentified else "left")
+    has_offer = F.col("__offer").isNotNull()
+    score = F.when(has_offer, F.col("ptb_score")).otherwise(F.lit(UNSCORED).cast(SCORE_TYPE))
+    label = F.when(has_offer, resolution(F.col("ptb_score"), F.col("__active").isNotNull(),
+                                         threshold)).otherwise(F.lit(UNDEFINED_HIT))
+    return joined.select(*extra, "id", score.alias("ptb_score"), label.alias("resolution"))
 
 
 def publish_report(report: DataFrame, snapshot_table: str, history_table: str,

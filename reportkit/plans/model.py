@@ -73,9 +73,10 @@ def refit(train: DataFrame, reg_param: float = REG_PARAM) -> DataFrame:
                .groupBy("brand", "disposition", "services", "label")
                .agg(F.count(F.lit(1)).cast("double").alias("weight")))
     # The compact table is bounded by the number of feature combinations; it is
-    # materialised once in the shared checkpoint folder so the level scan and
-    # the optimiser's passes do not recompute the offers.
-    compact = compact.checkpoint()
+    # materialised once, as one partition, in the shared checkpoint folder so
+    # the level scan and each optimiser pass (one small job per iteration) do
+    # not recompute the offers or schedule empty tasks.
+    compact = compact.coalesce(1).checkpoint()
     levels = _levels(compact)
     terms, cols = [], []
     for name in ("brand", "disposition"):

@@ -1,15 +1,16 @@
 """Statistical-package dataset files (``.sas7bdat``, ``.xpt``) decoded on the executors.
 
-The files are listed with Spark's ``binaryFile`` source, one row per file, so
-the files of a directory are spread over tasks; each task decodes its files
-in chunks with ``pandas.read_sas`` inside ``mapInPandas`` and hands Arrow
-batches back to Spark.  The driver never opens a file.  ``binaryFile`` holds
-a file's bytes in one row, which caps a single file at 2 GiB.
+The files are listed with Spark's ``binaryFile`` source selecting only the
+path (the file bytes are not read), one row per file, so the files of a
+directory are spread over tasks.  Each task opens its files straight from
+the shared storage (``pyarrow.fs``), decodes them in chunks with
+``pandas.read_sas`` inside ``mapInPandas`` and hands Arrow batches back to
+Spark.  No file passes through the driver or through a Spark row, so there is
+no per-file size cap beyond the task's own chunked reading.
 """
 
 from __future__ import annotations
 
-import io
 import os
 from collections.abc import Iterator
 
@@ -47,10 +48,22 @@ def _text(v, encoding: str | None) -> str | None:
     return v or None
 
 
-def _describe(content: bytes, path: str, encoding: str | None) -> list[dict]:
+def open_file(path: str):
+    """A seekable handle on a file of the shared storage, opened inside a task."""
+    from pyarrow import fs
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
+def _describe(path: str, encoding: str | None) -> list[dict]:
     """Catalog rows of one file: one per column."""
     fmt = _format(path)
-    reader = pd.read_sas(io.BytesIO(content), format=fmt, encoding=encoding, iterator=True)
+    with open_file(path) as handle:
+        return _describe_open(handle, path, fmt, encoding)
+
+
+def _describe_open(handle, path: str, fmt: str, encoding: str | None) -> list[dict]:
+    reader = pd.read_sas(handle, format=fmt, encoding=encoding, iterator=True)
     try:
         if fmt == "xport":
             cols = [(_text(f["name"], encoding), _text(f["label"], encoding),
@@ -71,9 +84,9 @@ def _describe(content: bytes, path: str, encoding: str | None) -> list[dict]:
             for i, (n, lab, t) in enumerate(cols)]
 
 
-def list_files(spark: SparkSession, path: str, with_content: bool = True) -> DataFrame:
-    files = spark.read.format("binaryFile").load(path)
-    return files.select("path", "content") if with_content else files.select("path")
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file under ``path`` (a folder or glob): just its path."""
+    return spark.read.format("binaryFile").load(path).select("path")
 
 
 def dataset_file_catalog(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
@@ -81,8 +94,8 @@ def dataset_file_catalog(spark: SparkSession, path: str, encoding: str | None =
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for p, content in zip(batch["path"], batch["content"]):
-                out.extend(_describe(bytes(content), p, encoding))
+            for p in batch["path"]:
+                out.extend(_describe(p, encoding))
             yield pd.DataFrame(out, columns=CATALOG_SCHEMA.fieldNames())
 
     return list_files(spark, path).mapInPandas(describe, CATALOG_SCHEMA)
@@ -105,10 +118,10 @@ def read_dataset_files(spark: SparkSession, path: str, schema: T.StructType,
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for p, content in zip(batch["path"], batch["content"]):
-                reader = pd.read_sas(io.BytesIO(bytes(content)), format=_format(p),
-                                     encoding=encoding, iterator=True, chunksize=CHUNK_ROWS)
-                with reader:
+            for p in batch["path"]:
+                with open_file(p) as handle, pd.read_sas(
+                        handle, format=_format(p), encoding=encoding, iterator=True,
+                        chunksize=CHUNK_ROWS) as reader:
                     for chunk in reader:
                         by_name = {str(c).strip().lower(): c for c in chunk.columns}
                         out = {}

@@ -1,9 +1,9 @@
 """Workbooks (``.xlsx``) whose first row holds column names, read on the executors.
 
-Each file is one row of Spark's ``binaryFile`` source; a task opens its
-workbooks with ``zipfile`` and reads the first worksheet's cells from the
-sheet XML (shared and inline strings, numbers).  Values arrive as text and
-are cast to the declared schema in Spark.
+Each file is one row of Spark's ``binaryFile`` listing (paths only); a task
+opens its workbooks from the shared storage with ``zipfile`` and reads the
+first worksheet's cells from the sheet XML (shared and inline strings,
+numbers).  Values arrive as text and are cast to the declared schema in Spark.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reportkit.sources.datasets import list_files
+from reportkit.sources.datasets import list_files, open_file
 
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REF = re.compile(r"([A-Z]+)")
@@ -41,9 +41,13 @@ def _first_sheet(z: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml" if "xl/worksheets/sheet1.xml" in sheets else sheets[0]
 
 
-def worksheet_rows(content: bytes) -> list[list[str | None]]:
-    """Cell texts of the first worksheet, row by row (missing cells are None)."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
+def worksheet_rows(source) -> list[list[str | None]]:
+    """Cell texts of the first worksheet, row by row (missing cells are None).
+
+    ``source`` is the workbook's bytes or a seekable file handle.
+    """
+    handle = io.BytesIO(source) if isinstance(source, (bytes, bytearray)) else source
+    with zipfile.ZipFile(handle) as z:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
             root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
@@ -80,8 +84,9 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for p, content in zip(batch["path"], batch["content"]):
-                rows = worksheet_rows(bytes(content))
+            for p in batch["path"]:
+                with open_file(p) as handle:
+                    rows = worksheet_rows(handle)
                 if not rows:
                     continue
                 header = {str(h).strip().lower(): i for i, h in enumerate(rows[0]) if h}

@@ -291,3 +291,54 @@ def test_decimal_label_threshold_boundary(spark):
                                 "customer_id bigint")
     got = {r.id: r.resolution for r in fulfilment.classify_outcomes(scored, act).collect()}
     assert got == {1: "FALSE_HIT", 2: "FALSE_MISS"}
+
+
+def test_dynamic_pivot_matches_python_pivot(spark):
+    from reportkit.plans import marks
+    marks_df = read_table(spark, odd_dir(), "student_scores")
+    got = {r["student_id"]: r.asDict() for r in marks.pivot_marks_dynamic(marks_df).collect()}
+    want = {}
+    for r in marks_df.collect():
+        cells = want.setdefault(r.student_id, {})
+        if r.subject is None:
+            continue
+        for m in ("attendance", "score"):
+            key, v = f"{r.subject}_{m}", r[m]
+            if v is not None:
+                cells[key] = max(cells.get(key, v), v)
+    subjects = {r.subject for r in marks_df.collect() if r.subject is not None}
+    assert set(got) == set(want)
+    for sid, cells in want.items():
+        for s in subjects:
+            for m in ("attendance", "score"):
+                assert got[sid][f"{s}_{m}"] == cells.get(f"{s}_{m}")
+
+
+def test_model_refit_matches_newton_solution(spark):
+    import numpy as np
+
+    from reportkit.plans import model
+    h, a, s = _inputs(spark, scale_dir("sf0.001"))
+    train = model.training_rows(h, a, s)
+    weights = {r.term: r.weight for r in model.refit(train).collect()}
+    terms = [t for t in weights if t != "intercept"]
+    rows = train.collect()
+
+    def indicator(r, term):
+        name, value = term.split("=", 1)
+        if name == "service_type":
+            return 1.0 if value in (r.services or []) else 0.0
+        return 1.0 if (r[name] if r[name] is not None else model.NULL_LEVEL) == value else 0.0
+
+    x = np.array([[1.0] + [indicator(r, t) for t in terms] for r in rows])
+    y = np.array([1.0 if r.has_activity else 0.0 for r in rows])
+    w = np.zeros(x.shape[1])
+    penalty = np.eye(x.shape[1]) * model.REG_PARAM
+    penalty[0, 0] = 0.0
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-x @ w))
+        grad = x.T @ (p - y) / len(y) + penalty @ w
+        hess = (x.T * (p * (1 - p))) @ x / len(y) + penalty
+        w -= np.linalg.solve(hess, grad)
+    fitted = np.array([weights["intercept"]] + [weights[t] for t in terms])
+    assert np.max(np.abs(fitted - w)) < 1e-4

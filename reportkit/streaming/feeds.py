@@ -82,9 +82,11 @@ def start_closed_day_counts(activity: DataFrame, sink: str, checkpoint: str,
                             lateness: str = "7 days") -> StreamingQuery:
     """Daily counts per code, emitted once a day is closed by the watermark.
 
-    A day closes when the stream has seen activity ``lateness`` past its end;
-    rows arriving for a closed day are dropped.  Append mode into a file sink
-    writes each closed day exactly once.
+    The watermark trails the latest activity day seen by ``lateness``.  A row
+    is dropped when its day had already closed before the previous batch
+    advanced the watermark; a day's count is emitted, once, in the batch
+    whose watermark passes the day's end (append mode into a file sink).
+    Days still open when the input ends are not emitted.
     """
     events = (activity.withColumn("activity_day", dates.iso_day("activity_dt"))
               .where(F.col("activity_day").isNotNull())

@@ -335,6 +335,20 @@ def outcomes_by_brand_month(classified: DataFrame) -> DataFrame:
                  F.avg(F.col("ptb_score").cast("double")).alias("avg_score")))
 
 
+def offer_history_by_day(history: DataFrame) -> DataFrame:
+    """Volume of the offer history per readable event day (NULL day for unreadable
+    dates): rows, offers, actions, generated offers and distinct customers, the
+    view to check each day's feed before the incremental report reads it."""
+    offer = F.col("offer") == F.lit(OFFER_VALUE)
+    return (with_event_day(history).groupBy("event_day")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(offer, 1)).alias("offers"),
+                 F.count(F.when(F.col("offer") == F.lit("action"), 1)).alias("actions"),
+                 F.count(F.when(offer & (F.col("disposition") == F.lit(GENERATED_DISPOSITION)), 1))
+                 .alias("generated"),
+                 F.count_distinct("id").alias("customers")))
+
+
 def merge_offers_with_scores(history: DataFrame, scores: DataFrame) -> DataFrame:
     """Full match-merge of offered ids and per-id best scores, flagging each side."""
     left = (history.where((F.col("offer") == F.lit(OFFER_VALUE)) & F.col("id").isNotNull())
@@ -414,6 +428,10 @@ def run_stamp_report_run(spark: SparkSession, data_dir: str,
     return fulfilment_report(h, a, s).select(*REPORT_COLUMNS).withColumns(dates.run_stamp(as_of))
 
 
+def run_offer_history_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offer_history_by_day(read_table(spark, data_dir, "report_hist"))
+
+
 def run_merge_offers_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     h, _, s = _inputs(spark, data_dir)
     return merge_offers_with_scores(h, s)
@@ -578,6 +596,14 @@ STAMP_REPORT_RUN_SQL = f"""
 SELECT *, '2025-01-01' AS run_day, '06-30-00' AS run_time FROM ({FULFILMENT_REPORT_SQL})
 """
 
+OFFER_HISTORY_BY_DAY_SQL = f"""
+SELECT event_day, count(*) AS rows, count(*) FILTER (WHERE offer = 'offer') AS offers,
+       count(*) FILTER (WHERE offer = 'action') AS actions,
+       count(*) FILTER (WHERE offer = 'offer' AND disposition = 'generated') AS generated,
+       count(DISTINCT id) AS customers
+FROM ({_HIST}) GROUP BY event_day
+"""
+
 MERGE_OFFERS_WITH_SCORES_SQL = f"""
 WITH l AS (SELECT DISTINCT id FROM report_hist WHERE offer = 'offer' AND id IS NOT NULL),
   r AS ({_BEST})

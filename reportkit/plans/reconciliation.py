@@ -302,6 +302,21 @@ def parse_price_plan_numbers(closings: DataFrame) -> DataFrame:
     return plans.select("plan", text.digits_as_long("plan", 15).alias("plan_number"), "closings")
 
 
+def closings_by_day_code(closings: DataFrame) -> DataFrame:
+    """Closings per closing day (NULL when the date is unreadable) and closing code as
+    stored: rows, distinct customers, quantity and net amount."""
+    return (closings.withColumn("closing_day", dates.closing_day("activity_date"))
+            .groupBy("closing_day", "closing_code")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_distinct("customer_id").alias("customers"),
+                 F.sum("product_quantity").alias("quantity"),
+                 F.sum("product_price_net").alias("net")))
+
+
+def run_closings_by_day_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    return closings_by_day_code(read_table(spark, data_dir, "closings"))
+
+
 def run_parse_closing_date_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_closing_date_texts(read_table(spark, data_dir, "closings"))
 
@@ -317,6 +332,13 @@ SELECT activity_date AS raw, {q.closing_time('activity_date')} AS closing_time,
 FROM closings WHERE activity_date IS NOT NULL GROUP BY activity_date
 """
 
+CLOSINGS_BY_DAY_CODE_SQL = f"""
+SELECT {q.closing_day('activity_date')} AS closing_day, closing_code, count(*) AS rows,
+       count(DISTINCT customer_id) AS customers, sum(product_quantity) AS quantity,
+       sum(product_price_net) AS net
+FROM closings GROUP BY 1, 2
+"""
+
 PARSE_PRICE_PLAN_NUMBERS_SQL = """
 SELECT product_price_plan AS plan,
        CASE WHEN regexp_full_match(product_price_plan, '[0-9]{1,15}')

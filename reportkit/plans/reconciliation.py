@@ -129,15 +129,16 @@ def reconcile_and_save(spark: SparkSession, sales: DataFrame, closings: DataFram
     lineage of a long run); they are dropped afterwards unless
     ``keep_intermediates``.  Returns the result table name.
     """
-    catalog.save_table(undated_sales(sales), f"{db}.sales_quarantine")
     if stage_intermediates:
-        catalog.save_table(sale_day_ordinals(sales), f"{db}.tmp_day_count")
-        catalog.save_table(closing_keys(closings), f"{db}.tmp_closing_keys")
+        catalog.save_all([(undated_sales(sales), f"{db}.sales_quarantine"),
+                          (sale_day_ordinals(sales), f"{db}.tmp_day_count"),
+                          (closing_keys(closings), f"{db}.tmp_closing_keys")])
         result = _reconciled(sales, spark.table(f"{db}.tmp_closing_keys"),
                              spark.table(f"{db}.tmp_day_count"))
+        catalog.save_table(result, f"{db}.reconciliation")
     else:
-        result = reconcile_daily(sales, closings)
-    catalog.save_table(result, f"{db}.reconciliation")
+        catalog.save_all([(undated_sales(sales), f"{db}.sales_quarantine"),
+                          (reconcile_daily(sales, closings), f"{db}.reconciliation")])
     if stage_intermediates and not keep_intermediates:
         catalog.drop_tables(spark, [f"{db}.tmp_day_count", f"{db}.tmp_closing_keys"])
     return f"{db}.reconciliation"

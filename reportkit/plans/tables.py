@@ -22,9 +22,10 @@ def attach_report_library(spark: SparkSession, data_dir: str, library: str,
     qualified ``library.table`` name.
     """
     catalog.attach_library(spark, library, location)
+    catalog.save_all([(read_table(spark, data_dir, name), f"{library}.{name}")
+                      for name in REPORT_INPUTS])
     counts = None
     for name in REPORT_INPUTS:
-        catalog.save_table(read_table(spark, data_dir, name), f"{library}.{name}")
         c = spark.table(f"{library}.{name}").agg(F.count(F.lit(1)).alias("row_count")) \
             .select(F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)

@@ -3,6 +3,7 @@
     python -m reportkit list
     python -m reportkit run fulfilment_report --data /data/reporting --out /data/out/report
     python -m reportkit run daily_sales_by_category --data /data/reporting --show 20
+    python -m reportkit run customers_at_location --data /data/reporting --param location=Corvin
 
 A run writes its result as Parquet to ``--out`` (or prints ``--show`` rows).
 The session comes from spark-submit settings; ``--master`` is for local use.
@@ -11,6 +12,7 @@ The session comes from spark-submit settings; ``--master`` is for local use.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from reportkit.plans import (activity, code_lines, customers, fulfilment, marks, model, quality,
@@ -42,6 +44,20 @@ def describe(name: str, fn) -> str:
     return ""
 
 
+def parse_param(text: str) -> tuple[str, object]:
+    """``name=value``; values read as a date (yyyy-MM-dd), a timestamp
+    (yyyy-MM-ddTHH:mm:ss), an integer, or else text."""
+    name, sep, value = text.partition("=")
+    if not sep or not name:
+        raise argparse.ArgumentTypeError(f"expected name=value, got {text!r}")
+    for parse in (dt.date.fromisoformat, dt.datetime.fromisoformat, int):
+        try:
+            return name, parse(value)
+        except ValueError:
+            continue
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="reportkit")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -52,6 +68,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result as Parquet here")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--master", help="Spark master for local runs, e.g. local[8]")
+    run.add_argument("--param", action="append", type=parse_param, default=[],
+                     help="job parameter as name=value (repeatable)")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.command == "list":
@@ -61,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     spark = build_session(args.master)
-    result = registry[args.job](spark, args.data)
+    result = registry[args.job](spark, args.data, **dict(args.param))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show or not args.out:

@@ -59,7 +59,8 @@ def distinct_customers_per_product(holdings: DataFrame) -> DataFrame:
     return summarise.count_distinct_by(holdings, ["product"], "cust_id", "customers")
 
 
-def number_holdings_within_customer(holdings: DataFrame) -> DataFrame:
+def number_holdings_within_customer(holdings: DataFrame,
+                                    hot_rows: int = ordered.HOT_KEY_ROWS) -> DataFrame:
     """Each customer's holdings numbered 1, 2, 3 by date held, then product (NULL first).
 
     A customer with very many holdings is split by day held, numbered in
@@ -68,7 +69,7 @@ def number_holdings_within_customer(holdings: DataFrame) -> DataFrame:
     """
     return ordered.number_rows(
         holdings, ["cust_id"], [F.col("held_since"), F.col("product").asc_nulls_first()],
-        "seq", bucket=F.col("held_since"), hot_rows=ordered.HOT_KEY_ROWS
+        "seq", bucket=F.col("held_since"), hot_rows=hot_rows
     ).select("cust_id", "product", "held_since", "seq")
 
 

@@ -342,3 +342,18 @@ def test_model_refit_matches_newton_solution(spark):
         w -= np.linalg.solve(hess, grad)
     fitted = np.array([weights["intercept"]] + [weights[t] for t in terms])
     assert np.max(np.abs(fitted - w)) < 1e-4
+
+
+def test_hot_customer_path_matches_reference_sql(spark):
+    from reportkit.plans import customers, sales
+    from tests.helpers import assert_same_rows
+    for folder in (scale_dir("sf0.01"), odd_dir()):
+        new_sales = read_table(spark, folder, "new_sales")
+        holdings = read_table(spark, folder, "holdings")
+        # A low threshold sends the busiest customers down the bucketed path.
+        assert_same_rows(sales.running_net_by_customer(new_sales, hot_rows=40),
+                         sales.RUNNING_NET_BY_CUSTOMER_SQL, folder)
+        assert_same_rows(sales.running_discount_nulls_propagate(new_sales, hot_rows=40),
+                         sales.RUNNING_DISCOUNT_NULLS_PROPAGATE_SQL, folder)
+        assert_same_rows(customers.number_holdings_within_customer(holdings, hot_rows=20),
+                         customers.NUMBER_HOLDINGS_WITHIN_CUSTOMER_SQL, folder)

@@ -357,3 +357,15 @@ def test_hot_customer_path_matches_reference_sql(spark):
                          sales.RUNNING_DISCOUNT_NULLS_PROPAGATE_SQL, folder)
         assert_same_rows(customers.number_holdings_within_customer(holdings, hot_rows=20),
                          customers.NUMBER_HOLDINGS_WITHIN_CUSTOMER_SQL, folder)
+
+
+def test_line_ranges_match_reference_sql(spark):
+    from reportkit.plans import code_lines
+    from tests.helpers import assert_same_rows
+    for folder in (scale_dir("sf0.01"), odd_dir()):
+        lines = read_table(spark, folder, "code_lines")
+        # Small ranges so runs and counters cross many range edges.
+        assert_same_rows(code_lines.concat_code_runs(lines, rows_per_range=97),
+                         code_lines.CONCAT_CODE_RUNS_SQL, folder)
+        assert_same_rows(code_lines.running_count_of_coded_lines(lines, rows_per_range=97),
+                         code_lines.RUNNING_COUNT_OF_CODED_LINES_SQL, folder)

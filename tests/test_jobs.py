@@ -369,3 +369,35 @@ def test_line_ranges_match_reference_sql(spark):
                          code_lines.CONCAT_CODE_RUNS_SQL, folder)
         assert_same_rows(code_lines.running_count_of_coded_lines(lines, rows_per_range=97),
                          code_lines.RUNNING_COUNT_OF_CODED_LINES_SQL, folder)
+
+
+def test_daily_count_stream_restart_counts_each_file_once(spark):
+    from reportkit.plans.ingest import ACTIVITY_SCHEMA
+    work = new_run_dir(spark, "t_daily_stream")
+    # Made-up activity rows, delivered as three files over two runs of the stream.
+    files_rows = [
+        [("2024-07-01", "OP", 1, 10, dt.date(2024, 7, 1)), ("2024-07-01", "OP", 1, 10,
+                                                           dt.date(2024, 7, 1))],
+        [("2024-07-01", "CL", 2, 11, dt.date(2024, 7, 2)), ("bad", "OP", 3, 12, dt.date(2024, 7, 2))],
+        [("2024-06-30", "OP", 4, 10, dt.date(2024, 7, 3)), ("2024-07-01", "op", 5, 13,
+                                                           dt.date(2024, 7, 3))],
+    ]
+
+    def land(i):
+        spark.createDataFrame(files_rows[i], ACTIVITY_SCHEMA).coalesce(1) \
+            .write.mode("overwrite").parquet(f"{work}/landing/f{i}")
+
+    def run():
+        stream = feeds.file_stream(spark, f"{work}/landing/*/part-*.parquet", ACTIVITY_SCHEMA)
+        feeds.run_to_end(feeds.start_daily_counts(stream, f"{work}/counts", f"{work}/ck"))
+
+    land(0)
+    land(1)
+    run()
+    run()
+    land(2)
+    run()
+    got = {(r.activity_day, r.activity): (r.rows, r.customers) for r in
+           feeds.daily_counts(spark, f"{work}/counts").collect()}
+    assert got == {(dt.date(2024, 7, 1), "OP"): (2, 1), (dt.date(2024, 7, 1), "CL"): (1, 1),
+                   (dt.date(2024, 6, 30), "OP"): (1, 1)}

@@ -71,6 +71,7 @@ def closing_time(c="activity_date") -> Column:
 
 
 def closing_day(c="activity_date") -> Column:
+    """Calendar day of the closing time."""
     return F.to_date(closing_time(c))
 
 
@@ -97,10 +98,12 @@ def date_shift(c, unit: str, n: int) -> Column:
 
 
 def month_start(c) -> Column:
+    """First day of the month of a date."""
     return F.trunc(_col(c), "month")
 
 
 def month_end(c) -> Column:
+    """Last day of the month of a date (29 February in a leap year)."""
     return F.last_day(_col(c))
 
 

@@ -61,6 +61,7 @@ def rename_drop(df: DataFrame, rename: dict[str, str] | None = None,
 
 
 def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
+    """Rows whose ``col`` is one of ``values`` (NULL never matches)."""
     return df.where(F.col(col).isin(list(values)))
 
 

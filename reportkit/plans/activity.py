@@ -20,6 +20,7 @@ LATE_AFTER_DAYS = 7  # delays above this many days are "very_late"
 
 
 def with_activity_day(activity: DataFrame) -> DataFrame:
+    """Add ``activity_day``: the activity text date read as ``yyyy-MM-dd`` (NULL when unreadable)."""
     return activity.withColumn("activity_day", dates.iso_day("activity_dt"))
 
 

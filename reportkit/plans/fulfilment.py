@@ -51,6 +51,7 @@ OFFER_KEY = ["event_day", "id", "brand", "disposition", "offer"]
 # ---------------------------------------------------------------- building blocks
 
 def with_event_day(history: DataFrame) -> DataFrame:
+    """Add ``event_day``: the history text date read as ``yyyy-MM-dd`` (NULL when unreadable)."""
     return history.withColumn("event_day", dates.iso_day("event_dt"))
 
 
@@ -86,6 +87,7 @@ def active_customers(activity: DataFrame, codes=ACTIVE_CODES) -> DataFrame:
 
 
 def brand(business: Column) -> Column:
+    """Brand X for the listed businesses (exact text), Y for every other value and NULL."""
     return F.when(business.isin(BRAND_X_BUSINESSES), F.lit("X")).otherwise(F.lit("Y"))
 
 

@@ -40,6 +40,7 @@ MATCH_KEYS = ["sale_day", "customer_zip", "customer_id", "product_code"]
 
 
 def dated_sales(sales: DataFrame) -> DataFrame:
+    """Add ``sale_day``: the sale text date read strictly (NULL when unreadable)."""
     return sales.withColumn("sale_day", dates.sale_day("activity_date"))
 
 

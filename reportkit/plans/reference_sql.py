@@ -19,6 +19,7 @@ def sale_time(c: str = "activity_date") -> str:
 
 
 def sale_day(c: str = "activity_date") -> str:
+    """``ddMMMyyyy:HH:mm:ss`` text as a DATE."""
     return f"CAST({sale_time(c)} AS DATE)"
 
 
@@ -30,4 +31,5 @@ def closing_time(c: str = "activity_date") -> str:
 
 
 def closing_day(c: str = "activity_date") -> str:
+    """``yy-dd-MM:HH:mm:ss`` text (year 20yy) as a DATE."""
     return f"CAST({closing_time(c)} AS DATE)"

@@ -25,6 +25,7 @@ SALE_COLUMNS = ["activity_date", "customer_id", "customer_zip", "product_categor
 
 
 def sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales feed table of ``data_dir``."""
     return read_table(spark, data_dir, "new_sales")
 
 
@@ -49,6 +50,7 @@ def parse_sale_date_texts(sales: DataFrame) -> DataFrame:
 
 
 def distinct_sale_days(sales: DataFrame) -> DataFrame:
+    """Each readable sale day once (texts are parsed after de-duplication)."""
     days = (sales.select("activity_date").distinct()
             .select(dates.sale_day("activity_date").alias("sale_day")))
     return days.where(F.col("sale_day").isNotNull()).distinct()

@@ -42,6 +42,7 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a stream started with an available-now trigger; re-raise its failure."""
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -157,6 +158,7 @@ def start_sales_ingest(spark: SparkSession, landing_glob: str, target: str, quar
 
 
 def ingested_sales(spark: SparkSession, target: str) -> DataFrame:
+    """The sales ingested so far: nine sale columns and ``sale_day``."""
     return spark.read.parquet(target).select(*SALE_COLUMNS, "sale_day")
 
 

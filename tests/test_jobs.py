@@ -401,3 +401,34 @@ def test_daily_count_stream_restart_counts_each_file_once(spark):
            feeds.daily_counts(spark, f"{work}/counts").collect()}
     assert got == {(dt.date(2024, 7, 1), "OP"): (2, 1), (dt.date(2024, 7, 1), "CL"): (1, 1),
                    (dt.date(2024, 6, 30), "OP"): (1, 1)}
+
+
+def test_outcome_labels_update_as_activity_streams_in(spark):
+    from reportkit.plans.ingest import ACTIVITY_SCHEMA
+    work = new_run_dir(spark, "t_label_stream")
+    # Made-up scored offers and activity files.
+    scored = spark.createDataFrame(
+        [(dt.date(2024, 7, 1), 1, "X", "accepted", "offer", Decimal("0.90")),
+         (dt.date(2024, 7, 1), 2, "Y", "declined", "offer", Decimal("0.20"))],
+        "event_day date, id bigint, brand string, disposition string, offer string, "
+        "ptb_score decimal(3,2)")
+    batches = [[("2024-07-02", "OP", 9, 1, dt.date(2024, 7, 2)),
+                ("2024-07-02", "NSO", 9, 2, dt.date(2024, 7, 2))],
+               [("bad", "CL", 8, 2, dt.date(2024, 7, 9)), ("2024-07-03", "OP", 7, 3,
+                                                          dt.date(2024, 7, 9))]]
+
+    def land(i):
+        spark.createDataFrame(batches[i], ACTIVITY_SCHEMA).coalesce(1) \
+            .write.mode("overwrite").parquet(f"{work}/landing/f{i}")
+
+    def labels():
+        stream = feeds.file_stream(spark, f"{work}/landing/*/part-*.parquet", ACTIVITY_SCHEMA)
+        feeds.run_to_end(feeds.start_active_scored_ids(stream, scored, f"{work}/active",
+                                                       f"{work}/ck"))
+        return {r.id: r.resolution for r in feeds.current_labels(spark, scored,
+                                                                 f"{work}/active").collect()}
+
+    land(0)
+    assert labels() == {1: "TRUE_HIT", 2: "TRUE_MISS"}
+    land(1)
+    assert labels() == {1: "TRUE_HIT", 2: "FALSE_HIT"}

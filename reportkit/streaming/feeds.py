@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,6 +42,14 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has written so far; empty (with ``schema``) before its first batch."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a stream started with an available-now trigger; re-raise its failure."""
     query.awaitTermination()
@@ -72,7 +81,8 @@ def start_daily_counts(activity: DataFrame, sink: str, checkpoint: str,
 
 def daily_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The running daily counts so far: rows and distinct customers per (day, code)."""
-    parts = spark.read.parquet(sink)
+    parts = read_sink(spark, sink, "activity_day date, activity string, customer_id bigint, "
+                                   "rows bigint, batch_id int")
     return (parts.groupBy("activity_day", "activity")
             .agg(F.sum("rows").alias("rows"), F.count_distinct("customer_id").alias("customers")))
 
@@ -124,7 +134,8 @@ def start_active_scored_ids(activity: DataFrame, scored: DataFrame, sink: str,
 def current_labels(spark: SparkSession, scored: DataFrame, sink: str,
                    threshold=fulfilment.DEFAULT_THRESHOLD) -> DataFrame:
     """Outcome labels of the scored offers given the activity streamed so far."""
-    active = spark.read.parquet(sink).select(F.col("customer_id").alias("id")).distinct() \
+    active = read_sink(spark, sink, "customer_id bigint, batch_id int") \
+        .select(F.col("customer_id").alias("id")).distinct() \
         .withColumn("has_activity", F.lit(True))
     flagged = (scored.join(active, "id", "left")
                .withColumn("has_activity", F.coalesce("has_activity", F.lit(False))))
@@ -159,7 +170,9 @@ def start_sales_ingest(spark: SparkSession, landing_glob: str, target: str, quar
 
 def ingested_sales(spark: SparkSession, target: str) -> DataFrame:
     """The sales ingested so far: nine sale columns and ``sale_day``."""
-    return spark.read.parquet(target).select(*SALE_COLUMNS, "sale_day")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SALES_SCHEMA.fields)
+    return read_sink(spark, target, schema + ", sale_day date, batch_id int") \
+        .select(*SALE_COLUMNS, "sale_day")
 
 
 # ---------------------------------------------------------------- entry points

@@ -432,3 +432,14 @@ def test_outcome_labels_update_as_activity_streams_in(spark):
     assert labels() == {1: "TRUE_HIT", 2: "TRUE_MISS"}
     land(1)
     assert labels() == {1: "TRUE_HIT", 2: "FALSE_HIT"}
+
+
+def test_stream_views_are_empty_before_the_first_batch(spark):
+    work = new_run_dir(spark, "t_empty_sinks")
+    assert feeds.daily_counts(spark, f"{work}/none").count() == 0
+    assert feeds.ingested_sales(spark, f"{work}/none").count() == 0
+    scored = spark.createDataFrame([(dt.date(2024, 7, 1), 1, "X", "a", "offer", Decimal("0.9"))],
+                                   "event_day date, id bigint, brand string, disposition string, "
+                                   "offer string, ptb_score decimal(3,2)")
+    assert [r.resolution for r in feeds.current_labels(spark, scored, f"{work}/none").collect()] \
+        == ["FALSE_MISS"]

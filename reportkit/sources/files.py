@@ -78,15 +78,21 @@ def split_by_value(df: DataFrame, col: str, path: str) -> DataFrame:
     """
     keyed = df.withColumn("__folder", text.folder_key(col)).hint("rebalance", "__folder")
     keyed.write.mode("overwrite").format("parquet").partitionBy("__folder").save(path)
-    back = read_split(df.sparkSession, path)
+    back = read_split(df.sparkSession, path, keyed.schema)
     return (back.groupBy(col, F.col("__folder").alias("folder"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def read_split(spark: SparkSession, path: str) -> DataFrame:
-    """Read back every folder written by ``split_by_value`` (folder name as ``__folder``)."""
-    return (spark.read.option("basePath", path)
-            .option("recursiveFileLookup", "false").parquet(path))
+def read_split(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read back every folder written by ``split_by_value`` (folder name as ``__folder``).
+
+    With the written ``schema`` (including ``__folder``) nothing is inferred,
+    and an empty split reads back as an empty table.
+    """
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
 
 
 def views_by_value(df: DataFrame, col: str, prefix: str, max_views: int = 200) -> DataFrame:

@@ -443,3 +443,9 @@ def test_stream_views_are_empty_before_the_first_batch(spark):
                                    "offer string, ptb_score decimal(3,2)")
     assert [r.resolution for r in feeds.current_labels(spark, scored, f"{work}/none").collect()] \
         == ["FALSE_MISS"]
+
+
+def test_split_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "id int, city string")
+    path = new_run_dir(spark, "t_split_empty") + "/out"
+    assert files.split_by_value(df, "city", path).count() == 0

@@ -77,6 +77,9 @@ def refit(train: DataFrame, reg_param: float = REG_PARAM) -> DataFrame:
     # the level scan and each optimiser pass (one small job per iteration) do
     # not recompute the offers or schedule empty tasks.
     compact = compact.coalesce(1).checkpoint()
+    if compact.isEmpty():
+        # No scored offers: there is nothing to fit.
+        return spark.createDataFrame([], "term string, weight double")
     levels = _levels(compact)
     terms, cols = [], []
     for name in ("brand", "disposition"):

@@ -213,7 +213,8 @@ def run_publish_reconciliation_by_day(spark: SparkSession, data_dir: str,
     publish_by_day(result, path)
     rerun = result.where(dates.sale_day("activity_date") == F.lit(day))
     publish_by_day(rerun, path)
-    back = spark.read.parquet(path)
+    schema = result.withColumn("sale_day", dates.sale_day("activity_date")).schema
+    back = spark.read.schema(schema).parquet(path)
     return back.select("sale_day", *RESULT_COLUMNS)
 
 

@@ -50,7 +50,7 @@ def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def run_to_end(query: StreamingQuery) -> None:
+def wait_for_stream(query: StreamingQuery) -> None:
     """Wait for a stream started with an available-now trigger; re-raise its failure."""
     query.awaitTermination()
     if query.exception():
@@ -180,7 +180,7 @@ def ingested_sales(spark: SparkSession, target: str) -> DataFrame:
 def run_stream_activity_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     path, base = table_file_glob(data_dir, "subscriber_activity")
     work = new_run_dir(spark, "stream_daily_counts")
-    run_to_end(start_daily_counts(file_stream(spark, path, ACTIVITY_SCHEMA, base_path=base),
+    wait_for_stream(start_daily_counts(file_stream(spark, path, ACTIVITY_SCHEMA, base_path=base),
                                   f"{work}/counts", f"{work}/checkpoint"))
     return daily_counts(spark, f"{work}/counts")
 
@@ -194,7 +194,7 @@ def run_stream_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
                             read_table(spark, data_dir, "model_scores")) \
         .write.mode("overwrite").parquet(f"{work}/scored")
     scored = spark.read.parquet(f"{work}/scored")
-    run_to_end(start_active_scored_ids(file_stream(spark, path, ACTIVITY_SCHEMA, base_path=base),
+    wait_for_stream(start_active_scored_ids(file_stream(spark, path, ACTIVITY_SCHEMA, base_path=base),
                                        scored, f"{work}/active", f"{work}/checkpoint"))
     return current_labels(spark, scored, f"{work}/active")
 

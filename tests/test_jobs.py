@@ -148,7 +148,7 @@ def test_sales_stream_restart_adds_no_copies(spark):
             f.write(header + "\n".join(batches[i]) + "\n")
 
     def run():
-        feeds.run_to_end(feeds.start_sales_ingest(spark, f"{landing}/*/part-*.csv",
+        feeds.wait_for_stream(feeds.start_sales_ingest(spark, f"{landing}/*/part-*.csv",
                                                   f"{work}/target", f"{work}/quarantine",
                                                   f"{work}/checkpoint"))
     land(0)
@@ -389,7 +389,7 @@ def test_daily_count_stream_restart_counts_each_file_once(spark):
 
     def run():
         stream = feeds.file_stream(spark, f"{work}/landing/*/part-*.parquet", ACTIVITY_SCHEMA)
-        feeds.run_to_end(feeds.start_daily_counts(stream, f"{work}/counts", f"{work}/ck"))
+        feeds.wait_for_stream(feeds.start_daily_counts(stream, f"{work}/counts", f"{work}/ck"))
 
     land(0)
     land(1)
@@ -423,7 +423,7 @@ def test_outcome_labels_update_as_activity_streams_in(spark):
 
     def labels():
         stream = feeds.file_stream(spark, f"{work}/landing/*/part-*.parquet", ACTIVITY_SCHEMA)
-        feeds.run_to_end(feeds.start_active_scored_ids(stream, scored, f"{work}/active",
+        feeds.wait_for_stream(feeds.start_active_scored_ids(stream, scored, f"{work}/active",
                                                        f"{work}/ck"))
         return {r.id: r.resolution for r in feeds.current_labels(spark, scored,
                                                                  f"{work}/active").collect()}
@@ -449,3 +449,14 @@ def test_split_of_an_empty_table(spark):
     df = spark.createDataFrame([], "id int, city string")
     path = new_run_dir(spark, "t_split_empty") + "/out"
     assert files.split_by_value(df, "city", path).count() == 0
+
+
+def test_every_job_runs_on_empty_tables(spark):
+    from reportkit.__main__ import jobs
+    source = scale_dir("sf0.001")
+    folder = new_run_dir(spark, "t_empty_tables")
+    for f in os.listdir(source):
+        name = f[:-len(".parquet")]
+        read_table(spark, source, name).limit(0).write.parquet(f"{folder}/{name}.parquet")
+    for name, job in jobs().items():
+        assert job(spark, folder).count() >= 0, name

@@ -54,7 +54,7 @@ class Words:
         data[:-8] = LOWER[self.data] if lower else self.data
         eight = np.ndarray(len(self.data), "<u8", data, strides=(1,))  # from each byte on
         lengths = self.ends - self.starts
-        out = lengths.astype(np.uint64)
+        out = mix(lengths.astype(np.uint64))
         live, at, left = np.arange(len(out)), self.starts, lengths
         for i in np.flatnonzero(lengths > LONG_WORD):
             digest = blake2b(data[self.starts[i]:self.ends[i]].tobytes(), digest_size=8)

@@ -28,3 +28,18 @@ def key_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.
         waiting.append(batch.slice(begin))
     if waiting:
         yield pa.Table.from_batches(waiting)
+
+
+def searches(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Pair the candidates of each key with its queries, a block of queries at a time.
+
+    Rows are sorted by ``keys`` and ``block``: block 0 holds the candidates.
+    Keys without candidates or without queries yield nothing.
+    """
+    candidates, owner = None, None
+    for run in key_runs(batches, [*keys, "block"]):
+        key = tuple(run[k][0].as_py() for k in keys)
+        if run["block"][0].as_py() == 0:
+            candidates, owner = run, key
+        elif key == owner:
+            yield candidates, run

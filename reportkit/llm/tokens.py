@@ -82,7 +82,7 @@ class WordTokens:
         ends = np.sort(np.concatenate([words.ends, cut]))
         edges = np.append(words.starts, len(data))[words.first]
         first = np.searchsorted(starts, edges)
-        pieces = Words(words.row, data, starts, ends, first)
+        pieces = Words(words.row, data, starts, ends, first, words.offsets)
         hashes = pieces.hashes(lower=SPECIAL not in data.tobytes())
         if self.used > POOL_TOKENS:
             self._clear()

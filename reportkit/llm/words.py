@@ -40,13 +40,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 @dataclass
 class Words:
     """Words of consecutive texts: ``data`` holds their bytes, word ``i`` is
-    ``data[starts[i]:ends[i]]``, and text ``t`` has words ``first[t]`` to ``first[t + 1]``."""
+    ``data[starts[i]:ends[i]]``.  Text ``t`` has words ``first[t]`` to
+    ``first[t + 1]`` and bytes ``offsets[t]`` to ``offsets[t + 1]``."""
 
     row: int
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    offsets: np.ndarray
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """A 64-bit hash per word; ``lower`` ignores the case of A to Z."""
@@ -94,7 +96,7 @@ def _find_words(row: int, data: np.ndarray, offsets: np.ndarray) -> Words:
     after[:-1] = inside[1:]
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    return Words(row, data, starts, ends, np.searchsorted(starts, offsets))
+    return Words(row, data, starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

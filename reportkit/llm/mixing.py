@@ -101,6 +101,42 @@ def _threshold(rows: DataFrame, needs: DataFrame) -> DataFrame:
     return state.withColumnRenamed("begin", "until")
 
 
+def _limits(rows: DataFrame, weights: tuple[float, ...], share: float, max_repeats: int) -> DataFrame:
+    """What decides the copies of a source's documents, one row per source ``of``.
+
+    ``rows`` has ``source``, ``size`` and ``hash``.
+    """
+    targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
+                                    weights, share, max_repeats), "source-targets")
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    limits = targets.withColumn("whole", whole.cast("int")).withColumnRenamed("source", "of")
+    needs = limits.select(F.col("of").alias("source"),
+                          (F.col("target") - F.col("whole") * F.col("source_size")).alias("need"))
+    free = rows
+    for i in range(FILLINGS):
+        reached = _threshold(free, needs)
+        limits = limits.join(
+            reached.select(F.col("source").alias("reached"), F.col("until").alias(f"until_{i}"),
+                           # The next filling takes documents of at most a quarter of the gap.
+                           (F.col("need") / 4).alias(f"short_{i}")),
+            F.col("of").eqNullSafe(F.col("reached"))).drop("reached")
+        needs = reached.select("source", "need")
+        free = rows.join(limits, F.col("source").eqNullSafe(F.col("of"))) \
+            .where(~_taken_again(i + 1) & (F.col("size") <= F.col(f"short_{i}"))).select(*rows.columns)
+    return stored(limits, "source-limits")
+
+
+def _taken_again(fillings: int = FILLINGS) -> Column:
+    """Whether one more copy of a document is taken, by its ``hash`` and ``size``."""
+    again = F.col("hash") < F.col("until_0")
+    for i in range(1, fillings):
+        again = again | (F.col("hash") < F.col(f"until_{i}")) & (F.col("size") <= F.col(f"short_{i - 1}"))
+    return again
+
+
+COPIES = "whole + cast(again AS int)"
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
                 max_repeats: int = MAX_REPEATS, seed: int = 1) -> DataFrame:
     """How often the mix takes each document.
@@ -110,32 +146,25 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     to the sources by weight (see ``source_targets``).
 
     Returns a row per input row: ``doc_id``, ``source``, ``size`` (words),
-    ``source_size``, ``target``, ``hash`` (see ``position``) and ``copies``.
-    Equal rows are taken or left together; documents without words have their
-    copies counted in the same way and add nothing.  Reruns give the same mix.
+    ``source_size``, ``target`` and ``copies``.  Equal rows are taken or left
+    together; documents without words are treated alike and add nothing.
+    Reruns give the same mix.
     """
     rows = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                               position(seed).alias("hash")), "document-sizes")
-    targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
-                                    weights, share, max_repeats), "source-targets")
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    limits = targets.withColumn("whole", whole.cast("int"))
-    needs = limits.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("need"))
-    extra, free = F.lit(False), rows
-    for i in range(FILLINGS):
-        # Later fillings take documents short enough to leave at most a quarter of the gap.
-        reached = _threshold(free, needs)
-        limits = limits.join(reached.select(F.col("source").alias(f"source_{i}"), F.col("until").alias(f"until_{i}"),
-                                            (F.col("need") / 4).alias(f"short_{i}")),
-                             F.col("source").eqNullSafe(F.col(f"source_{i}"))).drop(f"source_{i}")
-        under = F.col("hash") < F.col(f"until_{i}")
-        extra = extra | (under if i == 0 else under & (F.col("size") <= F.col(f"short_{i - 1}")))
-        needs = reached.select("source", "need")
-        free = rows.join(limits.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))) \
-            .where(~extra & (F.col("size") <= F.col(f"short_{i}"))).select(*rows.columns)
-    return (rows.join(limits.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
-            .select("doc_id", "source", "size", "source_size", "target", "hash",
-                    (F.col("whole") + extra.cast("int")).alias("copies")))
+    limits = _limits(rows, weights, share, max_repeats)
+    return (rows.join(limits, F.col("source").eqNullSafe(F.col("of"))).withColumn("again", _taken_again())
+            .select("doc_id", "source", "size", "source_size", "target", F.expr(COPIES).alias("copies")))
+
+
+def take_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
+             max_repeats: int = MAX_REPEATS, seed: int = 1) -> DataFrame:
+    """The documents of the mix, each as often as it is taken, with all their columns."""
+    sized = docs.select(F.struct("*").alias("doc"), "source", word_count(F.col("text")).alias("size"),
+                        position(seed).alias("hash"))
+    limits = _limits(stored(sized.drop("doc"), "document-sizes"), weights, share, max_repeats)
+    return (sized.join(limits, F.col("source").eqNullSafe(F.col("of"))).withColumn("again", _taken_again())
+            .withColumn("copy", F.explode(F.expr(f"array_repeat(0, {COPIES})"))).select("doc.*"))
 
 
 def run_mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

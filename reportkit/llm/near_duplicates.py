@@ -36,7 +36,7 @@ REGISTERS = COARSE * FOLDS
 MANTISSA_BITS = 10
 EMPTY = np.uint16(0xFFFF)
 ESTIMATE_MARGIN = 0.1     # five standard errors of the estimate at the threshold
-BLOCK_NODES = 1024        # nodes of one block; two blocks meet in one comparison
+BLOCK_NODES = 512         # nodes of one block; two blocks meet in one comparison
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -95,12 +95,18 @@ def _chance_collisions(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total * a * b / (a + b)
 
 
+# By size class, four to a doubling: the chance changes little within one.
+_SIZES = 2.0 ** (np.arange(161) / 4)
+CHANCE = _chance_collisions(_SIZES[:, None], _SIZES)
+
+
 def estimate(left: np.ndarray, right: np.ndarray, n_left: np.ndarray,
              n_right: np.ndarray) -> np.ndarray:
     """Jaccard estimate of register rows (last axis), corrected for chance collisions."""
     used = ((left != EMPTY) | (right != EMPTY)).sum(axis=-1)
     same = ((left == right) & (left != EMPTY)).sum(axis=-1)
-    chance = _chance_collisions(n_left, n_right)
+    classes = [np.rint(4 * np.log2(np.maximum(n, 1))).astype(int) for n in (n_left, n_right)]
+    chance = CHANCE[classes[0], classes[1]]
     return (same / np.maximum(used, 1) - chance) / (1 - chance)
 
 
@@ -139,23 +145,39 @@ def _close(similarity: float):
     return keep
 
 
-def _compare_blocks(similarity: float):
-    """Pairs of different components in each block whose estimate lets them reach ``similarity``."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _connect_blocks(percent: int):
+    """Links that connect the components of each block: estimated, then confirmed on full sets.
+
+    A pair that the block's earlier links connect is left out, so a block of
+    ``n`` nodes gives fewer than ``n`` links.
+    """
+    similarity = percent / 100 - ESTIMATE_MARGIN
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in key_runs(batches, ["band", "low", "high"]):
-            nodes, labels = block["set_id"].to_numpy(), block["component"].to_numpy()
-            registers = _as_registers(block["registers"].combine_chunks())
-            n = block["n_shingles"].to_numpy()
-            a, b = [], []
+            nodes, labels = block["set_id"].to_numpy(), block["component"].to_numpy().copy()
+            registers, sets = _as_registers(block["registers"].combine_chunks()), block["shingles"].combine_chunks()
+            n = np.diff(sets.offsets.to_numpy())
+            shingles = [s.view(np.uint64) for s in np.split(sets.flatten().to_numpy(), np.cumsum(n)[:-1])]
+            links = []
             for i in range(len(nodes) - 1):
-                rest = slice(i + 1, None)
-                near = (labels[rest] != labels[i]) & (
-                    estimate(registers[rest], registers[i], n[rest], n[i]) >= similarity)
-                b.append(nodes[rest][near])
-                a.append(np.full(len(b[-1]), nodes[i]))
-            a, b = np.concatenate([nodes[:0], *a]), np.concatenate([nodes[:0], *b])
-            yield pa.record_batch([np.minimum(a, b), np.maximum(a, b)], ["a", "b"])
-    return compare
+                others = np.flatnonzero(labels[i + 1:] != labels[i]) + i + 1
+                if not len(others):
+                    continue
+                near = estimate(registers[others], registers[i], n[others], n[i]) >= similarity
+                others = others[near]
+                if not len(others):
+                    continue
+                theirs = np.concatenate([shingles[j] for j in others])
+                at = np.minimum(np.searchsorted(shingles[i], theirs), n[i] - 1)
+                common = np.add.reduceat(shingles[i][at] == theirs, np.cumsum(n[others]) - n[others], dtype=np.int64)
+                linked = others[100 * common >= percent * (n[i] + n[others] - common)]
+                for label, first in zip(*np.unique(labels[linked], return_index=True)):
+                    links.append((nodes[i], nodes[linked[first]]))
+                    labels[labels == label] = labels[i]
+            if links:
+                yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
+    return connect
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -225,14 +247,13 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY) -> DataFrame
                     .select("band", F.ceil(F.col("size") / BLOCK_NODES).alias("parts")))
     part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
     blocks = (labelled.join(open_buckets, "band").withColumn("part", part)
-              .join(registers, "set_id")
+              .join(registers.select("set_id", "registers"), "set_id").join(sets, "set_id")
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
               .select("band", F.least("part", "other").alias("low"),
                       F.greatest("part", "other").alias("high"),
-                      "set_id", "component", "n_shingles", "registers"))
-    rest = (blocks.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-            .mapInArrow(_compare_blocks(limit), "a long, b long").distinct())
-    more = stored(_confirm(stored(rest, "block-pairs"), sets, percent), "block-links")
+                      "set_id", "component", "registers", "shingles"))
+    more = stored(blocks.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+                  .mapInArrow(_connect_blocks(percent), "a long, b long").distinct(), "block-links")
     groups = connected(links.union(more)) if not more.isEmpty() else groups
 
     named = nodes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \

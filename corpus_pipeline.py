@@ -18,6 +18,8 @@ from reportkit.llm.quality import CUT_OFF, fit_quality, quality_score
 from reportkit.llm.stored import stored
 from reportkit.session import read_table
 
+NO_ID = (1 << 63) - 1     # stands for a missing doc_id
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -27,9 +29,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that of the smallest id."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("copy")).distinct()
-    kept = docs.join(copies, docs.doc_id.eqNullSafe(F.col("copy")), "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])      # rows that repeat the kept document
+    key = F.coalesce(F.col("doc_id"), F.lit(NO_ID))
+    copies = near_duplicates(docs).where(~F.col("kept")).select(key.alias("_key")).distinct()
+    kept = docs.withColumn("_key", key).join(copies, "_key", "left_anti")
+    # Rows that repeat the kept document; they lie together after the join.
+    return kept.dropDuplicates(["_key", "text"]).select(*docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -58,18 +58,19 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for t in range(len(words.first) - 1):
                 own = np.concatenate([f[b[t]:e[t]] for f, (b, e) in zip(kinds, spans)])
                 rows.append(np.unique(own, return_counts=True))
-        yield pa.record_batch([batch["quality"], pa.array([r for r, _ in rows], pa.list_(pa.int32())),
-                               pa.array([c for _, c in rows], pa.list_(pa.int64()))],
-                              ["quality", "rows", "counts"])
+        yield pa.record_batch([batch["doc_id"], batch["quality"],
+                               pa.array([r for r, _ in rows], pa.list_(pa.int32())),
+                               pa.array([(c / c.sum()).astype(np.float32) for _, c in rows], pa.list_(pa.float32()))],
+                              ["doc_id", "quality", "rows", "shares"])
 
 
 def train(examples: list[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Learn from (label, embedding rows, their counts); returns a weight per row, and the bias last."""
+    """Learn from (label, embedding rows, their shares of the text); returns a weight per row, and the bias last."""
     random = np.random.default_rng(11)
     embedding = random.uniform(-1, 1, (ROWS, WIDTH)) / WIDTH
     output, bias = np.zeros((2, WIDTH)), np.zeros(2)
     seen, seen_output = np.full(ROWS, 1e-6), np.full((2, WIDTH), 1e-6)     # squared gradients so far
-    examples = [(y, rows, counts / counts.sum()) for y, rows, counts in examples if len(rows)]
+    examples = [example for example in examples if len(example[1])]
     for epoch in range(EPOCHS):
         rate = LEARNING_RATE * (1 - epoch / EPOCHS)
         for i in random.permutation(len(examples)):
@@ -118,13 +119,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DO
     sample = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
               .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "quality", "text")
-            .mapInArrow(_training_rows, "quality int, rows array<int>, counts array<long>").toArrow())
-    examples = [(y, np.asarray(r.values), np.asarray(c.values)) for y, r, c in zip(
-        rows["quality"].to_pylist(), rows["rows"], rows["counts"])]
-    # Tasks deliver in no fixed order.
-    examples.sort(key=lambda e: (e[0], len(e[1]), e[1].tobytes(), e[2].tobytes()))
-    return train(examples)
+    found = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+             .join(F.broadcast(sample), "doc_id").select("doc_id", "quality", "text")
+             .mapInArrow(_training_rows, "doc_id long, quality int, rows array<int>, shares array<float>").toArrow())
+    # Tasks deliver in no fixed order.  The examples are views of what was delivered.
+    order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
+    labels, rows, shares = found["quality"].to_numpy(), *(
+        [np.asarray(x.values) for x in found[c]] for c in ("rows", "shares"))
+    return train([(labels[i], rows[i], shares[i]) for i in order])
 
 
 def quality_score(weights: np.ndarray, text: str = "text") -> Column:

@@ -131,7 +131,7 @@ def _taken_again(fillings: int = FILLINGS) -> Column:
     again = F.col("hash") < F.col("until_0")
     for i in range(1, fillings):
         again = again | (F.col("hash") < F.col(f"until_{i}")) & (F.col("size") <= F.col(f"short_{i - 1}"))
-    return again
+    return again & (F.col("size") > 0)
 
 
 COPIES = "whole + cast(again AS int)"
@@ -147,7 +147,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
 
     Returns a row per input row: ``doc_id``, ``source``, ``size`` (words),
     ``source_size``, ``target`` and ``copies``.  Equal rows are taken or left
-    together; documents without words are treated alike and add nothing.
+    together; a document without words is only taken with its whole source.
     Reruns give the same mix.
     """
     rows = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),

@@ -10,6 +10,7 @@ nothing leaves the JVM.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +40,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _written_as(c, layout: str) -> Column:
+    """Text ``c`` if every field has exactly the digits or letters of ``layout``, else NULL.
+
+    The parser alone also takes signs and years of more digits.
+    """
+    shape = re.sub(r"([A-Za-z])\1*", lambda run: "[A-Za-z]{3}" if run[0] == "MMM" else f"[0-9]{{{len(run[0])}}}", layout)
+    return F.when(_col(c).rlike(rf"\A{shape}\z"), _col(c))
+
+
 def parse_timestamp(c, layout: str, strict: bool = False) -> Column:
     """Timestamp denoted by text ``c`` in ``layout``; NULL when it does not match.
 
@@ -47,12 +57,12 @@ def parse_timestamp(c, layout: str, strict: bool = False) -> Column:
     """
     if strict:
         return F.to_timestamp(_col(c), layout)
-    return F.try_to_timestamp(_col(c), F.lit(layout))
+    return F.try_to_timestamp(_written_as(c, layout), F.lit(layout))
 
 
 def parse_day(c, layout: str = DAY_LAYOUT) -> Column:
     """Date denoted by text ``c`` in ``layout``; NULL when unreadable."""
-    return F.try_to_date(_col(c), layout)
+    return F.try_to_date(_written_as(c, layout), layout)
 
 
 def sale_time(c="activity_date") -> Column:

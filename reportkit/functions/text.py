@@ -49,7 +49,7 @@ def digits_as_long(c, max_digits: int = 15) -> Column:
     Signs, blanks and anything else give NULL.
     """
     s = _col(c)
-    return F.when(s.rlike(f"^[0-9]{{1,{max_digits}}}$"), s.cast("bigint"))
+    return F.when(s.rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), s.cast("bigint"))
 
 
 def normalise_label(c) -> Column:
@@ -60,7 +60,8 @@ def normalise_label(c) -> Column:
 def folder_key(c) -> Column:
     """A folder-safe, collision-free name for any text value.
 
-    The hex form of the UTF-8 bytes keeps values that differ only in case or
-    blanks apart and is valid on every file system; NULL gets its own name.
+    A SHA-256 of the UTF-8 bytes keeps values that differ only in case or
+    blanks apart and is short enough for every file system, however long the
+    value; NULL gets its own name.
     """
-    return F.coalesce(F.concat(F.lit("v"), F.hex(F.encode(_col(c), "UTF-8"))), F.lit("null"))
+    return F.coalesce(F.concat(F.lit("v"), F.sha2(F.encode(_col(c), "UTF-8"), 256)), F.lit("null"))

@@ -61,20 +61,16 @@ def pivot_static(df: DataFrame, by: Sequence[str], id_col: str, values: Sequence
 
 
 def pivot_dynamic(df: DataFrame, by: Sequence[str], id_col: str, measures: Sequence[str],
-                  order_by: str | None = None, max_values: int = 1000,
+                  order_by: str | None = None,
                   name: Callable[[object, str], str] | None = None) -> DataFrame:
     """Pivot over whatever non-NULL values ``id_col`` takes in the data.
 
-    Values are discovered with one small distinct job (capped at
-    ``max_values``).  A cell takes the measure of the row first in
+    Values are discovered with one distinct job; each becomes columns, so they
+    must not differ in letter case alone.  A cell takes the measure of the row first in
     ``order_by`` when given, else the largest value, so reruns agree.
     """
     name = name or _default_name
-    found = (df.where(F.col(id_col).isNotNull()).select(id_col).distinct()
-             .orderBy(id_col).limit(max_values + 1).collect())
-    values = [r[0] for r in found]
-    if len(values) > max_values:
-        raise ValueError(f"{id_col} has more than {max_values} values; list them instead")
+    values = [r[0] for r in df.where(F.col(id_col).isNotNull()).select(id_col).distinct().orderBy(id_col).collect()]
     aggs = []
     for v in values:
         hit = F.col(id_col) == F.lit(v)

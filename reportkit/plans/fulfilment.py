@@ -214,15 +214,15 @@ def publish_report(report: DataFrame, snapshot_table: str, history_table: str,
 
     History is loaded from the snapshot just written, so both hold the same
     rows.  The history partition for ``run_date`` is replaced, never added
-    to, so a rerun of a date is safe; other dates stay unchanged.
+    to, so a rerun of a date is safe, also one without rows; other dates stay
+    unchanged.
     """
     spark = report.sparkSession
     catalog.save_table(report.select(*REPORT_COLUMNS), snapshot_table)
     catalog.create_partitioned_table(
         spark, history_table,
         "id BIGINT, ptb_score DECIMAL(3,2), resolution STRING, run_date DATE", "run_date")
-    dated = spark.table(snapshot_table).withColumn("run_date", F.lit(run_date).cast("date"))
-    catalog.overwrite_partitions(dated, history_table)
+    catalog.replace_partition(snapshot_table, REPORT_COLUMNS, history_table, "run_date", run_date.isoformat())
 
 
 def backfill_report(history: DataFrame, activity: DataFrame, scores: DataFrame,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportkit.functions import text
 from reportkit.operators import ordered, reshape
 from reportkit.session import read_table
 
@@ -29,7 +30,11 @@ def pivot_marks_static_sum(marks: DataFrame) -> DataFrame:
 
 
 def pivot_marks_dynamic(marks: DataFrame) -> DataFrame:
-    """Marks pivoted over every subject spelling found in the data (largest value per cell)."""
+    """Marks pivoted over every subject found in the data (largest value per cell).
+
+    Spellings that differ in case or outer blanks are one subject, named in upper case.
+    """
+    marks = marks.withColumn("subject", text.normalise_label("subject"))
     return reshape.pivot_dynamic(marks, ["student_id"], "subject", MEASURES)
 
 

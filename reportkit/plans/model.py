@@ -25,7 +25,6 @@ from reportkit.session import read_table
 
 REG_PARAM = 0.01        # weight of half the squared norm of the non-intercept weights
 NULL_LEVEL = "NULL"     # name of the level standing for a missing value
-MAX_LEVELS = 1000       # refuse to build more indicator columns than this per feature
 TOLERANCE = 1e-10      # optimiser convergence tolerance
 
 
@@ -53,10 +52,7 @@ def _levels(compact: DataFrame) -> dict[str, list[str]]:
         F.array_sort(F.collect_set("disposition")).alias("disposition"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("services")))).alias("services"),
     ).first()
-    levels = {k: list(row[k] or []) for k in ("brand", "disposition", "services")}
-    if any(len(v) > MAX_LEVELS for v in levels.values()):
-        raise ValueError(f"more than {MAX_LEVELS} levels in a feature")
-    return levels
+    return {k: list(row[k] or []) for k in ("brand", "disposition", "services")}
 
 
 def _level(c: str):

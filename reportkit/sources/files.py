@@ -70,7 +70,7 @@ def split_valid(df: DataFrame, checks: dict[str, Column]) -> tuple[DataFrame, Da
 def split_by_value(df: DataFrame, col: str, path: str) -> DataFrame:
     """Write one dataset folder per exact value of ``col`` and report what each holds.
 
-    Folder names are the hex form of the value's UTF-8 bytes (see
+    Folder names are a digest of the value (see
     ``text.folder_key``): safe for any text, and values differing only in
     case or blanks never share a folder.  Each folder keeps the rows exactly
     as they were.  Returns ``col``, ``folder`` and ``rows`` per value, read
@@ -93,25 +93,3 @@ def read_split(spark: SparkSession, path: str, schema: T.StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
-
-
-def views_by_value(df: DataFrame, col: str, prefix: str, max_views: int = 200) -> DataFrame:
-    """Register one session view per exact value of ``col`` for SQL callers.
-
-    View names are ``<prefix>_<hex of the value>`` (``prefix_null`` for NULL),
-    so values differing only in case, blanks or quotes never share a view.
-    The distinct values are counted first and at most ``max_views`` views are
-    made (a view per value suits a bounded attribute such as a city; use
-    ``split_by_value`` folders for anything larger).  Returns ``col``,
-    ``view_name`` and ``rows`` per value.
-    """
-    counts = (df.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-              .withColumn("view_name", F.concat(F.lit(prefix + "_"), text.folder_key(col))))
-    found = counts.limit(max_views + 1).collect()
-    if len(found) > max_views:
-        raise ValueError(f"{col} has more than {max_views} values; write folders instead")
-    for r in found:
-        value = r[col]
-        cond = F.col(col).isNull() if value is None else F.col(col) == F.lit(value)
-        df.where(cond).createOrReplaceTempView(r["view_name"])
-    return counts.select(col, "view_name", "rows")

@@ -111,3 +111,19 @@ def test_folder_key_separates_case_and_blanks(spark):
     keys = [r.k for r in got]
     assert len(set(keys)) == len(vals)
     assert all(k.isalnum() for k in keys)
+
+
+def test_dates_need_exactly_the_digits_of_their_layout(spark):
+    # Made-up texts: signs, five-digit years and trailing line breaks.
+    for parse, good, bad in [
+            (dates.parse_day, "2024-07-01", ["+12024-07-01", "-2024-07-01", "12024-07-01", "2024-07-01\n", "2024-7-01"]),
+            (dates.sale_time, "17jan2024:00:00:00", ["17JAN+12024:00:00:00", "17JAN-2024:00:00:00", "17JAN24:00:00:00"]),
+            (dates.closing_time, "24-17-01:12:00:00", ["+24-17-01:12:00:00", "2024-17-01:12:00:00"])]:
+        df = spark.createDataFrame([(t,) for t in [good, *bad]], "t string")
+        assert [r[0] is not None for r in df.select(parse("t")).collect()] == [True] + [False] * len(bad)
+
+
+def test_numbers_and_folder_names_of_odd_texts(spark):
+    row = spark.createDataFrame([("123\n", "x" * 5000)], "a string, b string").select(
+        text.digits_as_long("a"), text.folder_key("b")).first()
+    assert row[0] is None and len(row[1]) < 100

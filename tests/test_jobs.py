@@ -303,10 +303,10 @@ def test_dynamic_pivot_matches_python_pivot(spark):
         if r.subject is None:
             continue
         for m in ("attendance", "score"):
-            key, v = f"{r.subject}_{m}", r[m]
+            key, v = f"{r.subject.strip().upper()}_{m}", r[m]
             if v is not None:
                 cells[key] = max(cells.get(key, v), v)
-    subjects = {r.subject for r in marks_df.collect() if r.subject is not None}
+    subjects = {r.subject.strip().upper() for r in marks_df.collect() if r.subject is not None}
     assert set(got) == set(want)
     for sid, cells in want.items():
         for s in subjects:

@@ -277,18 +277,6 @@ def test_results_survive_repartition(spark):
     assert outs[0] == outs[1] == outs[2]
 
 
-def test_views_by_value_separate_case_variants(spark):
-    from reportkit.sources import files
-    # Made-up cities differing only in case and quotes.
-    df = spark.createDataFrame([(1, "Corvin"), (2, "CORVIN"), (3, "O'Hara"), (4, None)],
-                               "id int, city string")
-    got = {r.city: (r.view_name, r.rows) for r in files.views_by_value(df, "city", "city")
-           .collect()}
-    assert len({v for v, _ in got.values()}) == 4
-    assert [r.id for r in spark.table(got["CORVIN"][0]).collect()] == [2]
-    assert [r.id for r in spark.table(got[None][0]).collect()] == [4]
-
-
 def test_running_total_with_null_keys_and_null_order(spark):
     data = [(None, 1, 5), (None, 2, 1), (1, None, 4), (1, 1, 2), (1, 9, 3), (None, None, 7)]
     df = spark.createDataFrame(data, "k int, t int, v int")

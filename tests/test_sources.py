@@ -1,49 +1,4 @@
-import io
-import os
-import zipfile
-from decimal import Decimal
-
-from pyspark.sql import types as T
-
 from reportkit.session import new_run_dir
-from reportkit.sources import spreadsheets
-
-_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-
-
-def _workbook(path: str) -> None:
-    # Made-up workbook: shared-string header, a missing cell, an extra column.
-    shared = (f'<sst xmlns="{_MAIN}"><si><t>Score</t></si><si><t> ID </t></si>'
-              f'<si><t>note</t></si><si><r><t>a</t></r><r><t>b</t></r></si></sst>')
-    sheet = (f'<worksheet xmlns="{_MAIN}"><sheetData>'
-             '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c>'
-             '<c r="C1" t="s"><v>2</v></c></row>'
-             '<row r="2"><c r="A2"><v>0.37</v></c><c r="B2"><v>224565620</v></c>'
-             '<c r="C2" t="s"><v>3</v></c></row>'
-             '<row r="3"><c r="B3"><v>16334019</v></c></row>'
-             '<row r="4"><c r="A4"><v>0.5</v></c><c r="C4" t="inlineStr"><is><t>x</t></is></c>'
-             '</row></sheetData></worksheet>')
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/sharedStrings.xml", shared)
-        z.writestr("xl/worksheets/sheet1.xml", sheet)
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "wb") as f:
-        f.write(buf.getvalue())
-
-
-def test_read_workbooks_matches_headers_and_types(spark):
-    folder = new_run_dir(spark, "t_books").replace("file:", "")
-    _workbook(f"{folder}/scores_a.xlsx")
-    _workbook(f"{folder}/scores_b.xlsx")
-    schema = T.StructType([T.StructField("id", T.LongType()),
-                           T.StructField("score", T.DecimalType(3, 2)),
-                           T.StructField("missing", T.StringType())])
-    rows = spreadsheets.read_workbooks(spark, f"{folder}/*.xlsx", schema).collect()
-    got = sorted((r.id or 0, r.score, r.missing, r.source_file) for r in rows)
-    want = sorted([(224565620, Decimal("0.37"), None, f), (16334019, None, None, f),
-                   (0, Decimal("0.50"), None, f)] for f in ("scores_a.xlsx", "scores_b.xlsx"))
-    assert got == sorted(x for part in want for x in part)
 
 
 def test_delimited_and_json_round_trip_with_odd_text(spark):

@@ -6,8 +6,8 @@ task.  The ``bucket`` variants split each key's history into ordered buckets
 (an hour, a day, a range of line numbers), run the window inside each
 (key, bucket) partition, and add an offset carried from the key's earlier
 buckets.  The offsets come from a per-(key, bucket) aggregate, so no task
-ever holds a whole hot key.  With ``hot_rows`` only the keys above that size
-are bucketed and the rest keep one plain window each.
+ever holds a whole hot key.  Where a history has few different times or rows,
+these are aggregated before the window instead.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _B = "__bucket"
-# Rows of one key that one task may sort comfortably; larger keys are split into buckets.
-HOT_KEY_ROWS = 1_000_000
 
 
 def _cols(xs) -> list:
@@ -55,25 +53,39 @@ def _surrogates(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumns(cols), names
 
 
-def split_hot_keys(df: DataFrame, by: Sequence[str],
-                   hot_rows: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those of hot keys (more than ``hot_rows`` rows) and the rest.
+def running_total_by_value(df: DataFrame, value: str, by: Sequence[str], order: str,
+                           out: str, nulls: str = "skip") -> DataFrame:
+    """As ``running_total`` over one order column that has far fewer values than rows.
 
-    The per-key counts are a partially aggregated group-by; the hot key set
-    has at most rows / ``hot_rows`` entries, a proven bound, so it is
-    broadcast to both sides of the split.  NULL keys are keys like any other.
+    The rows are summed per key and order value, the window runs over those
+    sums, and each row gets the total of its order value.  A key of any size
+    thus puts at most one row per order value into a task's window.
     """
-    b, keys = _surrogates(df, list(by))
-    hot = (b.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-           .where(F.col("__rows") > hot_rows).select(*keys))
-    hot = F.broadcast(hot)
-    return (b.join(hot, keys, "left_semi").drop(*keys),
-            b.join(hot, keys, "left_anti").drop(*keys))
+    b, keys = _surrogates(df, [*by, order])
+    upto = (Window.partitionBy(*keys[:-2]).orderBy(F.col(keys[-1]).desc(), keys[-2])
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sums = b.groupBy(*keys).agg(F.sum(value).alias("__s"), F.count_if(F.col(value).isNull()).alias("__z"))
+    total = F.sum("__s").over(upto)
+    if nulls == "propagate":
+        total = F.when(F.sum("__z").over(upto) == 0, total)
+    return b.join(sums.select(*keys, total.alias(out)), keys).drop(*keys)
+
+
+def number_counted_rows(df: DataFrame, by: Sequence[str], order: Sequence, out: str) -> DataFrame:
+    """1-based position of each row within its ``by`` group, where ``order`` covers all other columns.
+
+    Equal rows are counted first and expanded after the numbering, so the
+    window only holds a group's different rows.
+    """
+    before = Window.partitionBy(*by).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    placed = counted.withColumn("__o", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    places = F.sequence(F.col("__o") + 1, F.col("__o") + F.col("__n")).cast("array<int>")
+    return placed.withColumn(out, F.explode(places)).drop("__n", "__o")
 
 
 def running_total(df: DataFrame, value: str, by: Sequence[str], order: Sequence,
-                  out: str, bucket: Column | None = None, nulls: str = "skip",
-                  hot_rows: int | None = None) -> DataFrame:
+                  out: str, bucket: Column | None = None, nulls: str = "skip") -> DataFrame:
     """Cumulative sum of ``value`` per ``by`` key in ``order``; rows tied in order share a value.
 
     ``nulls="skip"`` follows SQL ``SUM`` (NULL values ignored, NULL until a
@@ -81,15 +93,10 @@ def running_total(df: DataFrame, value: str, by: Sequence[str], order: Sequence,
     NULL value onwards.  ``bucket`` must be a function of the order columns
     that never decreases along the order (for example the day or hour of a
     time); when given, the work is split per (key, bucket) as described
-    above.  With ``hot_rows`` only keys holding more rows than that are split
-    (see ``split_hot_keys``); the others take one window per key.
+    above.
     """
     if nulls not in ("skip", "propagate"):
         raise ValueError("nulls must be 'skip' or 'propagate'")
-    if bucket is not None and hot_rows is not None:
-        hot, cold = split_hot_keys(df, by, hot_rows)
-        return (running_total(cold, value, by, order, out, None, nulls)
-                .unionByName(running_total(hot, value, by, order, out, bucket, nulls)))
     v = F.col(value)
     is_null = F.when(v.isNull(), 1).otherwise(0)
     has_value = F.when(v.isNotNull(), 1).otherwise(0)
@@ -138,15 +145,11 @@ def running_count_if(df: DataFrame, condition: Column, by: Sequence[str], order:
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence, out: str,
-                bucket: Column | None = None, hot_rows: int | None = None) -> DataFrame:
+                bucket: Column | None = None) -> DataFrame:
     """1-based position of each row within its ``by`` group in ``order``.
 
-    ``bucket`` and ``hot_rows`` split large keys as in ``running_total``.
+    ``bucket`` splits keys as in ``running_total``.
     """
-    if bucket is not None and hot_rows is not None:
-        hot, cold = split_hot_keys(df, by, hot_rows)
-        return (number_rows(cold, by, order, out)
-                .unionByName(number_rows(hot, by, order, out, bucket)))
     order = _cols(order)
     if bucket is None:
         return df.withColumn(out, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
@@ -206,17 +209,13 @@ def group_boundaries(df: DataFrame, by: Sequence[str], order: Sequence,
             .drop("__rn", "__cnt"))
 
 
-def integer_buckets(df: DataFrame, order_col: str, rows_per_bucket: int) -> Column | None:
-    """Bucket expression cutting an integer order column into ranges of about
-    ``rows_per_bucket`` rows.  Reads only min, max and count of the column.
-    Returns None when the table is empty.
+def integer_buckets(order_col: str, width: int) -> Column:
+    """Cut a unique integer order column into ranges of ``width`` numbers.
+
+    No range holds more than ``width`` rows, wherever the numbers lie.  There
+    are few ranges as long as the numbers are not much sparser than that.
     """
-    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
-    if n == 0 or lo is None:
-        return None
-    buckets = max(1, n // max(1, rows_per_bucket))
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
+    return F.col(order_col).cast("long") - F.pmod(F.col(order_col).cast("long"), F.lit(width))
 
 
 def concat_runs(df: DataFrame, key: str, value: str, order_col: str, sep: str = ",",
@@ -234,10 +233,7 @@ def concat_runs(df: DataFrame, key: str, value: str, order_col: str, sep: str =
     first row and the run a bucket starts in are carried over from a small
     per-bucket table, and each run's text is built from per-bucket pieces.
     """
-    bucket = integer_buckets(df, order_col, rows_per_bucket)
-    if bucket is None:
-        bucket = F.lit(0).cast("long")
-    b = df.select(order_col, key, value).withColumn(_B, bucket)
+    b = df.select(order_col, key, value).withColumn(_B, integer_buckets(order_col, rows_per_bucket))
     w = Window.partitionBy(_B).orderBy(order_col)
     local = b.withColumns({"__prev": F.lag(F.struct(F.col(key).alias("k"))).over(w)})
     last = b.groupBy(_B).agg(F.max_by(F.struct(F.col(key).alias("k")), F.col(order_col))

@@ -33,7 +33,7 @@ def running_count_of_coded_lines(lines: DataFrame,
                                  rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Per group, in line order, the number of lines so far carrying a code."""
     grouped = lines.where(F.col("grp").isNotNull())
-    bucket = ordered.integer_buckets(grouped, "line_id", rows_per_range)
+    bucket = ordered.integer_buckets("line_id", rows_per_range)
     coded = F.nullif(F.trim("soc"), F.lit("")).isNotNull()
     return (ordered.running_count_if(grouped, coded, ["grp"], ["line_id"], "coded_so_far",
                                      bucket=bucket)

@@ -59,18 +59,15 @@ def distinct_customers_per_product(holdings: DataFrame) -> DataFrame:
     return summarise.count_distinct_by(holdings, ["product"], "cust_id", "customers")
 
 
-def number_holdings_within_customer(holdings: DataFrame,
-                                    hot_rows: int = ordered.HOT_KEY_ROWS) -> DataFrame:
+def number_holdings_within_customer(holdings: DataFrame) -> DataFrame:
     """Each customer's holdings numbered 1, 2, 3 by date held, then product (NULL first).
 
-    A customer with very many holdings is split by day held, numbered in
-    several tasks and stitched together with per-day offsets; the others take
-    one window each.
+    Repeated rows are counted before the numbering, so a customer with very
+    many holdings is numbered over different products and days only.
     """
-    return ordered.number_rows(
-        holdings, ["cust_id"], [F.col("held_since"), F.col("product").asc_nulls_first()],
-        "seq", bucket=F.col("held_since"), hot_rows=hot_rows
-    ).select("cust_id", "product", "held_since", "seq")
+    return ordered.number_counted_rows(
+        holdings.select("cust_id", "product", "held_since"), ["cust_id"],
+        [F.col("held_since"), F.col("product").asc_nulls_first()], "seq")
 
 
 def customer_profile_text(subscribers: DataFrame) -> DataFrame:

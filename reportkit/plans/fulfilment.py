@@ -10,8 +10,9 @@ latest snapshot plus a history partition per run date.
 Scale notes.  Activity is reduced to distinct (day, customer) pairs and
 scores to one row per id before any join, so a hot customer holding a tenth
 of the activity feed becomes a few hundred rows before it meets the offers.
-The high-water mark is a scalar subquery, so each report is one plan.  The
-day-by-day backfill is one plan over all run days, not one job per day.
+The high-water mark is read first, so that the report's days become a filter
+on the raw text dates and reach the file scans.  The day-by-day backfill is one
+plan over all run days, not one job per day.
 """
 
 from __future__ import annotations
@@ -55,9 +56,20 @@ def with_event_day(history: DataFrame) -> DataFrame:
     return history.withColumn("event_day", dates.iso_day("event_dt"))
 
 
-def high_water_mark(history: DataFrame) -> Column:
-    """The latest readable event day of the report history, as a scalar subquery."""
-    return with_event_day(history).agg(F.max("event_day")).scalar()
+def high_water_mark(history: DataFrame) -> dt.date | None:
+    """The latest readable event day of the report history."""
+    return with_event_day(history).agg(F.max("event_day")).first()[0]
+
+
+def within_days(df: DataFrame, text_day: str, first: dt.date | None,
+                last: dt.date | None = None) -> DataFrame:
+    """Rows whose ``yyyy-MM-dd`` text lies from ``first`` to ``last``; none without ``first``.
+
+    Such texts sort like their days, so the filter needs no parsing and the
+    file scan applies it.  Unreadable texts may remain.
+    """
+    kept = df.where(F.col(text_day) >= F.lit(first.isoformat() if first else None))
+    return kept.where(F.col(text_day) <= last.isoformat()) if last else kept
 
 
 def report_high_water_mark(history: DataFrame) -> DataFrame:
@@ -80,6 +92,13 @@ def active_pairs(activity: DataFrame, codes=ACTIVE_CODES) -> DataFrame:
             .distinct())
 
 
+def active_pairs_since(activity: DataFrame, mark: dt.date | None, inclusive: bool = True) -> DataFrame:
+    """The active pairs on or after ``mark``, or only after it; none without a mark."""
+    pairs = active_pairs(within_days(activity, "activity_dt", mark))
+    return pairs.where(F.col("activity_day") >= F.lit(mark) if inclusive
+                       else F.col("activity_day") > F.lit(mark))
+
+
 def active_customers(activity: DataFrame, codes=ACTIVE_CODES) -> DataFrame:
     """Customers with any opening or closing, whatever its date."""
     return (activity.where(F.col("activity").isin(codes))
@@ -155,8 +174,8 @@ def fulfilment_report(history: DataFrame, activity: DataFrame, scores: DataFrame
                       threshold=DEFAULT_THRESHOLD, dedupe_activity: bool = False) -> DataFrame:
     """The incremental outcome report: ``id``, ``ptb_score``, ``resolution``.
 
-    The mark is read from the history first (a scalar subquery); offers and
-    activity are extracted from the mark on (``inclusive``: on or after).
+    The mark is read from the history first; offers and activity are
+    extracted from the mark on (``inclusive``: on or after).
     Each kept offer joins every activity pair of its customer (repeats kept,
     one per active day) or stands alone; ``dedupe_activity`` labels each offer
     once however many days its customer was active.  With
@@ -164,12 +183,10 @@ def fulfilment_report(history: DataFrame, activity: DataFrame, scores: DataFrame
     follows as UNDEFINED_HIT rows.  No readable mark gives no rows.
     """
     mark = high_water_mark(history)
-    pairs = active_pairs(activity)
-    pairs = pairs.where(F.col("activity_day") >= mark if inclusive
-                        else F.col("activity_day") > mark)
-    offers = offer_rows(history)
-    offers = offers.where(F.col("event_day") >= mark if inclusive
-                          else F.col("event_day") > mark)
+    pairs = active_pairs_since(activity, mark, inclusive)
+    offers = offer_rows(within_days(history, "event_dt", mark))
+    offers = offers.where(F.col("event_day") >= F.lit(mark) if inclusive
+                          else F.col("event_day") > F.lit(mark))
     scored = _score(offers, scores)
     return _report_rows(scored, pairs, include_unidentified, threshold, ["id"], dedupe_activity)
 
@@ -249,6 +266,9 @@ def backfill_report(history: DataFrame, activity: DataFrame, scores: DataFrame,
     runs = (calendar.withColumn("mark", F.max("e").over(upto))
             .where(F.col("is_run") & F.col("mark").isNotNull())
             .select(F.col("d").alias("run_date"), "mark"))
+    first, last = runs.agg(F.min("mark"), F.max("run_date")).first()
+    history = within_days(history, "event_dt", first, last)
+    activity = within_days(activity, "activity_dt", first, last)
     # Both run tables are bounded by the calendar (run days times the days
     # between a mark and its run), so they are broadcast to the facts.
     run_window = F.broadcast(runs.select("run_date", F.explode(F.sequence("mark", "run_date"))
@@ -268,12 +288,13 @@ def backfill_and_publish(spark: SparkSession, history: DataFrame, activity: Data
 
     Resumable: days already published are skipped and the run starts at the
     first unpublished day; the remaining days are computed and committed in
-    one job with partition-wise overwrite.
+    one job with partition-wise overwrite.  A day without rows gets an empty
+    partition, so it counts as published too.
     """
     catalog.create_partitioned_table(
         spark, history_table,
         "id BIGINT, ptb_score DECIMAL(3,2), resolution STRING, run_date DATE", "run_date")
-    published = {r[0] for r in spark.table(history_table).select("run_date").distinct().collect()}
+    published = {dt.date.fromisoformat(day) for day in catalog.partition_values(spark, history_table)}
     day, start = first, None
     while day <= last:
         if day not in published:
@@ -286,6 +307,8 @@ def backfill_and_publish(spark: SparkSession, history: DataFrame, activity: Data
         F.explode(F.sequence(F.lit(start), F.lit(last))).alias("run_date"))
     rows = backfill_report(history, activity, scores, run_days)
     catalog.overwrite_partitions(rows, history_table)
+    catalog.add_partitions(spark, history_table, "run_date", [
+        (start + dt.timedelta(days=n)).isoformat() for n in range((last - start).days + 1)])
 
 
 def outcome_counts_by_threshold(classified: DataFrame, thresholds) -> DataFrame:
@@ -385,10 +408,7 @@ def run_report_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_activity_since_mark(spark: SparkSession, data_dir: str,
                             inclusive: bool = True) -> DataFrame:
     h, a, _ = _inputs(spark, data_dir)
-    mark = high_water_mark(h)
-    pairs = active_pairs(a)
-    return pairs.where(F.col("activity_day") >= mark if inclusive
-                       else F.col("activity_day") > mark)
+    return active_pairs_since(a, high_water_mark(h), inclusive)
 
 
 def run_score_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,6 +145,12 @@ def reconcile_and_save(spark: SparkSession, sales: DataFrame, closings: DataFram
     return f"{db}.reconciliation"
 
 
+def publish_day(result: DataFrame, path: str, day: dt.date) -> None:
+    """Replace one sale day under ``path`` by its rows in ``result``, also when it has none."""
+    rows = result.where(dates.sale_day("activity_date") == F.lit(day))
+    rows.write.mode("overwrite").parquet(f"{path}/sale_day={day.isoformat()}")
+
+
 def publish_by_day(result: DataFrame, path: str) -> None:
     """Write reconciliation rows partitioned by sale day; only days present are replaced."""
     with_day = result.withColumn("sale_day", dates.sale_day("activity_date"))
@@ -211,8 +217,7 @@ def run_publish_reconciliation_by_day(spark: SparkSession, data_dir: str,
     path = new_run_dir(spark, "reconcile_by_day") + "/reconciliation"
     result = reconcile_daily(sales, closings)
     publish_by_day(result, path)
-    rerun = result.where(dates.sale_day("activity_date") == F.lit(day))
-    publish_by_day(rerun, path)
+    publish_day(result, path, day)
     schema = result.withColumn("sale_day", dates.sale_day("activity_date")).schema
     back = spark.read.schema(schema).parquet(path)
     return back.select("sale_day", *RESULT_COLUMNS)

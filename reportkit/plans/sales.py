@@ -142,31 +142,25 @@ def sales_for_day(sales: DataFrame, day: dt.date) -> DataFrame:
     return rows.filter_day(sales, dates.sale_day("activity_date"), day).select(*SALE_COLUMNS)
 
 
-def running_by_customer(sales: DataFrame, value: str, out: str, nulls: str,
-                        hot_rows: int = ordered.HOT_KEY_ROWS) -> DataFrame:
+def running_by_customer(sales: DataFrame, value: str, out: str, nulls: str) -> DataFrame:
     """Cumulative ``value`` per customer in sale time order; tied times share a total.
 
-    Customers with more than ``hot_rows`` sales are split into hours of sale
-    time, so a customer with a large share of the feed is spread over many
-    tasks; the others take one window each.
+    Sales are summed per customer and time before the running total, so a
+    customer with a large share of the feed takes one row per time in it.
     """
     dated = dated_sales(sales).select("customer_id", "sale_time", value)
-    return (ordered.running_total(dated, value, ["customer_id"], ["sale_time"], out,
-                                  bucket=F.date_trunc("hour", "sale_time"), nulls=nulls,
-                                  hot_rows=hot_rows)
+    return (ordered.running_total_by_value(dated, value, ["customer_id"], "sale_time", out, nulls)
             .select("customer_id", "sale_time", value, out))
 
 
-def running_net_by_customer(sales: DataFrame, hot_rows: int = ordered.HOT_KEY_ROWS) -> DataFrame:
+def running_net_by_customer(sales: DataFrame) -> DataFrame:
     """Cumulative net sales per customer in sale time order."""
-    return running_by_customer(sales, "product_price_net", "running_net", "skip", hot_rows)
+    return running_by_customer(sales, "product_price_net", "running_net", "skip")
 
 
-def running_discount_nulls_propagate(sales: DataFrame,
-                                     hot_rows: int = ordered.HOT_KEY_ROWS) -> DataFrame:
+def running_discount_nulls_propagate(sales: DataFrame) -> DataFrame:
     """Cumulative discount per customer; a missing discount makes later totals unknown."""
-    return running_by_customer(sales, "product_discount", "running_discount", "propagate",
-                               hot_rows)
+    return running_by_customer(sales, "product_discount", "running_discount", "propagate")
 
 
 # ---------------------------------------------------------------- entry points

@@ -16,14 +16,14 @@ SPLIT_DAY = "2024-07-01"  # history before this day is the first batch, the rest
 
 def attach_report_library(spark: SparkSession, data_dir: str, library: str,
                           location: str) -> DataFrame:
-    """Register the report inputs under one database bound to ``location``.
+    """Register the report inputs, where they lie, under one database bound to ``location``.
 
     Returns one row per registered table with its row count, read through the
     qualified ``library.table`` name.
     """
     catalog.attach_library(spark, library, location)
-    catalog.save_all([(read_table(spark, data_dir, name), f"{library}.{name}")
-                      for name in REPORT_INPUTS])
+    for name in REPORT_INPUTS:
+        catalog.register_files(spark, f"{library}.{name}", f"{data_dir.rstrip('/')}/{name}.parquet")
     counts = None
     for name in REPORT_INPUTS:
         c = spark.table(f"{library}.{name}").agg(F.count(F.lit(1)).alias("row_count")) \

@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from reportkit.functions import text
 
+# Stands for a missing field while reading; no text file holds this character.
+NO_VALUE = "\x00"
 FORMATS = ("csv", "tsv", "json", "parquet", "text", "avro", "orc")
 
 
@@ -22,8 +24,10 @@ def import_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType
     """Load a folder of CSV, TSV, JSON-lines, Parquet, ORC, Avro or text files.
 
     TSV is CSV with a tab separator.  For delimited text, an empty field is
-    NULL and blanks inside fields are kept as they are.  Avro needs Spark's
-    Avro module on the class path.
+    NULL, a quoted empty one is empty text, and blanks and line breaks inside
+    fields are kept as they are.  Because of the line breaks one task reads a
+    whole delimited file, so deliver many files of moderate size.  Avro needs
+    Spark's Avro module on the class path.
     """
     fmt = fmt.lower()
     if fmt not in FORMATS:
@@ -36,6 +40,7 @@ def import_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType
                   .option("sep", "\t" if fmt == "tsv" else ",")
                   .option("ignoreLeadingWhiteSpace", "false")
                   .option("ignoreTrailingWhiteSpace", "false")
+                  .option("nullValue", NO_VALUE).option("multiLine", "true")
                   .option("mode", "PERMISSIVE"))
     else:
         reader = reader.format(fmt)
@@ -45,7 +50,8 @@ def import_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", files: int | None = None) -> None:
-    """Write a table as delimited text with a header; NULL becomes an empty field."""
+    """Write a table as delimited text with a header; NULL becomes an empty field,
+    empty text a quoted one."""
     out = df.repartition(files) if files else df
     (out.write.mode("overwrite").option("header", "true").option("sep", sep)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")

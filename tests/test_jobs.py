@@ -7,6 +7,7 @@ import tempfile
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from reportkit.functions import dates
@@ -58,6 +59,52 @@ def test_backfill_resumes_at_first_unpublished_day(spark):
     assert spark.table(f"{db}.whole").select("run_date").distinct().count() == 20
 
 
+def test_backfill_remembers_days_without_rows(spark):
+    # Made-up history: one offer on the first day, activity on that day only.
+    h = spark.createDataFrame([("2024-07-01", "retail", "tv", "accepted", "offer", 1)],
+                              "event_dt string, business string, service_type string, "
+                              "disposition string, offer string, id bigint")
+    a = spark.createDataFrame([("2024-07-01", "OP", 9, 2)],
+                              "activity_dt string, activity string, account_id bigint, customer_id bigint")
+    s = spark.createDataFrame([(1, Decimal("0.70"), "f")], "id bigint, score decimal(3,2), score_file string")
+    db = catalog.attach_library(spark, new_database_name("t_empty"), new_run_dir(spark, "t"))
+    first, last = dt.date(2024, 6, 29), dt.date(2024, 7, 1)
+    fulfilment.backfill_and_publish(spark, h, a, s, f"{db}.hist", first, last)
+    assert catalog.partition_values(spark, f"{db}.hist") == ["2024-06-29", "2024-06-30", "2024-07-01"]
+    assert {(r.run_date, r.id, r.resolution) for r in spark.table(f"{db}.hist").collect()} == \
+        {(last, 1, "FALSE_MISS"), (last, 2, "UNDEFINED_HIT")}
+    # Everything is published, so a restart changes nothing.
+    fulfilment.backfill_and_publish(spark, h.limit(0), a, s, f"{db}.hist", first, last)
+    assert spark.table(f"{db}.hist").count() == 2
+
+
+def test_rerun_without_rows_clears_its_day(spark):
+    folder = scale_dir("sf0.001")
+    result = reconciliation.reconcile_daily(read_table(spark, folder, "new_sales"),
+                                            read_table(spark, folder, "closings"))
+    few = result.where(F.substring("activity_date", 3, 7) == "MAR2024")
+    path, day = new_run_dir(spark, "t_day") + "/out", dt.date(2024, 3, 1)
+    reconciliation.publish_by_day(few, path)
+    before = {r.sale_day: r["count"] for r in spark.read.parquet(path).groupBy("sale_day").count().collect()}
+    assert before.pop(day)
+    reconciliation.publish_day(result.limit(0), path, day)
+    after = {r.sale_day: r["count"] for r in spark.read.parquet(path).groupBy("sale_day").count().collect()}
+    assert after == before
+
+
+def test_failed_save_keeps_the_old_table(spark):
+    db = catalog.attach_library(spark, new_database_name("t_fail"), new_run_dir(spark, "t"))
+    catalog.save_table(spark.range(5), f"{db}.kept")
+    with pytest.raises(Exception, match="made to fail"):
+        catalog.save_table(spark.range(9).select(
+            F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("made to fail"))).alias("id")),
+            f"{db}.kept")
+    assert spark.table(f"{db}.kept").count() == 5
+    assert [t.name for t in spark.catalog.listTables(db)] == ["kept"]
+    catalog.save_table(spark.table(f"{db}.kept").where("id > 2"), f"{db}.kept")
+    assert spark.table(f"{db}.kept").count() == 2
+
+
 def test_publish_rerun_replaces_only_its_date(spark):
     h, a, s = _inputs(spark, scale_dir("sf0.001"))
     db = catalog.attach_library(spark, new_database_name("t_pub"), new_run_dir(spark, "t"))
@@ -248,7 +295,8 @@ def test_native_jobs_run_no_python(spark):
 
 def test_fulfilment_report_filters_reach_the_scan(spark):
     plan = _plan(fulfilment.run_fulfilment_report(spark, scale_dir("sf0.001")))
-    assert "PushedFilters: [In(activity, [CL,OP])" in plan or "In(activity" in plan
+    assert "In(activity" in plan
+    assert "GreaterThanOrEqual(activity_dt," in plan and "GreaterThanOrEqual(event_dt," in plan
 
 
 def test_rank_has_no_single_partition_window_over_all_keys(spark):
@@ -344,21 +392,27 @@ def test_model_refit_matches_newton_solution(spark):
     assert np.max(np.abs(fitted - w)) < 1e-4
 
 
-def test_hot_customer_path_matches_reference_sql(spark):
+def test_running_customer_jobs_match_reference_sql(spark):
     from reportkit.plans import customers, sales
     from tests.helpers import assert_same_rows
     for folder in (scale_dir("sf0.01"), odd_dir()):
         new_sales = read_table(spark, folder, "new_sales")
         holdings = read_table(spark, folder, "holdings")
-        # A low threshold sends the busiest customers down the bucketed path.
-        assert_same_rows(sales.running_net_by_customer(new_sales, hot_rows=40),
+        assert_same_rows(sales.running_net_by_customer(new_sales),
                          sales.RUNNING_NET_BY_CUSTOMER_SQL, folder)
-        assert_same_rows(sales.running_discount_nulls_propagate(new_sales, hot_rows=40),
+        assert_same_rows(sales.running_discount_nulls_propagate(new_sales),
                          sales.RUNNING_DISCOUNT_NULLS_PROPAGATE_SQL, folder)
-        assert_same_rows(customers.number_holdings_within_customer(holdings, hot_rows=20),
+        assert_same_rows(customers.number_holdings_within_customer(holdings),
                          customers.NUMBER_HOLDINGS_WITHIN_CUSTOMER_SQL, folder)
 
 
+def test_line_ranges_are_bounded_with_an_outlying_id(spark):
+    from reportkit.operators import ordered
+    lines = spark.range(1000).union(spark.range(10**15, 10**15 + 1))
+    sizes = lines.groupBy(ordered.integer_buckets("id", 100)).count().collect()
+    assert sorted(r["count"] for r in sizes) == [1] + [100] * 10
+
+
 def test_line_ranges_match_reference_sql(spark):
     from reportkit.plans import code_lines
     from tests.helpers import assert_same_rows

@@ -290,21 +290,18 @@ def test_running_total_with_null_keys_and_null_order(spark):
                ordered.number_rows(df, ["k"], ["t"], "n").collect())
 
 
-def test_hot_key_split_matches_single_window(spark):
+def test_aggregated_windows_match_row_windows(spark):
     random.seed(5)
     # Made-up feed: key 7 holds most rows, NULL is a key too.
     data = [(7 if random.random() < 0.6 else random.choice([1, 2, None]), random.randint(0, 99),
              random.choice([None, 1, 5, -3])) for _ in range(300)]
     df = spark.createDataFrame(data, "k int, t int, v int")
-    plain = ordered.running_total(df, "v", ["k"], ["t"], "r", nulls="propagate")
-    split = ordered.running_total(df, "v", ["k"], ["t"], "r", bucket=F.floor(F.col("t") / 10),
-                                  nulls="propagate", hot_rows=50)
-    assert Counter(tuple(r) for r in split.select("k", "t", "v", "r").collect()) == \
-        Counter(tuple(r) for r in plain.select("k", "t", "v", "r").collect())
-    hot, cold = ordered.split_hot_keys(df, ["k"], 50)
-    assert {r.k for r in hot.select("k").distinct().collect()} == {7}
-    n_plain = ordered.number_rows(df, ["k"], ["t"], "n")
-    n_split = ordered.number_rows(df, ["k"], ["t"], "n", bucket=F.floor(F.col("t") / 10),
-                                  hot_rows=50)
-    assert sorted((r.k or 0, r.t, r.n) for r in n_split.collect()) == \
-        sorted((r.k or 0, r.t, r.n) for r in n_plain.collect())
+    for nulls in ("propagate", "skip"):
+        plain = ordered.running_total(df, "v", ["k"], ["t"], "r", nulls=nulls)
+        summed = ordered.running_total_by_value(df, "v", ["k"], "t", "r", nulls)
+        assert Counter(tuple(r) for r in summed.select("k", "t", "v", "r").collect()) == \
+            Counter(tuple(r) for r in plain.select("k", "t", "v", "r").collect())
+    plain = ordered.number_rows(df, ["k"], ["t", "v"], "n")
+    counted = ordered.number_counted_rows(df, ["k"], ["t", "v"], "n")
+    assert Counter(tuple(r) for r in counted.select("k", "t", "v", "n").collect()) == \
+        Counter(tuple(r) for r in plain.select("k", "t", "v", "n").collect())

@@ -3,19 +3,16 @@ from reportkit.session import new_run_dir
 
 def test_delimited_and_json_round_trip_with_odd_text(spark):
     from reportkit.sources import files
-    # Made-up rows: commas, quotes, leading and trailing blanks, non-ASCII, NULLs.
+    # Made-up rows: commas, quotes, blanks and line breaks, non-ASCII, empty text, NULLs.
     rows = [(1, 'a, "quoted" value', " padded ", "Zoë"), (2, None, "", None),
-            (3, "O'Brien", "tab\there", "x")]
+            (3, "O'Brien", "tab\there", "two\nlines")]
     schema = "id bigint, a string, b string, c string"
     df = spark.createDataFrame(rows, schema)
     base = new_run_dir(spark, "t_files")
     for fmt, sep in (("csv", ","), ("tsv", "\t")):
         files.write_delimited(df, f"{base}/{fmt}", sep, files=2)
         back = files.import_files(spark, f"{base}/{fmt}", fmt, schema)
-        # An empty field stands for NULL in delimited files, so empty text comes back NULL.
-        want = sorted([(1, 'a, "quoted" value', " padded ", "Zoë"), (2, None, None, None),
-                       (3, "O'Brien", "tab\there", "x")], key=str)
-        assert sorted(map(tuple, back.collect()), key=str) == want
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     df.write.mode("overwrite").json(f"{base}/json")
     back = files.import_files(spark, f"{base}/json", "json", schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)

@@ -25,9 +25,16 @@ def with_activity_day(activity: DataFrame) -> DataFrame:
 
 
 def activity_counts_by_day_code(activity: DataFrame) -> DataFrame:
-    """Rows, distinct customers and distinct accounts per day and code (NULLs are groups)."""
-    return (with_activity_day(activity).groupBy("activity_day", "activity")
-            .agg(F.count(F.lit(1)).alias("rows"),
+    """Rows, distinct customers and distinct accounts per day and code (NULLs are groups).
+
+    Rows are first counted per account, so that the two distinct counts
+    multiply those few rows and not the feed.
+    """
+    per_account = (with_activity_day(activity)
+                   .groupBy("activity_day", "activity", "customer_id", "account_id")
+                   .agg(F.count(F.lit(1)).alias("__n")))
+    return (per_account.groupBy("activity_day", "activity")
+            .agg(F.sum("__n").alias("rows"),
                  F.count_distinct("customer_id").alias("customers"),
                  F.count_distinct("account_id").alias("accounts")))
 

@@ -132,10 +132,10 @@ def run_approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_upsert_best_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every score file one at a time, then merge them all again (a no-op)."""
+    """Merge all score files into the table, then merge them again (a no-op)."""
     scores = _scores(spark, data_dir)
     table_dir = new_run_dir(spark, "best_scores")
-    upsert_best_scores(spark, scores, table_dir, files_per_merge=1)
+    upsert_best_scores(spark, scores, table_dir)
     return upsert_best_scores(spark, scores, table_dir).select("id", "best_score", "last_file")
 
 

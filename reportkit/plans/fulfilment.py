@@ -171,7 +171,8 @@ def unidentified_rows(pairs: DataFrame, scored_ids: DataFrame) -> DataFrame:
 
 def fulfilment_report(history: DataFrame, activity: DataFrame, scores: DataFrame,
                       include_unidentified: bool = False, inclusive: bool = True,
-                      threshold=DEFAULT_THRESHOLD, dedupe_activity: bool = False) -> DataFrame:
+                      threshold=DEFAULT_THRESHOLD, dedupe_activity: bool = False,
+                      reported_to: dt.date | None = None) -> DataFrame:
     """The incremental outcome report: ``id``, ``ptb_score``, ``resolution``.
 
     The mark is read from the history first; offers and activity are
@@ -180,9 +181,11 @@ def fulfilment_report(history: DataFrame, activity: DataFrame, scores: DataFrame
     one per active day) or stands alone; ``dedupe_activity`` labels each offer
     once however many days its customer was active.  With
     ``include_unidentified`` the activity of customers without a kept offer
-    follows as UNDEFINED_HIT rows.  No readable mark gives no rows.
+    follows as UNDEFINED_HIT rows.  With ``reported_to`` the mark is the latest
+    event day up to that day.  No readable mark gives no rows.
     """
-    mark = high_water_mark(history)
+    mark = high_water_mark(history.where(F.col("event_dt") <= reported_to.isoformat())
+                           if reported_to else history)
     pairs = active_pairs_since(activity, mark, inclusive)
     offers = offer_rows(within_days(history, "event_dt", mark))
     offers = offers.where(F.col("event_day") >= F.lit(mark) if inclusive
@@ -396,6 +399,12 @@ def run_fulfilment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment_report(h, a, s).select(*REPORT_COLUMNS)
 
 
+def run_fulfilment_report_exclusive(spark: SparkSession, data_dir: str,
+                                    reported_to: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """The report over the days after the last one reported by ``reported_to``."""
+    return fulfilment_report(*_inputs(spark, data_dir), inclusive=False, reported_to=reported_to)
+
+
 def run_fulfilment_report_with_unidentified(spark: SparkSession, data_dir: str) -> DataFrame:
     h, a, s = _inputs(spark, data_dir)
     return fulfilment_report(h, a, s, include_unidentified=True).select(*REPORT_COLUMNS)
@@ -555,6 +564,10 @@ FROM subscriber_activity WHERE activity IN ('OP', 'CL')
   AND {q.iso_day('activity_dt')} >= (SELECT m FROM mark)
 """
 
+FULFILMENT_REPORT_EXCLUSIVE_SQL = FULFILMENT_REPORT_SQL.replace(
+    ">= (SELECT m FROM mark)", "> (SELECT m FROM mark)").replace(
+    "AS m FROM hist", "AS m FROM hist WHERE event_day <= DATE '2024-06-30'")
+
 SCORE_OFFERS_SQL = f"""
 WITH hist AS ({_HIST}), {_SCORED}
 SELECT event_day, id, brand, disposition, offer, ptb_score FROM scored

@@ -180,6 +180,11 @@ def run_reconcile_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(reconcile_and_save(spark, sales, closings, db))
 
 
+def run_reconcile_daily_sales_from_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reconciliation with sale days numbered from 1."""
+    return reconcile_daily(*_inputs(spark, data_dir), item_start=1)
+
+
 def run_drop_intermediate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, closings = _inputs(spark, data_dir)
     db = catalog.attach_library(spark, new_database_name("reconcile"),
@@ -243,6 +248,8 @@ SELECT {', '.join('m.' + c for c in RESULT_COLUMNS if c != 'item')}, d.item
 FROM m JOIN days d ON m.sale_day = d.sale_day
 """
 
+RECONCILE_DAILY_SALES_FROM_ONE_SQL = f"SELECT * REPLACE (item + 1 AS item) FROM ({RECONCILE_DAILY_SALES_SQL})"
+
 DROP_INTERMEDIATE_TABLES_SQL = RECONCILE_DAILY_SALES_SQL
 
 PUBLISH_RECONCILIATION_BY_DAY_SQL = f"""{_MATCHED}

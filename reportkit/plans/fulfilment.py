@@ -141,6 +141,17 @@ def score_offers(history: DataFrame, scores: DataFrame, since: Column | None = N
     return _score(offers, scores, excluded, keep_unscored).select(*OFFER_KEY, "ptb_score")
 
 
+def score_offers_keep_unscored(history: DataFrame, scores: DataFrame) -> DataFrame:
+    """Distinct offers with the customer's best score, NULL where there is none.
+
+    Only offers that the system generated, in any letter case, are dropped.
+    """
+    generated = F.coalesce(F.lower("disposition") == F.lit(GENERATED_DISPOSITION), F.lit(False))
+    best = best_scores(scores).select("id", F.col("max_score").alias("ptb_score"))
+    return (offer_rows(history).where(~generated).distinct().join(best, "id", "left")
+            .select(*OFFER_KEY, "ptb_score"))
+
+
 def resolution(score: Column, active: Column, threshold=DEFAULT_THRESHOLD) -> Column:
     """Outcome label from the score against ``threshold`` and whether activity happened."""
     above = score > F.lit(Decimal(str(threshold)))
@@ -425,6 +436,11 @@ def run_score_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_offers(h, s)
 
 
+def run_score_offers_keep_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
+    h, _, s = _inputs(spark, data_dir)
+    return score_offers_keep_unscored(h, s)
+
+
 def run_classify_outcomes(spark: SparkSession, data_dir: str,
                           threshold=DEFAULT_THRESHOLD) -> DataFrame:
     h, a, s = _inputs(spark, data_dir)
@@ -573,6 +589,14 @@ WITH hist AS ({_HIST}), {_SCORED}
 SELECT event_day, id, brand, disposition, offer, ptb_score FROM scored
 """
 
+SCORE_OFFERS_KEEP_UNSCORED_SQL = f"""
+WITH hist AS ({_HIST}), best AS ({_BEST})
+SELECT DISTINCT event_day, h.id, CASE WHEN business IN ('retail', 'media') THEN 'X' ELSE 'Y' END AS brand,
+       disposition, offer, max_score AS ptb_score
+FROM hist h LEFT JOIN best b ON h.id = b.id
+WHERE offer = 'offer' AND lower(disposition) IS DISTINCT FROM 'generated'
+"""
+
 CLASSIFY_OUTCOMES_SQL = f"""
 WITH hist AS ({_HIST}), {_SCORED},
   active AS (SELECT DISTINCT customer_id FROM subscriber_activity WHERE activity IN ('OP', 'CL'))

@@ -30,7 +30,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that of the smallest id."""
     key = F.coalesce(F.col("doc_id"), F.lit(NO_ID))
-    copies = near_duplicates(docs).where(~F.col("kept")).select(key.alias("_key")).distinct()
+    copies = near_duplicates(docs, percent=80).where(~F.col("kept")).select(key.alias("_key")).distinct()
     kept = docs.withColumn("_key", key).join(copies, "_key", "left_anti")
     # Rows that repeat the kept document; they lie together after the join.
     return kept.dropDuplicates(["_key", "text"]).select(*docs.columns)

@@ -29,13 +29,12 @@ from reportkit.llm.words import mix, read_words, window_hashes
 from reportkit.session import read_table
 
 SHINGLE_WORDS = 5
-MIN_SIMILARITY = 85       # percent: intersection over union
+MIN_SIMILARITY = 80       # percent: intersection over union
 BANDS, BAND_REGISTERS, FOLDS = 20, 4, 4
 COARSE = BANDS * BAND_REGISTERS
 REGISTERS = COARSE * FOLDS
 MANTISSA_BITS = 10
 EMPTY = np.uint16(0xFFFF)
-ESTIMATE_MARGIN = 0.1     # five standard errors of the estimate at the threshold
 BLOCK_NODES = 512         # nodes of one block; two blocks meet in one comparison
 
 
@@ -135,6 +134,12 @@ def _as_registers(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
 
 
+def _least_estimate(percent: int) -> float:
+    """The estimate's lower limit for pairs at ``percent``: five standard errors under it."""
+    similarity = percent / 100
+    return similarity - 5 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
+
+
 def _close(similarity: float):
     """Keeps pairs whose estimate lets them reach ``similarity``."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +156,7 @@ def _connect_blocks(percent: int):
     A pair that the block's earlier links connect is left out, so a block of
     ``n`` nodes gives fewer than ``n`` links.
     """
-    similarity = percent / 100 - ESTIMATE_MARGIN
+    similarity = _least_estimate(percent)
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in key_runs(batches, ["band", "low", "high"]):
@@ -221,7 +226,7 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY) -> DataFrame
         .dropDuplicates(["set_id"])
     registers = stored(registers, "registers")
     sources = nodes.join(wanted, "set_id", "left_semi").select("doc_id")
-    limit = percent / 100 - ESTIMATE_MARGIN
+    limit = _least_estimate(percent)
 
     def side(name: str) -> DataFrame:
         return registers.select(F.col("set_id").alias(name), F.col("registers").alias(f"registers_{name}"),
@@ -267,5 +272,5 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY) -> DataFrame
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate groups of all documents."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    """Near-duplicate groups of all documents, linked from 85 % similarity."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), percent=85)

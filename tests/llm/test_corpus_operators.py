@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reportkit.llm import (approximate_search, exact_search, licenses, mixing, near_duplicates, packing,
                            personal_data, quality, repeated_passages, sharding)
 from reportkit.llm.components import connected
@@ -60,7 +61,8 @@ def words_of(text):
     return (text or "").encode().split()
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_match_all_pairs(docs, rows, percent):
     sets = []
     for _, text, *_ in rows:
         w = words_of((text or "").lower())
@@ -68,17 +70,26 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     group = list(range(len(rows)))
     for i in range(len(rows)):
         for j in range(i):
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     smallest = {g: min((r[0] for r, h in zip(rows, group) if h == g and r[0] is not None), default=None)
                 for g in group}
     want = sorted(((r[0], len(s), smallest[g], r[0] == smallest[g]) for r, s, g in zip(rows, sets, group)), key=str)
-    got = sorted((tuple(r) for r in near_duplicates.near_duplicates(docs).collect()), key=str)
+    got = sorted((tuple(r) for r in near_duplicates.near_duplicates(docs, percent).collect()), key=str)
     assert got == want
     assert len(set(group)) < len(rows) - 10
 
 
+def test_corpus_keeps_one_of_texts_that_are_80_percent_alike(spark):
+    words = [f"w{i}" for i in range(104)]
+    near = [*words[:93], *(f"v{i}" for i in range(11))]      # 89 of 111 shingles in common
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, table, "").collect()] == [1]
+    assert near_duplicates.near_duplicates(table).where("kept").count() == 1
+    assert near_duplicates.near_duplicates(table, 85).where("kept").count() == 2
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 90), (7, 7)], "a long, b long")
     assert {tuple(r) for r in connected(links).collect()} == {(i, 1) for i in range(1, 41)} | {(90, 90), (100, 90)}

@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.llm.mixing import take_mix
-from reportkit.llm.near_duplicates import near_duplicates
+from reportkit.llm.near_duplicates import drop_copies
 from reportkit.llm.packing import pack_documents, read_tokenizer
 from reportkit.llm.personal_data import redact_personal_data
 from reportkit.llm.quality import CUT_OFF, fit_quality, quality_score
 from reportkit.llm.stored import stored
 from reportkit.session import read_table
 
-NO_ID = (1 << 63) - 1     # stands for a missing doc_id
-
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -29,11 +27,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that of the smallest id."""
-    key = F.coalesce(F.col("doc_id"), F.lit(NO_ID))
-    copies = near_duplicates(docs, percent=80).where(~F.col("kept")).select(key.alias("_key")).distinct()
-    kept = docs.withColumn("_key", key).join(copies, "_key", "left_anti")
-    # Rows that repeat the kept document; they lie together after the join.
-    return kept.dropDuplicates(["_key", "text"]).select(*docs.columns)
+    return drop_copies(docs, percent=80)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

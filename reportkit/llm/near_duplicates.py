@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.llm.components import connected
@@ -35,6 +35,7 @@ COARSE = BANDS * BAND_REGISTERS
 REGISTERS = COARSE * FOLDS
 MANTISSA_BITS = 10
 EMPTY = np.uint16(0xFFFF)
+NO_ID = (1 << 63) - 1     # stands for a missing doc_id
 BLOCK_NODES = 512         # nodes of one block; two blocks meet in one comparison
 
 
@@ -116,10 +117,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             registers = _registers(shingles)
             rows.append((len(shingles), _set_id(shingles), _bands(registers), registers.tobytes()))
         n, ids, bands, registers = zip(*rows) if rows else ([], [], [], [])
-        yield pa.record_batch([batch["doc_id"], pa.array(n, pa.int64()), pa.array(ids, pa.int64()),
+        yield pa.record_batch([batch["doc_id"], batch["mark"], pa.array(n, pa.int64()), pa.array(ids, pa.int64()),
                                pa.array(bands, pa.list_(pa.int64())),
                                pa.array(registers, pa.binary())],
-                              ["doc_id", "n_shingles", "set_id", "bands", "registers"])
+                              ["doc_id", "mark", "n_shingles", "set_id", "bands", "registers"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,26 +196,20 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.expr(f"100 * common >= {percent} * (sizes - common)")).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY) -> DataFrame:
-    """Group documents whose shingle sets overlap by at least ``percent`` of their union.
+def _place() -> Column:
+    """Orders rows by id, those without one last, and rows of one id by text."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark")
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Words
-    are compared with A to Z in lower case.  A text of fewer than five words
-    has one shingle, all of it; one without words, or a missing one, has none
-    and is linked with nothing.
 
-    Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id``
-    (the smallest ``doc_id`` reachable over links, itself included) and
-    ``kept`` (whether this is that document).  Rows that repeat a ``doc_id``
-    are rows of their own, and all that carry the group's smallest id are
-    kept; a missing id is never the smallest unless its group has no other.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, ``mark`` (a hash of the text), ``n_shingles`` and ``first``, the place of
+    the group's first row, for every row; texts without words have no ``first``."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), "text")
     signed = stored(docs.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set_id long, bands array<long>, registers binary"),
+        _signatures, "doc_id long, mark long, n_shingles long, set_id long, bands array<long>, registers binary"),
         "signatures")
     nodes = signed.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+        F.min(_place()).alias("place"), F.first("n_shingles").alias("n_shingles"))
     banded = signed.where("set_id is not null").select("set_id", F.explode("bands").alias("band"))
     buckets = (banded.groupBy("band")
                .agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
@@ -225,7 +220,7 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY) -> DataFrame
     registers = signed.select("set_id", "registers", "n_shingles").join(wanted, "set_id", "left_semi") \
         .dropDuplicates(["set_id"])
     registers = stored(registers, "registers")
-    sources = nodes.join(wanted, "set_id", "left_semi").select("doc_id")
+    sources = nodes.join(wanted, "set_id", "left_semi").select("place.doc_id")
     limit = _least_estimate(percent)
 
     def side(name: str) -> DataFrame:
@@ -263,12 +258,45 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY) -> DataFrame
 
     named = nodes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("component", F.coalesce("component", "set_id"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(smallest, "component").select("set_id", "component_id")
-    first = F.coalesce("component_id", "doc_id")
-    return (signed.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
-            .select("doc_id", "n_shingles", first.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(first).alias("kept")))
+    first = named.groupBy("component").agg(F.min("place").alias("first"))
+    named = named.join(first, "component").select("set_id", "first")
+    return (signed.select("doc_id", "mark", "n_shingles", "set_id").join(named, "set_id", "left")
+            .select("doc_id", "mark", "n_shingles", "first"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY) -> DataFrame:
+    """Group documents whose shingle sets overlap by at least ``percent`` of their union.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Words
+    are compared with A to Z in lower case.  A text of fewer than five words
+    has one shingle, all of it; one without words, or a missing one, has none
+    and is linked with nothing.
+
+    Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id``
+    (the smallest ``doc_id`` reachable over links, itself included) and
+    ``kept`` (whether this is that document).  Rows that repeat a ``doc_id``
+    are rows of their own, and all that carry the group's smallest id are
+    kept; a missing id is never the smallest unless its group has no other.
+    """
+    first = F.coalesce("first.doc_id", "doc_id")
+    return _grouped(docs, percent).select("doc_id", "n_shingles", first.alias("component_id"),
+                                          F.col("doc_id").eqNullSafe(first).alias("kept"))
+
+
+def drop_copies(docs: DataFrame, percent: int = MIN_SIMILARITY) -> DataFrame:
+    """Keep one row of each group of near duplicates.
+
+    Groups are those of ``near_duplicates``; the row of the smallest ``doc_id``
+    stays, one without an id only if its group has no other.  Each row is judged
+    by its id and text together, so rows that share an id or have none do not
+    stand for one another.  All columns stay.
+    """
+    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_doc")
+    copies = _grouped(docs, percent).where(_place() > F.col("first")).select(own_id, F.col("mark").alias("_mark"))
+    kept = (docs.select("*", own_id, F.xxhash64("text").alias("_mark"))
+            .join(copies.distinct(), ["_doc", "_mark"], "left_anti"))
+    # Rows that repeat the kept one; they lie together after the join.
+    return kept.dropDuplicates(["_doc", "_mark", "text"]).select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,16 @@ def test_corpus_keeps_one_of_texts_that_are_80_percent_alike(spark):
     assert near_duplicates.near_duplicates(table, 85).where("kept").count() == 2
 
 
+def test_corpus_judges_rows_without_or_with_a_shared_id_by_their_texts(spark):
+    one, two, three, four = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, one), (None, one + " more"), (None, two), (None, two + " more"), (None, three),
+            (7, one + " again"), (7, four), (7, four + " more"), (7, four), (None, None), (8, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, table, "").collect()]
+    of = [(r[0], (r[1] or "-")[:1]) for r in kept]
+    assert sorted(of, key=str) == sorted([(1, "a"), (None, "b"), (None, "c"), (7, "d"), (None, "-"), (8, "-")], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 90), (7, 7)], "a long, b long")
     assert {tuple(r) for r in connected(links).collect()} == {(i, 1) for i in range(1, 41)} | {(90, 90), (100, 90)}

@@ -14,8 +14,9 @@ wavelet matrix keeps the matching statistics, cut off at ``length`` words, and
 reports the windows whose earliest match stands before them.
 
 Skew.  A passage in very many documents is one segment.  Its edges differ by
-document and would all meet in one shard, so anchors with very many different
-segments are dealt out again window by window.
+document and would all meet in one shard, so segments of anchors with very many
+different ones are split into windows.  These are compared by their hashes: the
+smallest place of each is aggregated, and the others are repeated.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ from reportkit.session import read_table
 MIN_WORDS = 20
 ANCHOR_WORDS = 5
 SHARD_SEGMENTS = 30_000
-HOT_SEGMENTS = 3_000      # different segments of one anchor, above which windows are dealt singly
+HOT_SEGMENTS = 3_000      # different segments of one anchor, above which windows are compared singly
 NO_ID = (1 << 63) - 1     # stands for a missing doc_id, after all others
 
 
@@ -83,8 +84,8 @@ def _segments(length: int):
 
 
 def _segment_words(length: int):
-    """The words of wanted segments; those of hot anchors window by window."""
-    def rows(words: Words, wanted: list) -> Iterator[tuple[int, int, list]]:
+    """The words of wanted segments; for hot anchors, a hash of each window instead."""
+    def rows(words: Words, wanted: list) -> Iterator[tuple]:
         hashes = words.hashes()
         for text, segments in enumerate(wanted):
             own = hashes[words.first[text]:words.first[text + 1]]
@@ -92,13 +93,12 @@ def _segment_words(length: int):
                 start, windows = segment["start"], segment["windows"]
                 if start + windows + length - 1 > len(own):
                     continue      # of another text with the same id
-                part = own[start:start + windows + length - 1].view(np.int64)
+                part = own[start:start + windows + length - 1]
                 if not segment["hot"]:
-                    yield segment["anchor"], start, text, part
+                    yield segment["anchor"], None, start, text, part.view(np.int64)
                     continue
-                keys = window_hashes(part.view(np.uint64), length).view(np.int64)
-                for i, key in enumerate(keys):
-                    yield int(key), start + i, text, part[i:i + length]
+                for i, window in enumerate(window_hashes(part, length).view(np.int64)):
+                    yield segment["anchor"], int(window), start + i, text, None
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,11 +107,12 @@ def _segment_words(length: int):
                 n = len(words.first) - 1
                 found = list(rows(words, segments.slice(words.row, n).to_pylist()))
                 if found:
-                    keys, starts, texts, parts = zip(*found)
+                    anchors, windows, starts, texts, parts = zip(*found)
+                    rows_at = words.row + np.array(texts)
                     yield pa.record_batch(
-                        [pa.array(keys, pa.int64()), ids[words.row + np.array(texts)],
+                        [pa.array(anchors, pa.int64()), pa.array(windows, pa.int64()), ids[rows_at],
                          pa.array(starts, pa.int32()), pa.array(parts, pa.list_(pa.int64()))],
-                        ["key", "doc_id", "start", "words"])
+                        ["anchor", "window", "doc_id", "start", "words"])
     return extract
 
 
@@ -134,7 +135,9 @@ def _earlier_matches(length: int):
             owner = np.repeat(np.arange(len(sizes)), sizes + 1)
             offset = np.arange(len(text)) - (ends - sizes)[owner] + start[owner]
             order = np.lexsort((offset, doc[owner]))
-            changed = np.append(False, (np.diff(doc[owner][order]) != 0) | (np.diff(offset[order]) != 0))
+            changed = np.zeros(len(text), bool)
+            for part in (doc[owner], offset):
+                changed[1:] |= part[order][1:] != part[order][:-1]
             place = np.empty(len(text), np.int64)
             place[order] = np.cumsum(changed)
             earliest = np.minimum.reduceat(place[index.suffixes], index.group_starts)
@@ -186,7 +189,8 @@ def cut_repeated_passages(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame
     one another, and where their texts differ, passages found in either are cut
     from both by position.  Rows without an id are one document, the last.
     """
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
+                       "text")
     found = stored(docs.mapInArrow(
         _segments(length), "anchor long, segment long, doc_id long, start int, windows int"), "segments")
     repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
@@ -204,12 +208,21 @@ def cut_repeated_passages(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame
                                                (F.col("count") > HOT_SEGMENTS).alias("hot")).alias("segment"))
               .groupBy("doc_id").agg(F.collect_list("segment").alias("segments")))
     words = stored(docs.join(wanted, "doc_id").mapInArrow(
-        _segment_words(length), "key long, doc_id long, start int, words array<long>"), "segment-words")
+        _segment_words(length),
+        "anchor long, window long, doc_id long, start int, words array<long>"), "segment-words")
+    windows = words.where("window is not null").drop("words")
+    earliest = (windows.groupBy("anchor", "window")
+                .agg(F.min(F.struct("doc_id", "start")).alias("place"), F.count("*").alias("count"))
+                .where("count > 1").drop("count"))
+    again = (windows.join(earliest, ["anchor", "window"]).where("struct(doc_id, start) > place")
+             .select("doc_id", "start", (F.col("start") + length).alias("end")))
+
+    words = words.where("window is null").drop("window")
     shards = max(1, -(-words.count() // SHARD_SEGMENTS))
-    matched = (words.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
+    matched = (words.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
                .repartition(shards, "shard").sortWithinPartitions("shard")
                .mapInArrow(_earlier_matches(length), "doc_id long, start int, end int"))
-    spans = (later.union(matched).groupBy("doc_id")
+    spans = (later.union(again).union(matched).groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     return (docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, text string")

@@ -121,6 +121,27 @@ def test_repeated_passages_match_a_set_of_windows(docs, rows, hot, monkeypatch):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_common_passage_does_not_fill_one_shard(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "HOT_SEGMENTS", 10)
+    search = repeated_passages._earlier_matches
+
+    def bounded(length):
+        own = search(length)
+
+        def run(batches):
+            held = list(batches)
+            assert sum(b.num_rows for b in held) <= 10
+            yield from own(held)
+        return run
+
+    monkeypatch.setattr(repeated_passages, "_earlier_matches", bounded)
+    passage = " ".join(f"p{i}" for i in range(30))
+    texts = [(d, " ".join([*(f"a{d}x{i}" for i in range(25)), passage, *(f"b{d}x{i}" for i in range(25))]))
+             for d in range(40)]
+    cut = repeated_passages.cut_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in cut} == {d: 30 if d else 0 for d in range(40)}
+
+
 def test_mix_reaches_targets(docs, rows):
     mixed = mixing.mix_sources(docs)
     assert sorted(map(tuple, mixed.collect()), key=str) == sorted(map(tuple, mixing.mix_sources(docs).collect()), key=str)

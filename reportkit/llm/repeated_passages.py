@@ -58,7 +58,7 @@ def _anchors(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 def _segments(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
+            ids, marks = batch["doc_id"].to_numpy(), batch["mark"].to_numpy()
             for words in read_words(batch["text"]):
                 hashes = words.hashes()
                 if len(hashes) < length:
@@ -77,9 +77,9 @@ def _segments(length: int):
                 content = mix(window[begin] * MULTIPLIER + window[end] + windows.astype(np.uint64))
                 row = text[begin]
                 yield pa.record_batch(
-                    [value[begin].view(np.int64), content.view(np.int64), ids[words.row + row],
+                    [value[begin].view(np.int64), content.view(np.int64), ids[words.row + row], marks[words.row + row],
                      (begin - words.first[row]).astype(np.int32), windows.astype(np.int32)],
-                    ["anchor", "segment", "doc_id", "start", "windows"])
+                    ["anchor", "segment", "doc_id", "mark", "start", "windows"])
     return find
 
 
@@ -91,8 +91,6 @@ def _segment_words(length: int):
             own = hashes[words.first[text]:words.first[text + 1]]
             for segment in segments:
                 start, windows = segment["start"], segment["windows"]
-                if start + windows + length - 1 > len(own):
-                    continue      # of another text with the same id
                 part = own[start:start + windows + length - 1]
                 if not segment["hot"]:
                     yield segment["anchor"], None, start, text, part.view(np.int64)
@@ -102,7 +100,7 @@ def _segment_words(length: int):
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, segments = batch["doc_id"].to_numpy(), batch["segments"]
+            ids, marks, segments = batch["doc_id"].to_numpy(), batch["mark"].to_numpy(), batch["segments"]
             for words in read_words(batch["text"]):
                 n = len(words.first) - 1
                 found = list(rows(words, segments.slice(words.row, n).to_pylist()))
@@ -110,9 +108,9 @@ def _segment_words(length: int):
                     anchors, windows, starts, texts, parts = zip(*found)
                     rows_at = words.row + np.array(texts)
                     yield pa.record_batch(
-                        [pa.array(anchors, pa.int64()), pa.array(windows, pa.int64()), ids[rows_at],
+                        [pa.array(anchors, pa.int64()), pa.array(windows, pa.int64()), ids[rows_at], marks[rows_at],
                          pa.array(starts, pa.int32()), pa.array(parts, pa.list_(pa.int64()))],
-                        ["anchor", "window", "doc_id", "start", "words"])
+                        ["anchor", "window", "doc_id", "mark", "start", "words"])
     return extract
 
 
@@ -120,7 +118,8 @@ def _earlier_matches(length: int):
     """Windows of each shard's segments that occur earlier in the shard, as word spans."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in key_runs(batches, ["shard"]):
-            doc, start = shard["doc_id"].to_numpy(), shard["start"].to_numpy().astype(np.int64)
+            doc, mark = shard["doc_id"].to_numpy(), shard["mark"].to_numpy()
+            start = shard["start"].to_numpy().astype(np.int64)
             column = shard["words"].combine_chunks()
             sizes = np.diff(column.offsets.to_numpy())
             _, numbers = np.unique(column.flatten().to_numpy(), return_inverse=True)
@@ -134,9 +133,9 @@ def _earlier_matches(length: int):
             # Places in corpus order, and the earliest of each group of equal windows.
             owner = np.repeat(np.arange(len(sizes)), sizes + 1)
             offset = np.arange(len(text)) - (ends - sizes)[owner] + start[owner]
-            order = np.lexsort((offset, doc[owner]))
+            order = np.lexsort((offset, mark[owner], doc[owner]))
             changed = np.zeros(len(text), bool)
-            for part in (doc[owner], offset):
+            for part in (doc[owner], mark[owner], offset):
                 changed[1:] |= part[order][1:] != part[order][:-1]
             place = np.empty(len(text), np.int64)
             place[order] = np.cumsum(changed)
@@ -155,8 +154,8 @@ def _earlier_matches(length: int):
                     low, high = index.shorten(low)
                     hits.append(at[earliest[index.group[low]] < place[at]])
             hit = np.sort(np.concatenate(hits)) if hits else np.empty(0, np.int64)
-            yield pa.record_batch([doc[owner[hit]], offset[hit].astype(np.int32),
-                                   (offset[hit] + length).astype(np.int32)], ["doc_id", "start", "end"])
+            yield pa.record_batch([doc[owner[hit]], mark[owner[hit]], offset[hit].astype(np.int32),
+                                   (offset[hit] + length).astype(np.int32)], ["doc_id", "mark", "start", "end"])
     return search
 
 
@@ -185,46 +184,46 @@ def cut_repeated_passages(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame
 
     Returns a row per input row: ``doc_id``, ``n_words``, ``n_removed`` and
     ``text``, the words left, joined by one space (empty for a missing text).
-    Rows with one ``doc_id`` count as one document: equal rows are no copies of
-    one another, and where their texts differ, passages found in either are cut
-    from both by position.  Rows without an id are one document, the last.
+    Rows that share a ``doc_id`` but not the text are documents of their own, in
+    the order of a hash of the text, and so are rows without an id, which come
+    last.  Rows equal in both count as one document and are no copies of one another.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                       "text")
+                       F.xxhash64("text").alias("mark"), "text")
     found = stored(docs.mapInArrow(
-        _segments(length), "anchor long, segment long, doc_id long, start int, windows int"), "segments")
+        _segments(length), "anchor long, segment long, doc_id long, mark long, start int, windows int"), "segments")
     repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
     found = stored(found.join(repeated, "anchor"), "repeated-segments")
     first = stored(found.groupBy("anchor", "segment").agg(
-        F.min(F.struct("doc_id", "start")).alias("place"), F.first("windows").alias("windows")),
+        F.min(F.struct("doc_id", "mark", "start")).alias("place"), F.first("windows").alias("windows")),
         "first-segments")
     later = (found.join(first.select("anchor", "segment", "place"), ["anchor", "segment"])
-             .where("struct(doc_id, start) > place")
-             .select("doc_id", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end")))
+             .where("struct(doc_id, mark, start) > place")
+             .select("doc_id", "mark", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end")))
 
     several = first.groupBy("anchor").count().where("count > 1")
     wanted = (first.join(several, "anchor")
-              .select("place.doc_id", F.struct("anchor", F.col("place.start").alias("start"), "windows",
+              .select("place.doc_id", "place.mark", F.struct("anchor", F.col("place.start").alias("start"), "windows",
                                                (F.col("count") > HOT_SEGMENTS).alias("hot")).alias("segment"))
-              .groupBy("doc_id").agg(F.collect_list("segment").alias("segments")))
-    words = stored(docs.join(wanted, "doc_id").mapInArrow(
+              .groupBy("doc_id", "mark").agg(F.collect_list("segment").alias("segments")))
+    words = stored(docs.join(wanted, ["doc_id", "mark"]).mapInArrow(
         _segment_words(length),
-        "anchor long, window long, doc_id long, start int, words array<long>"), "segment-words")
+        "anchor long, window long, doc_id long, mark long, start int, words array<long>"), "segment-words")
     windows = words.where("window is not null").drop("words")
     earliest = (windows.groupBy("anchor", "window")
-                .agg(F.min(F.struct("doc_id", "start")).alias("place"), F.count("*").alias("count"))
+                .agg(F.min(F.struct("doc_id", "mark", "start")).alias("place"), F.count("*").alias("count"))
                 .where("count > 1").drop("count"))
-    again = (windows.join(earliest, ["anchor", "window"]).where("struct(doc_id, start) > place")
-             .select("doc_id", "start", (F.col("start") + length).alias("end")))
+    again = (windows.join(earliest, ["anchor", "window"]).where("struct(doc_id, mark, start) > place")
+             .select("doc_id", "mark", "start", (F.col("start") + length).alias("end")))
 
     words = words.where("window is null").drop("window")
     shards = max(1, -(-words.count() // SHARD_SEGMENTS))
     matched = (words.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
                .repartition(shards, "shard").sortWithinPartitions("shard")
-               .mapInArrow(_earlier_matches(length), "doc_id long, start int, end int"))
-    spans = (later.union(again).union(matched).groupBy("doc_id")
+               .mapInArrow(_earlier_matches(length), "doc_id long, mark long, start int, end int"))
+    spans = (later.union(again).union(matched).groupBy("doc_id", "mark")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return (docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    return (docs.join(spans, ["doc_id", "mark"], "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, text string")
             .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
 

@@ -142,6 +142,14 @@ def test_common_passage_does_not_fill_one_shard(spark, monkeypatch):
     assert {r.doc_id: r.n_removed for r in cut} == {d: 30 if d else 0 for d in range(40)}
 
 
+def test_repeats_are_cut_only_from_the_row_that_has_them(spark):
+    passage, *own = (" ".join(f"{x}{i}" for i in range(30)) for x in "pabcd")
+    rows = [(1, passage), (None, f"{passage} {own[0]}"), (None, f"{own[1]} {own[1]}"), (7, f"{passage} {own[2]}"), (7, own[3])]
+    cut = repeated_passages.cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(1, passage), (None, own[0]), (None, own[1]), (7, own[2]), (7, own[3])]
+    assert sorted(((r.doc_id, r.text) for r in cut), key=str) == sorted(want, key=str)
+
+
 def test_mix_reaches_targets(docs, rows):
     mixed = mixing.mix_sources(docs)
     assert sorted(map(tuple, mixed.collect()), key=str) == sorted(map(tuple, mixing.mix_sources(docs).collect()), key=str)

@@ -72,8 +72,11 @@ class Words:
         return out
 
 
-def read_words(texts: pa.Array) -> Iterator[Words]:
-    """The words of a string column, a slice of rows at a time."""
+def read_words(texts: pa.Array, in_word: np.ndarray = IS_WORD) -> Iterator[Words]:
+    """The words of a string column, a slice of rows at a time.
+
+    ``in_word`` tells for each byte whether it belongs to words.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     content = texts.buffers()[2]
@@ -81,12 +84,12 @@ def read_words(texts: pa.Array) -> Iterator[Words]:
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
-        yield _find_words(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
+        yield _find_words(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], in_word)
         row = end
 
 
-def _find_words(row: int, data: np.ndarray, offsets: np.ndarray) -> Words:
-    inside = IS_WORD[data]
+def _find_words(row: int, data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
+    inside = in_word[data]
     edges = offsets[:-1][offsets[:-1] < len(data)]
     before = np.empty_like(inside)
     before[1:] = inside[:-1]

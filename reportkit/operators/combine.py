@@ -65,3 +65,23 @@ def stack_batches(dfs: Iterable[DataFrame], tag: str = "item", start: int = 0) -
 def append_rows(base: DataFrame, data: DataFrame) -> DataFrame:
     """Append rows matching columns by name."""
     return base.unionByName(data)
+
+
+def compare_tables(original: DataFrame, converted: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """List the keys on which two versions of a result differ.
+
+    Each side holds one row per key; NULL equals NULL, in keys and values alike.
+    Returns the keys, ``difference`` (``original_only``, ``converted_only`` or
+    ``changed``) and both values, ``original_<value>`` and ``converted_<value>``.
+    Keys that agree give no row.
+    """
+    left = original.select(F.struct(*keys).alias("l"), F.col(value).alias("original"))
+    right = converted.select(F.struct(*keys).alias("r"), F.col(value).alias("converted"))
+    same = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
+    difference = (F.when(F.col("r").isNull(), F.lit("original_only")).when(F.col("l").isNull(), F.lit("converted_only"))
+                  .when(~F.col("original").eqNullSafe(F.col("converted")), F.lit("changed")))
+    key = F.coalesce("l", "r")
+    return (left.join(right, same, "full_outer").withColumn("difference", difference)
+            .where(F.col("difference").isNotNull())
+            .select(*[key[k].alias(k) for k in keys], "difference", F.col("original").alias(f"original_{value}"),
+                    F.col("converted").alias(f"converted_{value}")))

@@ -194,6 +194,33 @@ def last_in_group(df: DataFrame, value: str, by: Sequence[str], order: str,
     return b.join(last, keys).drop(*keys)
 
 
+def next_on_or_after(df: DataFrame, events: DataFrame, by: str, day: str, out: str) -> DataFrame:
+    """As-of join: add the earliest ``day`` of ``events`` that is not before the row's own ``day``.
+
+    Both sides have the key ``by`` and the column ``day``.  Rows and events of a
+    key are read together once, from the latest day back.  Repeated events are
+    dropped first, so a key adds at most one row per day to its own; rows without
+    a key or a day find nothing.
+    """
+    days = events.select(by, day).distinct().select(by, day, F.col(day).alias(out))
+    both = df.withColumn("__row", F.lit(True)).unionByName(days.where(F.col(by).isNotNull() & F.col(day).isNotNull()),
+                                                           allowMissingColumns=True)
+    from_here = Window.partitionBy(by).orderBy(F.col(day).desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = F.when(F.col(by).isNotNull() & F.col(day).isNotNull(), F.min(out).over(from_here))
+    return both.withColumn(out, found).where("__row").drop("__row")
+
+
+def previous_day(df: DataFrame, by: str, day: str, out: str) -> DataFrame:
+    """Add the latest earlier ``day`` among all rows of the same key.
+
+    The days of a key are made distinct before they are ordered, so a key with
+    very many rows orders at most one for each day.
+    """
+    days = df.select(by, day).where(F.col(by).isNotNull() & F.col(day).isNotNull()).distinct()
+    earlier = days.withColumn(out, F.lag(day).over(Window.partitionBy(by).orderBy(day)))
+    return df.join(earlier.where(F.col(out).isNotNull()), [by, day], "left").select(*df.columns, out)
+
+
 def group_boundaries(df: DataFrame, by: Sequence[str], order: Sequence,
                      first: str = "is_first", last: str = "is_last") -> DataFrame:
     """Flag the first and last row of each group in ``order``.

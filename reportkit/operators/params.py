@@ -7,7 +7,7 @@ time go through ``IDENTIFIER``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -67,7 +67,19 @@ def reset_variable(spark: SparkSession, name: str) -> None:
     spark.sql(f"SET VAR {name} = DEFAULT")
 
 
-def filter_by_variable(spark: SparkSession, df: DataFrame, col: str, variable: str) -> DataFrame:
-    """Rows whose ``col`` equals a session variable (read when the plan is built)."""
-    value = spark.sql(f"SELECT {variable}").first()[0]
-    return df.where(F.col(col) == F.lit(value))
+def declare_variable(spark: SparkSession, name: str, sql_type: str, default) -> None:
+    """Declare a typed session variable and give it ``default``, also after a reset."""
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {name} {sql_type} DEFAULT CAST(:value AS {sql_type})", args={"value": default})
+
+
+def variable(name: str) -> Column:
+    """The value of a session variable inside a plan.
+
+    It is taken when the column is used, so a DataFrame keeps the value it was built with.
+    """
+    return F.expr(f"session.{name}")
+
+
+def filter_by_variable(spark: SparkSession, df: DataFrame, col: str, name: str) -> DataFrame:
+    """Rows whose ``col`` equals a session variable; the value never leaves the plan."""
+    return df.where(F.col(col) == variable(name))

@@ -53,6 +53,20 @@ def class_summary(df: DataFrame, cls: str, value: str, stat_name: str, count_nam
     return rows.unionByName(overall)
 
 
+def summary_by_classes(df: DataFrame, classes: Sequence[str], measures: Sequence[Column],
+                       type_col: str = "type") -> DataFrame:
+    """Aggregate ``measures`` for every set of ``classes``, from none (the overall row) to all.
+
+    ``type`` tells which classes a row is for: the last class counts 1, the one
+    before it 2, then 4 and so on.  Classes outside the set are NULL, so it also
+    tells a subtotal from a class whose value is NULL.  Every row of ``df`` is
+    counted once per set: aggregate it first where rows repeat their classes.
+    """
+    every = (1 << len(classes)) - 1
+    found = df.cube(*classes).agg((every - F.grouping_id()).cast("int").alias(type_col), *measures)
+    return found.select(type_col, *[c for c in found.columns if c != type_col])
+
+
 def top_by_count(df: DataFrame, key: str, out: str = "rows") -> DataFrame:
     """Keys with the most rows, all of them when several tie.
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportkit.functions import dates
-from reportkit.operators.combine import match_merge, with_match_flag
+from reportkit.operators.combine import compare_tables, match_merge, with_match_flag
 from reportkit.plans import reference_sql as q
 from reportkit.session import new_database_name, new_run_dir, read_table
 from reportkit.sources import catalog
@@ -397,6 +397,12 @@ def merge_offers_with_scores(history: DataFrame, scores: DataFrame) -> DataFrame
         .select("id", "in_offers", "in_scores", "max_score")
 
 
+def compare_converted_offers(history: DataFrame, scores: DataFrame) -> DataFrame:
+    """Offers on which ``score_offers`` differs from ``score_offers_keep_unscored``, the original program."""
+    return compare_tables(score_offers_keep_unscored(history, scores), score_offers(history, scores), OFFER_KEY, "ptb_score") \
+        .withColumnsRenamed({"original_ptb_score": "original_score", "converted_ptb_score": "converted_score"})
+
+
 # ---------------------------------------------------------------- entry points
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -441,6 +447,11 @@ def run_score_offers_keep_unscored(spark: SparkSession, data_dir: str) -> DataFr
     return score_offers_keep_unscored(h, s)
 
 
+def run_compare_converted_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    h, _, s = _inputs(spark, data_dir)
+    return compare_converted_offers(h, s)
+
+
 def run_classify_outcomes(spark: SparkSession, data_dir: str,
                           threshold=DEFAULT_THRESHOLD) -> DataFrame:
     h, a, s = _inputs(spark, data_dir)
@@ -597,6 +608,17 @@ FROM hist h LEFT JOIN best b ON h.id = b.id
 WHERE offer = 'offer' AND lower(disposition) IS DISTINCT FROM 'generated'
 """
 
+COMPARE_CONVERTED_OFFERS_SQL = f"""
+WITH o AS ({SCORE_OFFERS_KEEP_UNSCORED_SQL}), c AS ({SCORE_OFFERS_SQL}),
+  k AS (SELECT event_day, id, brand, disposition, offer FROM o UNION SELECT event_day, id, brand, disposition, offer FROM c),
+  j AS (SELECT k.*, o.offer IS NOT NULL AS old, c.offer IS NOT NULL AS new, o.ptb_score AS os, c.ptb_score AS cs FROM k
+        LEFT JOIN o ON {' AND '.join(f'k.{x} IS NOT DISTINCT FROM o.{x}' for x in OFFER_KEY)}
+        LEFT JOIN c ON {' AND '.join(f'k.{x} IS NOT DISTINCT FROM c.{x}' for x in OFFER_KEY)})
+SELECT event_day, id, brand, disposition, offer,
+       CASE WHEN NOT new THEN 'original_only' WHEN NOT old THEN 'converted_only' ELSE 'changed' END, os, cs
+FROM j WHERE NOT new OR NOT old OR os IS DISTINCT FROM cs
+"""
+
 CLASSIFY_OUTCOMES_SQL = f"""
 WITH hist AS ({_HIST}), {_SCORED},
   active AS (SELECT DISTINCT customer_id FROM subscriber_activity WHERE activity IN ('OP', 'CL'))

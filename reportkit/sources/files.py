@@ -8,7 +8,7 @@ of being dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,3 +99,27 @@ def read_split(spark: SparkSession, path: str, schema: T.StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def write_in_order(df: DataFrame, path: str, order: list[Column], files: int) -> None:
+    """Write ``files`` Parquet files that give all rows in ``order`` when read by file name.
+
+    Each file takes a range of the order and is sorted on its own, so no task
+    sorts more than its share.  Rows that are equal in ``order`` stay in one file.
+    """
+    df.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(path)
+
+
+def read_in_order(spark: SparkSession, path: str, out: str = "position") -> DataFrame:
+    """Read what ``write_in_order`` wrote, with each row's place in the order, from 1 on.
+
+    A place is the row's number in its file after the rows of all earlier files,
+    so rows can be read in parallel and in any order.
+    """
+    rows = spark.read.parquet(path).select(
+        F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"), "*")
+    # One row per file.
+    earlier = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("__file").count().select("__file", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__start"))
+    return (rows.join(F.broadcast(starts), "__file").withColumn(out, F.col("__start") + F.col("__row") + 1)
+            .select(out, *rows.columns[2:]))

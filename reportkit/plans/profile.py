@@ -43,9 +43,12 @@ def profile_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
 
 
 def run_profile_report_tables(spark: SparkSession, data_dir: str, names: Sequence[str] = REPORT_TABLES) -> DataFrame:
-    for name in names:
-        catalog.register_view(read_table(spark, data_dir, name), f"profiled_{name}")
-    return profile_tables(spark, {name: f"profiled_{name}" for name in names})
+    views = {name: f"profiled_{name}" for name in names}
+    for name, view in views.items():
+        catalog.register_view(read_table(spark, data_dir, name), view)
+    profiles = profile_tables(spark, views)
+    catalog.drop_tables(spark, views.values())
+    return profiles
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -59,6 +59,7 @@ def test_ledger_is_readable_by_name(spark):
     found = dict(spark.sql("SELECT source, count(*) FROM ledger_of_the_test GROUP BY source").collect())
     assert found == {name: read_table(spark, folder, table).count() for name, table in (
         ("sales", "new_sales"), ("closings", "closings"), ("history", "report_hist"), ("activity", "subscriber_activity"))}
+    spark.catalog.dropTempView("ledger_of_the_test")
 
 
 def test_later_events_change_only_the_response_in_a_snapshot(spark):

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.llm.runs import searches
@@ -174,8 +174,8 @@ def nearest_products(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS,
 
     ``vectors`` needs ``vec_id`` and ``embedding``; ``is_query`` picks the
     queries by ``vec_id``.  Zero vectors and vectors that can't be compared take
-    no part (see ``finite_vectors``), nor do those whose length is not the most
-    common one.  ``recall`` is the share of true neighbours that the probes of
+    no part (see ``finite_vectors``); those of different lengths are only compared
+    with their like.  ``recall`` is the share of true neighbours that the probes of
     ``SAMPLE_QUERIES`` sampled queries must reach.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner
@@ -186,11 +186,17 @@ def nearest_products(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS,
     rows = finite_vectors(vectors).withColumn("width", F.size("embedding")).withColumn(
         "norm", F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))).where("norm > 0")
     rows = stored(rows, "vectors")
-    common = rows.groupBy("width").agg(F.count("*").alias("rows"), F.max("norm").alias("longest")) \
-        .orderBy(F.desc("rows"), "width").first()
-    if common is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.col("width") == common["width"]).select("vec_id", "embedding")
+    found = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    # One row per length of vectors.
+    for alike in rows.groupBy("width").agg(F.count("*").alias("rows"), F.max("norm").alias("longest")).orderBy("width").collect():
+        own = rows.where(F.col("width") == alike["width"]).select("vec_id", "embedding")
+        found = found.unionByName(_nearest_alike(own, is_query, k, recall, alike))
+    return found
+
+
+def _nearest_alike(rows: DataFrame, is_query: Column, k: int, recall: float, common: Row) -> DataFrame:
+    """``nearest_products`` of vectors of one length; ``common`` tells how many and how long."""
+    spark = rows.sparkSession
     queries = rows.where(is_query)
     sample = queries.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_QUERIES).toArrow()
     if not sample.num_rows:

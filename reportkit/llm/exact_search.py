@@ -28,7 +28,7 @@ from reportkit.session import read_table
 
 SCALE = 1024
 NEIGHBOURS = 10
-SHARD_VECTORS = 8192
+SHARD_VECTORS = 1 << 17   # 64 MB for vectors of 64 components
 LEAF_VECTORS = 128
 NO_SCORE = -(1 << 63)
 

@@ -5,7 +5,9 @@ each few in a row, the smallest hash is kept.  An inverted index leads from thes
 fingerprints to places in the templates.  Each document's triples are looked
 up, a hit proposes where the notice would begin, and a banded alignment of the
 template's words with the document's there reports how much of it is present
-and where.
+and where.  Numbers must all be present, so that one version of a license is never
+taken for another.  Where several notices fit, the one that explains most words
+is reported.
 """
 
 from __future__ import annotations
@@ -30,10 +32,36 @@ NOTICES = {
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
         file except in compliance with the License. You may obtain a copy of the License at""",
     "Apache-2.0-reference": "Licensed under the Apache License, Version 2.0.",
+    "Apache-1.1-reference": "Licensed under the Apache License, Version 1.1.",
     "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the
         terms of the GNU General Public License as published by the Free Software Foundation, either
         version 3 of the License, or (at your option) any later version.""",
-    "GPL-3.0-reference": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify it under the
+        terms of the GNU General Public License as published by the Free Software Foundation; either
+        version 2 of the License, or (at your option) any later version.""",
+    "LGPL-3.0-or-later": """This library is free software: you can redistribute it and/or modify it under the
+        terms of the GNU Lesser General Public License as published by the Free Software Foundation, either
+        version 3 of the License, or (at your option) any later version.""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or modify it under the
+        terms of the GNU Lesser General Public License as published by the Free Software Foundation; either
+        version 2.1 of the License, or (at your option) any later version.""",
+    "AGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the
+        terms of the GNU Affero General Public License as published by the Free Software Foundation, either
+        version 3 of the License, or (at your option) any later version.""",
+    "GPL-3.0-reference": "GNU General Public License, version 3",
+    "GPL-2.0-reference": "GNU General Public License, version 2",
+    "LGPL-3.0-reference": "GNU Lesser General Public License, version 3",
+    "LGPL-2.1-reference": "GNU Lesser General Public License, version 2.1",
+    "AGPL-3.0-reference": "GNU Affero General Public License, version 3",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
+        of the MPL was not distributed with this file, You can obtain one at""",
+    "MPL-2.0-reference": "Mozilla Public License, version 2.0",
+    "MPL-1.1-reference": "Mozilla Public License, version 1.1",
+    "EPL-2.0": """This program and the accompanying materials are made available under the terms of the
+        Eclipse Public License 2.0""",
+    "EPL-1.0": """This program and the accompanying materials are made available under the terms of the
+        Eclipse Public License v1.0""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
     "BSD": """Redistribution and use in source and binary forms, with or without modification, are
         permitted provided that the following conditions are met:""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or
@@ -42,6 +70,10 @@ NOTICES = {
     "CC-BY-NC-4.0-reference": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0-reference": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0-reference": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-ND-4.0-reference": "Licensed under CC BY-ND 4.0.",
+    "CC-BY-3.0-reference": "Licensed under CC BY 3.0.",
+    "CC-BY-SA-3.0-reference": "Licensed under CC BY-SA 3.0.",
+    "reserved": "All rights reserved.",
 }
 GRAM_WORDS = 3
 WINNOW = 2                # neighbouring triples of which one is kept
@@ -86,6 +118,8 @@ class TemplateIndex:
     def __init__(self, templates: dict[str, str]):
         self.names = list(templates)
         self.words = [_plain_hashes(w) for t in templates.values() for w in read_words(pa.array([t]))]
+        self.numbers = [own[[any(c.isdigit() for c in word) for word in text.split()]]
+                        for own, text in zip(self.words, templates.values())]
         places = []
         for template, hashes in enumerate(self.words):
             grams = window_hashes(hashes, GRAM_WORDS)
@@ -96,7 +130,19 @@ class TemplateIndex:
         self.places = [(t, i) for _, t, i in places]
 
     def find(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
-        """(text, template, words found, begin, end) for every notice, best alignment first."""
+        """(text, template, words found, begin, end) for the best notice of every place."""
+        best: dict[int, list[tuple[int, int, int, int, int]]] = {}
+        for text, template, found, begin, end in self._alignments(words):
+            best.setdefault(text, []).append((-found, len(self.words[template]), begin, end, template))
+        for text, notices in best.items():
+            taken: list[tuple[int, int]] = []
+            for found, _, begin, end, template in sorted(notices):
+                if all(end <= b or begin >= e for b, e in taken):
+                    taken.append((begin, end))
+                    yield text, template, -found, begin, end
+
+    def _alignments(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
+        """Every template that is present at a place, with the same columns."""
         hashes = _plain_hashes(words)
         grams = window_hashes(hashes, GRAM_WORDS)
         low, high = np.searchsorted(self.grams, grams), np.searchsorted(self.grams, grams, "right")
@@ -111,8 +157,9 @@ class TemplateIndex:
                 first = max(begin - BAND, int(words.first[text]))
                 pad = first - (begin - BAND)
                 part = hashes[first:min(begin + len(own) + BAND, words.first[text + 1])]
-                found, start, end = align(own, np.concatenate([np.zeros(pad, np.uint64), part]), BAND)
-                if found >= MIN_COVERAGE * len(own):
+                part = np.concatenate([np.zeros(pad, np.uint64), part])
+                found, start, end = align(own, part, BAND)
+                if found >= MIN_COVERAGE * len(own) and np.isin(self.numbers[template], part[start:end]).all():
                     tried[text, template] = begin
                     offset = first - pad - int(words.first[text])
                     yield text, template, found, start + offset, end + offset

@@ -36,6 +36,7 @@ REGISTERS = COARSE * FOLDS
 MANTISSA_BITS = 10
 EMPTY = np.uint16(0xFFFF)
 NO_ID = (1 << 63) - 1     # stands for a missing doc_id
+ANY_WORD = r"[^\x20\x09-\x0D]"
 BLOCK_NODES = 512         # nodes of one block; two blocks meet in one comparison
 
 
@@ -217,8 +218,9 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     members = stored(banded.distinct().join(buckets, "band"), "band-members")
 
     wanted = members.select("set_id").distinct()
-    registers = signed.select("set_id", "registers", "n_shingles").join(wanted, "set_id", "left_semi") \
-        .dropDuplicates(["set_id"])
+    # Copies of a text are reduced to one before they meet in a task.
+    registers = signed.select("set_id", "registers", "n_shingles").dropDuplicates(["set_id"]) \
+        .join(wanted, "set_id", "left_semi")
     registers = stored(registers, "registers")
     sources = nodes.join(wanted, "set_id", "left_semi").select("place.doc_id")
     limit = _least_estimate(percent)
@@ -289,14 +291,16 @@ def drop_copies(docs: DataFrame, percent: int = MIN_SIMILARITY) -> DataFrame:
     Groups are those of ``near_duplicates``; the row of the smallest ``doc_id``
     stays, one without an id only if its group has no other.  Each row is judged
     by its id and text together, so rows that share an id or have none do not
-    stand for one another.  All columns stay.
+    stand for one another.  Rows without words all stay.  All columns stay.
     """
+    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    has_words = F.coalesce(F.col("text").rlike(ANY_WORD), F.lit(False))
     own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_doc")
     copies = _grouped(docs, percent).where(_place() > F.col("first")).select(own_id, F.col("mark").alias("_mark"))
-    kept = (docs.select("*", own_id, F.xxhash64("text").alias("_mark"))
+    kept = (docs.where(has_words).select(columns, own_id, F.xxhash64("text").alias("_mark"), "text")
             .join(copies.distinct(), ["_doc", "_mark"], "left_anti"))
     # Rows that repeat the kept one; they lie together after the join.
-    return kept.dropDuplicates(["_doc", "_mark", "text"]).select(*docs.columns)
+    return kept.dropDuplicates(["_doc", "_mark", "text"]).select("row.*").union(docs.where(~has_words))
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,21 +119,27 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def trusted_patterns(candidates: DataFrame) -> DataFrame:
     """Patterns whose identifiers are known or stand in other trusted patterns.
 
+    An identifier is worth as much to a pattern as the best of the other patterns
+    it stands in, so no pattern vouches for itself.
+
     ``candidates`` has ``pattern``, ``identifier`` and ``seed``.
     """
     edges = stored(candidates.where("pattern <> ''").groupBy("pattern", "identifier").agg(
         F.max(F.col("seed").cast("double")).alias("seed")), "pattern-edges")
-    seeds = edges.groupBy("identifier").agg(F.max("seed").alias("worth"))
-    worth = seeds
+    edges = edges.join(edges.groupBy("identifier").agg(F.max("seed").alias("known")), "identifier")
+    worth = edges.withColumn("worth", F.col("known"))
     for turn in range(TURNS):
-        patterns = edges.join(worth, "identifier").groupBy("pattern").agg(
+        patterns = worth.groupBy("pattern").agg(
             F.avg("worth").alias("pattern_worth"), F.count("*").alias("identifiers"))
         patterns = stored(patterns.where(F.col("identifiers") >= MIN_IDENTIFIERS), "patterns")
         if turn < TURNS - 1:
-            found = edges.join(patterns, "pattern").groupBy("identifier").agg(
-                F.max("pattern_worth").alias("found"))
-            worth = seeds.join(found, "identifier", "left").select(
-                "identifier", F.greatest("worth", F.coalesce("found", F.lit(0.0))).alias("worth"))
+            judged = edges.join(patterns, "pattern")
+            best = judged.groupBy("identifier").agg(F.max(F.struct("pattern_worth", "pattern")).alias("best"))
+            second = (judged.join(best, "identifier").where(F.col("pattern") != F.col("best.pattern"))
+                      .groupBy("identifier").agg(F.max("pattern_worth").alias("second")))
+            others = F.when(F.col("pattern") == F.col("best.pattern"), F.col("second")).otherwise(F.col("best.pattern_worth"))
+            worth = (edges.join(best.join(second, "identifier", "left"), "identifier", "left")
+                     .select("pattern", "identifier", F.greatest("known", F.coalesce(others, F.lit(0.0))).alias("worth")))
     return patterns.where(F.col("pattern_worth") >= MIN_WORTH).select("pattern")
 
 
@@ -193,7 +199,8 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
              .select(F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark"), F.col("spans").alias("_spans")))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_mark"))
     redacted = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_redacted("text", "_spans"))
-    return docs.join(spans, same, "left").withColumn("text", redacted).select(*docs.columns)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text")
+    return rows.join(spans, same, "left").select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
 
 
 def _count(kind: str) -> Column:

@@ -7,27 +7,36 @@ stochastic gradient descent on a bounded sample of labelled documents.  A pair
 of words is hashed by the difference of its words, so that a repeated word is one
 feature whatever the word.
 
+The sample is dealt to a few tasks.  In each pass a task learns from its share,
+one document at a time, and then the tasks' models are averaged; only models reach
+the driver, whatever the length of the texts.
+
 Since the output is linear in the average, a trained model folds into one weight
 per row, which tasks look up while they read whole texts.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from copy import deepcopy
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportkit.llm.stored import stored
 from reportkit.llm.words import Words, mix, read_words
 from reportkit.session import read_table
 
 ROWS = 1 << 16
 WIDTH = 8
 TRAINING_DOCUMENTS = 6000
+LEARNERS = 8
 EPOCHS = 6
-LEARNING_RATE = 0.3
+LEARNING_RATE = 1.2
 CUT_OFF = 0.3
 HOLD_OUT = 5              # one in so many documents is never learned from
 
@@ -51,43 +60,94 @@ def _spans(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The embedding rows of each text, and the share of its features that each row has."""
     for batch in batches:
-        rows = []
+        at = 0
         for words in read_words(batch["text"]):
             kinds, spans = _features(words), _spans(words)
             for t in range(len(words.first) - 1):
                 own = np.concatenate([f[b[t]:e[t]] for f, (b, e) in zip(kinds, spans)])
-                rows.append(np.unique(own, return_counts=True))
-        yield pa.record_batch([batch["doc_id"], batch["quality"],
-                               pa.array([r for r, _ in rows], pa.list_(pa.int32())),
-                               pa.array([(c / c.sum()).astype(np.float32) for _, c in rows], pa.list_(pa.float32()))],
-                              ["doc_id", "quality", "rows", "shares"])
-
-
-def train(examples: list[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Learn from (label, embedding rows, their shares of the text); returns a weight per row, and the bias last."""
-    random = np.random.default_rng(11)
-    embedding = random.uniform(-1, 1, (ROWS, WIDTH)) / WIDTH
-    output, bias = np.zeros((2, WIDTH)), np.zeros(2)
-    seen, seen_output = np.full(ROWS, 1e-6), np.full((2, WIDTH), 1e-6)     # squared gradients so far
-    examples = [example for example in examples if len(example[1])]
+                rows, counts = np.unique(own, return_counts=True)
+                if len(rows):
+                    yield pa.record_batch([batch["doc_id"][at:at + 1], batch["quality"][at:at + 1],
+                                           pa.array([rows], pa.list_(pa.int32())),
+                                           pa.array([(counts / counts.sum()).astype(np.float32)], pa.list_(pa.float32()))],
+                                          ["doc_id", "quality", "rows", "shares"])
+                at += 1
+
+
+@dataclass
+class Model:
+    """Embeddings, softmax layer and bias, each with the squared gradients it has seen."""
+
+    embedding: np.ndarray
+    seen: np.ndarray
+    output: np.ndarray
+    seen_output: np.ndarray
+    bias: np.ndarray
+
+    @classmethod
+    def new(cls) -> Model:
+        random = np.random.default_rng(11)
+        return cls((random.uniform(-1, 1, (ROWS, WIDTH)) / WIDTH).astype(np.float32), np.full(ROWS, 1e-6, np.float32),
+                   np.zeros((2, WIDTH)), np.full((2, WIDTH), 1e-6), np.zeros(2))
+
+    def learn(self, label: int, rows: np.ndarray, share: np.ndarray, rate: float) -> None:
+        """One step of gradient descent on one document."""
+        hidden = share @ self.embedding[rows]
+        scores = self.output @ hidden + self.bias
+        error = np.exp(scores - scores.max())
+        error /= error.sum()
+        error[label] -= 1
+        back = error @ self.output
+        gradient = np.outer(error, hidden)
+        self.seen_output += gradient ** 2
+        self.output -= rate * gradient / np.sqrt(self.seen_output)
+        self.bias -= 0.1 * rate * error
+        self.seen[rows] += share ** 2 * (back @ back)
+        self.embedding[rows] -= (rate * share / np.sqrt(self.seen[rows]))[:, None] * back
+
+    def weights(self) -> np.ndarray:
+        """A weight per embedding row, and the bias last."""
+        return np.append(self.embedding @ (self.output[1] - self.output[0]), self.bias[1] - self.bias[0])
+
+
+def _learn(model: Model, rate: float):
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen = deepcopy(model), 0
+        for batch in batches:
+            seen += batch.num_rows
+            for i, label in enumerate(batch["quality"].to_pylist()):
+                own.learn(label, batch["rows"][i].values.to_numpy(), batch["shares"][i].values.to_numpy(), rate)
+        if seen:
+            yield pa.record_batch([[pickle.dumps(own)]], ["model"])
+    return learn
+
+
+def _average(before: Model, models: list[Model]) -> Model:
+    """The mean of several models; an embedding row counts only where it was learned."""
+    changed = [m.seen != before.seen for m in models]
+    times = np.maximum(sum(c.astype(np.float32) for c in changed), 1)
+    return Model(before.embedding + sum((m.embedding - before.embedding) for m in models) / times[:, None],
+                 before.seen + sum(m.seen - before.seen for m in models) / times,
+                 *(np.mean([getattr(m, f) for m in models], axis=0) for f in ("output", "seen_output", "bias")))
+
+
+def train(examples: DataFrame) -> np.ndarray:
+    """Learn from ``doc_id``, ``quality`` and embedding ``rows`` with their ``shares`` of the text.
+
+    Returns a weight per embedding row, and the bias last.
+    """
+    model = Model.new()
     for epoch in range(EPOCHS):
-        rate = LEARNING_RATE * (1 - epoch / EPOCHS)
-        for i in random.permutation(len(examples)):
-            label, rows, share = examples[i]
-            hidden = share @ embedding[rows]
-            scores = output @ hidden + bias
-            error = np.exp(scores - scores.max())
-            error /= error.sum()
-            error[label] -= 1
-            back = error @ output
-            gradient = np.outer(error, hidden)
-            seen_output += gradient ** 2
-            output -= rate * gradient / np.sqrt(seen_output)
-            bias -= 0.1 * rate * error
-            seen[rows] += share ** 2 * (back @ back)
-            embedding[rows] -= (rate * share / np.sqrt(seen[rows]))[:, None] * back
-    return np.append(embedding @ (output[1] - output[0]), bias[1] - bias[0])
+        # Tasks read their share in another order each time, without holding it.
+        order = F.xxhash64("doc_id", F.lit(epoch))
+        dealt = (examples.withColumn("learner", F.pmod(F.xxhash64("doc_id"), F.lit(LEARNERS))).repartition(LEARNERS, "learner")
+                 .sortWithinPartitions(order, "doc_id").select("quality", "rows", "shares"))
+        learned = dealt.mapInArrow(_learn(model, LEARNING_RATE * (1 - epoch / EPOCHS)), "model binary").collect()
+        if learned:
+            model = _average(model, [pickle.loads(row[0]) for row in learned])
+    return model.weights()
 
 
 def score_texts(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
@@ -119,14 +179,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DO
     sample = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
               .groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
-    found = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-             .join(F.broadcast(sample), "doc_id").select("doc_id", "quality", "text")
-             .mapInArrow(_training_rows, "doc_id long, quality int, rows array<int>, shares array<float>").toArrow())
-    # Tasks deliver in no fixed order.  The examples are views of what was delivered.
-    order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
-    labels, rows, shares = found["quality"].to_numpy(), *(
-        [np.asarray(x.values) for x in found[c]] for c in ("rows", "shares"))
-    return train([(labels[i], rows[i], shares[i]) for i in order])
+    examples = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                .join(F.broadcast(sample), "doc_id").select("doc_id", "quality", "text")
+                .mapInArrow(_training_rows, "doc_id long, quality int, rows array<int>, shares array<float>"))
+    return train(stored(examples, "training-rows"))
 
 
 def quality_score(weights: np.ndarray, text: str = "text") -> Column:

@@ -192,7 +192,8 @@ def cut_repeated_passages(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame
                        F.xxhash64("text").alias("mark"), "text")
     found = stored(docs.mapInArrow(
         _segments(length), "anchor long, segment long, doc_id long, mark long, start int, windows int"), "segments")
-    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored before they are joined, so that the join may split or broadcast a common anchor.
+    repeated = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     found = stored(found.join(repeated, "anchor"), "repeated-segments")
     first = stored(found.groupBy("anchor", "segment").agg(
         F.min(F.struct("doc_id", "mark", "start")).alias("place"), F.first("windows").alias("windows")),
@@ -201,7 +202,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame
              .where("struct(doc_id, mark, start) > place")
              .select("doc_id", "mark", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end")))
 
-    several = first.groupBy("anchor").count().where("count > 1")
+    several = stored(first.groupBy("anchor").count().where("count > 1"), "varied-anchors")
     wanted = (first.join(several, "anchor")
               .select("place.doc_id", "place.mark", F.struct("anchor", F.col("place.start").alias("start"), "windows",
                                                (F.col("count") > HOT_SEGMENTS).alias("hot")).alias("segment"))

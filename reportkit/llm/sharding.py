@@ -20,7 +20,7 @@ from reportkit.session import read_table
 
 SHARDS = 40
 ROW_BYTES = 16            # a row's bytes besides its text
-DIMENSIONS = ("lang", "n_bytes", "text_crc32")
+DIMENSIONS = ("lang", "n_bytes")
 COORDINATE_BITS, CHECKSUM_BITS, ROW_BITS = 20, 20, 22
 KEY_BITS = COORDINATE_BITS + CHECKSUM_BITS + ROW_BITS
 ROUND_BITS = (10, 10, 10, 10, 11, 11)     # of the key, settled in one pass each
@@ -104,8 +104,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, dimensions: tuple[str,
     """Deal documents to ``shards`` shards of near equal bytes.
 
     ``docs`` needs ``doc_id``, ``text`` and the columns named in
-    ``dimensions``, which may also name ``n_bytes`` and ``text_crc32``, both
-    derived here; other columns are ignored.  A document's size is its UTF-8
+    ``dimensions``, which may also name ``n_bytes``, the length of the text;
+    other columns are ignored.  A document's size is its UTF-8
     bytes plus 16; a missing text has no bytes and the checksum of an empty one.
 
     Returns a row per input row: ``doc_id``, ``size``, ``text_crc32``,
@@ -114,7 +114,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, dimensions: tuple[str,
     """
     spark = docs.sparkSession
     binary = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    own = [d for d in dimensions if d not in ("n_bytes", "text_crc32")]
+    own = [d for d in dimensions if d != "n_bytes"]
     rows = stored(docs.select("doc_id", *own, F.octet_length(binary).cast("long").alias("n_bytes"),
                               F.crc32(binary).alias("text_crc32")), "document-metadata")
     places = _coordinates(rows, dimensions)

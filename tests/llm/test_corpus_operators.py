@@ -158,6 +158,16 @@ def test_mix_reaches_targets(docs, rows):
         sources[r.source].append(r)
         assert 0 <= r.copies <= 2
     assert sum(r[0].target for r in sources.values()) == pytest.approx(1.5 * sum(len(words_of(r[1])) for r in rows))
+    # Weights 5, 2, 1 by code point, no source above twice its size, the rest dealt anew.
+    names = sorted(sources, key=lambda n: (n is None, (n or "").encode()))
+    full, open_names = {}, {name: (5, 2, 1)[i % 3] for i, name in enumerate(names)}
+    while open_names:
+        left = 1.5 * sum(r.size for own in sources.values() for r in own) - sum(full.values())
+        share = {n: left * w / sum(open_names.values()) for n, w in open_names.items()}
+        above = {n: 2 * sum(r.size for r in sources[n]) for n in share if share[n] > 2 * sum(r.size for r in sources[n])}
+        full |= above or share
+        open_names = {n: w for n, w in open_names.items() if n not in full}
+    assert {n: own[0].target for n, own in sources.items()} == pytest.approx(full)
     for own in sources.values():
         taken = sum(r.size * r.copies for r in own)
         assert taken <= own[0].target + 1e-6 and own[0].target - taken <= max(r.size for r in own) / 2
@@ -198,7 +208,17 @@ def test_approximate_search_recall_and_scores(vectors):
         assert r.score == pytest.approx(points[r.query_id] @ points[r.vec_id])
     want = {int(i): {v for v, _ in best(points @ points[i], ids, i, 20)} for i in ids if i % 20 == 0}
     assert {q: len(v) for q, v in found.items()} == {q: 20 for q in want}
-    assert np.mean([len(want[q] & set(found[q])) / 20 for q in want]) >= 0.85
+    assert np.mean([len(want[q] & set(found[q])) / 20 for q in want]) >= 0.9
+
+
+def test_searches_compare_vectors_with_their_like(spark):
+    random_numbers = np.random.default_rng(5)
+    points = [(i, random_numbers.normal(size=4 if i % 3 else 6).tolist()) for i in range(90)]
+    table = spark.createDataFrame(points, "vec_id long, embedding array<double>")
+    for search in (exact_search.largest_products, approximate_search.nearest_products):
+        found = search(table, F.col("vec_id") % 10 == 0).collect()
+        assert {r.query_id for r in found} == set(range(0, 90, 10))
+        assert all(len(points[r.query_id][1]) == len(points[r.vec_id][1]) for r in found)
 
 
 def test_searches_of_few_or_no_vectors(spark):
@@ -317,6 +337,79 @@ def test_licenses_survive_edits(spark):
     assert found == {1: ("MIT", 2), 5: ("CC-BY-4.0-reference", 0)}
 
 
+def test_licenses_keep_their_versions(spark):
+    texts = {"GNU General Public License, version 2": "GPL-2.0-reference",
+             "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-reference",
+             "under the GNU Lesser General Public License, version 2.1": "LGPL-2.1-reference",
+             "Licensed under the Apache License, Version 1.1": "Apache-1.1-reference",
+             "Licensed under the Apache License, Version 2.0": "Apache-2.0-reference",
+             "Mozilla Public License, version 2.0.": "MPL-2.0-reference", "All rights reserved.": "reserved",
+             "GNU General Public License, version 9": None, "All our rights": None,
+             licenses.NOTICES["GPL-2.0-or-later"]: "GPL-2.0-or-later", licenses.NOTICES["AGPL-3.0-or-later"]: "AGPL-3.0-or-later"}
+    table = spark.createDataFrame(list(enumerate(f"Some text. {t} More." for t in texts)), "doc_id long, text string")
+    found = [(r.doc_id, r.license) for r in licenses.find_licenses(table).collect()]
+    assert sorted(found) == [(i, name) for i, name in enumerate(texts.values()) if name]
+
+
+def test_alignment_finds_the_longest_common_sequence():
+    pick = random.Random(9)
+    for _ in range(200):
+        template = [pick.randrange(6) for _ in range(12)]
+        text = [x for x in template if pick.random() < 0.9]
+        text.insert(pick.randrange(len(text) + 1), pick.randrange(6))
+        lengths = np.zeros((len(template) + 1, len(text) + 1), int)
+        for i, a in enumerate(template):
+            for j, b in enumerate(text):
+                lengths[i + 1, j + 1] = lengths[i, j] + 1 if a == b else max(lengths[i, j + 1], lengths[i + 1, j])
+        found, begin, end = licenses.align(np.array(template), np.array([-1] * 12 + text), 12)
+        assert found == lengths[-1, -1] and 12 <= begin < end <= 12 + len(text)
+
+
+def test_corpus_stages_keep_clashing_columns_and_texts_without_words(spark):
+    long = " ".join(f"w{i}" for i in range(50))
+    rows = [(1, long), (2, long + " more"), (None, None), (None, None), (None, ""), (None, ""), (3, "mail me@example.org now")]
+    table = spark.createDataFrame([(*r, "a", "b", "c", "d") for r in rows],
+                                  "doc_id long, text string, _doc string, _mark string, _spans string, `n.x` string")
+    kept = near_duplicates.drop_copies(table)
+    assert kept.columns == table.columns and sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 0, 0, 1, 3]
+    redacted = corpus_pipeline.redact(spark, table, "")          # this table has no n_chars
+    assert redacted.columns == table.columns
+    assert [r.text for r in redacted.where("doc_id = 3").collect()] == ["mail <EMAIL> now"]
+
+
+def test_no_pattern_vouches_for_itself(spark):
+    # Made-up identifiers: two in five of one pattern are known, nine in ten of the other.
+    rows = [("order #", f"o{i}", i % 5 < 2) for i in range(100)] + [("card ", f"c{i}", i % 10 > 0) for i in range(100)]
+    table = spark.createDataFrame(rows, "pattern string, identifier string, seed boolean")
+    assert [r.pattern for r in personal_data.trusted_patterns(table).collect()] == ["card "]
+
+
+def test_shards_follow_metadata_and_keep_equal_texts_together(spark):
+    # 400 pairs of language and length, each with five different texts that occur twice.
+    texts = ["vwxyz"[i // 800] * (50 + i % 400) for i in range(4000)]
+    table = spark.createDataFrame([(i, t, "abcd"[i % 4]) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    sizes, kinds, homes = defaultdict(int), defaultdict(set), defaultdict(set)
+    for r in sharding.assign_shards(table, 8).join(table, "doc_id").collect():
+        sizes[r.shard] += r.size
+        kinds[r.lang, r.size].add(r.shard)
+        homes[r.lang, r.text].add(r.shard)
+    assert max(sizes.values()) <= 1.05 * min(sizes.values())
+    assert sum(len(found) > 1 for found in kinds.values()) <= 7        # at most one for each cut
+    assert all(len(found) == 1 for found in homes.values())
+
+
+def test_the_whole_corpus_pipeline(spark, docs, tmp_path):
+    columns = docs.select("doc_id", "text", "lang", "source", F.length("text").alias("n_chars"))
+    columns.write.parquet(f"{tmp_path}/full/documents.parquet")
+    columns.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    labels = spark.createDataFrame([(i, 1) for i in range(60)], "doc_id long, quality int")
+    for folder in ("full", "none"):
+        labels.write.parquet(f"{tmp_path}/{folder}/labels.parquet")
+    packed = corpus_pipeline.run(spark, f"{tmp_path}/full")
+    assert packed.count() > 20 and packed.where("offset + length > 4096").isEmpty()
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_empty_tables(no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
     assert repeated_passages.cut_repeated_passages(no_docs).count() == 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reportkit.session import new_run_dir
 
@@ -13,3 +13,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def release_unused(spark: SparkSession) -> None:
+    """Free what finished steps have left behind: shuffle files, broadcast tables and driver memory.
+
+    Spark removes them once the driver's garbage collector finds them unused.  In a
+    long job that may be hours later, so call this between its stages.
+    """
+    spark.sparkContext._jvm.System.gc()

@@ -15,7 +15,7 @@ from reportkit.llm.near_duplicates import drop_copies
 from reportkit.llm.packing import pack_documents, read_tokenizer
 from reportkit.llm.personal_data import redact_personal_data
 from reportkit.llm.quality import CUT_OFF, fit_quality, quality_score
-from reportkit.llm.stored import stored
+from reportkit.llm.stored import release_unused, stored
 from reportkit.session import read_table
 
 
@@ -57,4 +57,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        release_unused(spark)
     return docs

@@ -10,7 +10,6 @@ nothing leaves the JVM.
 from __future__ import annotations
 
 import datetime as _dt
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,12 +40,11 @@ def _col(c) -> Column:
 
 
 def _written_as(c, layout: str) -> Column:
-    """Text ``c`` if every field has exactly the digits or letters of ``layout``, else NULL.
+    """Text ``c`` if it is as long as ``layout``, else NULL.
 
-    The parser alone also takes signs and years of more digits.
+    The parser alone also takes signs and years of more digits, which make it longer.
     """
-    shape = re.sub(r"([A-Za-z])\1*", lambda run: "[A-Za-z]{3}" if run[0] == "MMM" else f"[0-9]{{{len(run[0])}}}", layout)
-    return F.when(_col(c).rlike(rf"\A{shape}\z"), _col(c))
+    return F.when(F.length(_col(c)) == len(layout), _col(c))
 
 
 def parse_timestamp(c, layout: str, strict: bool = False) -> Column:

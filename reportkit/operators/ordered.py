@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _B = "__bucket"
+GROUP_PARTS = 64    # that a group is dealt into where its rows need no order
 
 
 def _cols(xs) -> list:
@@ -185,13 +186,16 @@ def last_in_group(df: DataFrame, value: str, by: Sequence[str], order: str,
                   out: str) -> DataFrame:
     """Put the value of each group's last row (largest ``order``) on every row.
 
-    The last value is found by a partial aggregate per group (``max_by``),
-    then joined back, so a large group is never sorted in one task.  NULL
-    group keys form one group.
+    Each group is dealt into parts.  The last value is found per part, then per
+    group, and joined back to the parts that exist, so no task sorts or joins a
+    whole large group.  NULL group keys form one group.
     """
     b, keys = _surrogates(df, list(by))
-    last = b.groupBy(*keys).agg(F.max_by(F.col(value), F.col(order)).alias(out))
-    return b.join(last, keys).drop(*keys)
+    b = b.withColumn("__part", F.pmod(F.xxhash64(order), F.lit(GROUP_PARTS)))
+    parts = b.groupBy(*keys, "__part").agg(F.max_by(value, order).alias("__v"), F.max(order).alias("__o"))
+    last = parts.groupBy(*keys).agg(F.max_by("__v", "__o").alias(out), F.collect_list("__part").alias("__parts"))
+    last = last.select(*keys, out, F.explode("__parts").alias("__part"))
+    return b.join(last, [*keys, "__part"]).drop(*keys, "__part")
 
 
 def next_on_or_after(df: DataFrame, events: DataFrame, by: str, day: str, out: str) -> DataFrame:

@@ -72,7 +72,7 @@ def refit(train: DataFrame, reg_param: float = REG_PARAM) -> DataFrame:
     # materialised once, as one partition, in the shared checkpoint folder so
     # the level scan and each optimiser pass (one small job per iteration) do
     # not recompute the offers or schedule empty tasks.
-    compact = compact.coalesce(1).checkpoint()
+    compact = compact.repartition(1).checkpoint()
     if compact.isEmpty():
         # No scored offers: there is nothing to fit.
         return spark.createDataFrame([], "term string, weight double")

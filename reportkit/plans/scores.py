@@ -6,13 +6,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.operators import summarise
 from reportkit.plans.fulfilment import best_scores
 from reportkit.session import new_run_dir, read_table
+from reportkit.sources.files import read_written
 
 DECILES = [Decimal(i) / 10 for i in range(1, 10)]
 
@@ -87,11 +87,8 @@ def upsert_best_scores(spark: SparkSession, scores: DataFrame, table_dir: str,
     max, the result is the same as merging one file at a time.
     """
     log_path = f"{table_dir}/merged_files"
-    try:
-        log = spark.read.parquet(log_path)
-        done = {r["score_file"]: r["version"] for r in log.collect()}
-    except AnalysisException:
-        done = {}  # no log yet: nothing merged
+    log = read_written(spark, log_path, "score_file string, version int")
+    done = {r["score_file"]: r["version"] for r in log.collect()}
     files = sorted(r[0] for r in scores.select("score_file").distinct().collect())
     pending = [f for f in files if f not in done]
     version = max(done.values(), default=0)

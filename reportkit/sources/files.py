@@ -8,6 +8,7 @@ of being dropped.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +17,9 @@ from reportkit.functions import text
 
 # Stands for a missing field while reading; no text file holds this character.
 NO_VALUE = "\x00"
+# Blanks and line breaks inside fields stay, an empty field is NULL and a quoted empty one is empty text.
+DELIMITED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+             "nullValue": NO_VALUE, "multiLine": "true", "mode": "PERMISSIVE"}
 FORMATS = ("csv", "tsv", "json", "parquet", "text", "avro", "orc")
 
 
@@ -38,10 +42,7 @@ def import_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType
     if fmt in ("csv", "tsv"):
         reader = (reader.format("csv").option("header", str(header).lower())
                   .option("sep", "\t" if fmt == "tsv" else ",")
-                  .option("ignoreLeadingWhiteSpace", "false")
-                  .option("ignoreTrailingWhiteSpace", "false")
-                  .option("nullValue", NO_VALUE).option("multiLine", "true")
-                  .option("mode", "PERMISSIVE"))
+                  .options(**DELIMITED))
     else:
         reader = reader.format(fmt)
     for key, value in options.items():
@@ -58,6 +59,16 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", files: int | None
      .option("nullValue", "").csv(path))
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows written to ``path`` so far; none before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def split_valid(df: DataFrame, checks: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
     """Split rows into valid ones and quarantined ones with the failed checks as reason.
 

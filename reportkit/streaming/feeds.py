@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +11,7 @@ from reportkit.plans import fulfilment
 from reportkit.plans.ingest import ACTIVITY_SCHEMA, SALES_SCHEMA
 from reportkit.plans.sales import SALE_COLUMNS
 from reportkit.session import new_run_dir, read_table
+from reportkit.sources.files import DELIMITED, read_written
 
 
 def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
@@ -42,14 +42,6 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """What a stream has written so far; empty (with ``schema``) before its first batch."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def wait_for_stream(query: StreamingQuery) -> None:
     """Wait for a stream started with an available-now trigger; re-raise its failure."""
     query.awaitTermination()
@@ -81,8 +73,8 @@ def start_daily_counts(activity: DataFrame, sink: str, checkpoint: str,
 
 def daily_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The running daily counts so far: rows and distinct customers per (day, code)."""
-    parts = read_sink(spark, sink, "activity_day date, activity string, customer_id bigint, "
-                                   "rows bigint, batch_id int")
+    parts = read_written(spark, sink, "activity_day date, activity string, customer_id bigint, "
+                                      "rows bigint, batch_id int")
     return (parts.groupBy("activity_day", "activity")
             .agg(F.sum("rows").alias("rows"), F.count_distinct("customer_id").alias("customers")))
 
@@ -134,7 +126,7 @@ def start_active_scored_ids(activity: DataFrame, scored: DataFrame, sink: str,
 def current_labels(spark: SparkSession, scored: DataFrame, sink: str,
                    threshold=fulfilment.DEFAULT_THRESHOLD) -> DataFrame:
     """Outcome labels of the scored offers given the activity streamed so far."""
-    active = read_sink(spark, sink, "customer_id bigint, batch_id int") \
+    active = read_written(spark, sink, "customer_id bigint, batch_id int") \
         .select(F.col("customer_id").alias("id")).distinct() \
         .withColumn("has_activity", F.lit(True))
     flagged = (scored.join(active, "id", "left")
@@ -151,16 +143,15 @@ def start_sales_ingest(spark: SparkSession, landing_glob: str, target: str, quar
     """Ingest sales CSV files arriving in a folder into a target and a quarantine table.
 
     Declared schema; progress saved in ``checkpoint`` after every batch; a
-    restart resumes with the first file not yet processed.  Rows without a
-    readable sale day go to the quarantine table.
+    restart resumes with the first file not yet processed.  The target gets
+    every row; those without a readable sale day are copied to the quarantine.
     """
     stream = file_stream(spark, landing_glob, SALES_SCHEMA, "csv", files_per_batch,
-                         header="true", ignoreLeadingWhiteSpace="false",
-                         ignoreTrailingWhiteSpace="false")
+                         header="true", **DELIMITED)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("sale_day", dates.sale_day("activity_date"))
-        write_batch_partition(dated.where(F.col("sale_day").isNotNull()), target, batch_id)
+        write_batch_partition(dated, target, batch_id)
         write_batch_partition(dated.where(F.col("sale_day").isNull()).drop("sale_day"),
                               quarantine, batch_id)
 
@@ -171,7 +162,7 @@ def start_sales_ingest(spark: SparkSession, landing_glob: str, target: str, quar
 def ingested_sales(spark: SparkSession, target: str) -> DataFrame:
     """The sales ingested so far: nine sale columns and ``sale_day``."""
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SALES_SCHEMA.fields)
-    return read_sink(spark, target, schema + ", sale_day date, batch_id int") \
+    return read_written(spark, target, schema + ", sale_day date, batch_id int") \
         .select(*SALE_COLUMNS, "sale_day")
 
 

@@ -185,7 +185,7 @@ def test_sales_stream_restart_adds_no_copies(spark):
     header = ("activity_date,customer_id,customer_zip,product_category,product_code,"
               "product_quantity,product_price,product_discount,product_price_net\n")
     batches = [["17JAN2024:00:00:00,1,1,A,1,1,1,0,1", "17JAN2024:00:00:00,1,1,A,1,1,1,0,1"],
-               ["N/A,2,2,B,2,2,2,0,2", "18JAN2024:00:00:00,3,3,C,3,3,3,0,3"],
+               ['N/A,2,2,"",2,2,2,0,2', '18JAN2024:00:00:00,3,3,"C\nD",3,3,3,0,3'],
                ["19JAN2024:00:00:00,4,4,D,4,4,4,0,4"]]
     landing = work.replace("file:", "") + "/landing"
 
@@ -204,13 +204,29 @@ def test_sales_stream_restart_adds_no_copies(spark):
     run()  # restart with nothing new
     land(2)
     run()
-    got = Counter((r.customer_id, r.sale_day) for r in feeds.ingested_sales(spark, f"{work}/target")
-                  .collect())
-    assert got == Counter({(1, dt.date(2024, 1, 17)): 2, (3, dt.date(2024, 1, 18)): 1,
-                           (4, dt.date(2024, 1, 19)): 1})
+    got = Counter((r.customer_id, r.product_category, r.sale_day)
+                  for r in feeds.ingested_sales(spark, f"{work}/target").collect())
+    assert got == Counter({(1, "A", dt.date(2024, 1, 17)): 2, (2, "", None): 1,
+                           (3, "C\nD", dt.date(2024, 1, 18)): 1, (4, "D", dt.date(2024, 1, 19)): 1})
     assert spark.read.parquet(f"{work}/quarantine").count() == 1
 
 
+def test_closed_day_counts_of_late_rows(spark):
+    work = new_run_dir(spark, "t_closed_days")
+    # Made-up activity: a day closes once a later batch is more than a week ahead of it.
+    batches = [["2024-01-01", "2024-01-02"],
+               ["2024-01-20", "2024-01-01"],            # a late row of a day still open
+               ["2024-01-14"],
+               ["2024-01-01", "2024-01-15", "N/A"]]     # too late: the first of January is closed
+    for i, days in enumerate(batches):
+        (spark.createDataFrame([(d, "OP", 1, 1, None) for d in days], ingest.ACTIVITY_SCHEMA)
+         .coalesce(1).write.parquet(f"{work}/landing/{i}"))
+    feed = feeds.file_stream(spark, f"{work}/landing/*/part-*.parquet", ingest.ACTIVITY_SCHEMA)
+    feeds.wait_for_stream(feeds.start_closed_day_counts(feed, f"{work}/days", f"{work}/checkpoint"))
+    got = {(str(r.activity_day), r.activity): r.rows for r in spark.read.parquet(f"{work}/days").collect()}
+    assert got == {("2024-01-01", "OP"): 2, ("2024-01-02", "OP"): 1}
+
+
 def test_approximate_queries_within_bounds(spark):
     folder = scale_dir("sf0.01")
     a = read_table(spark, folder, "subscriber_activity")

@@ -1,8 +1,7 @@
 """Long-to-wide and wide-to-long reshaping.
 
 Pivots over a known list of values are conditional aggregations in one
-grouped job; only ``pivot_dynamic`` reads the data to find its values, and it
-refuses more values than a cap rather than building an unbounded schema.
+grouped job; only ``pivot_dynamic`` reads the data to find its values.
 """
 
 from __future__ import annotations

@@ -3,8 +3,8 @@ formats, daily and monthly totals, running totals, de-duplication and fills.
 
 Text dates are parsed after grouping wherever the output is per distinct
 text or day, so each distinct text is parsed once.  Running totals per
-customer split customers with very many sales into hourly buckets (see
-``operators.ordered``) because one customer carries a few percent of all sales.
+customer first sum the sales of one time, so that a customer with very many
+sales orders one row per time.
 """
 
 from __future__ import annotations

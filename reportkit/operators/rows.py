@@ -9,6 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+TASK_ROWS = 500_000  # rows that a task may hold in memory at once
+
+
+def tasks_for(table: DataFrame, copies: int = 1) -> int:
+    """Tasks among which ``copies`` rows for each row of ``table`` are ``TASK_ROWS`` each.
+
+    Beyond one they are at least the session's shuffle partitions, as a join deals fewer
+    out again.  The table is counted, so give the stored table, not a long query on it.
+    """
+    tasks = table.count() * copies // TASK_ROWS + 1
+    return max(tasks, int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))) if tasks > 1 else 1
+
+
+def deal_out(df: DataFrame, tasks: int, *columns: str) -> DataFrame:
+    """Deal rows by ``columns`` to ``tasks`` tasks, so that a larger table means more tasks, not larger ones.
+
+    Grouping by these columns then needs no further shuffle, and no task gathers
+    groups before it, which saves nothing where most rows are groups of their own.
+    What one task can hold stays as the session places it.
+    """
+    return df.repartition(tasks, *columns) if tasks > 1 else df
 
 
 def null_to_zero(df: DataFrame, all_numeric: bool = False) -> DataFrame:

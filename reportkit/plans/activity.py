@@ -1,6 +1,6 @@
 """Volume views of the account activity feed, the largest input.
 
-All of these are grouped aggregations with map-side partial aggregation, so
+Most of these are grouped aggregations with map-side partial aggregation, so
 a customer holding a tenth of the feed is pre-reduced inside each task before
 anything is shuffled.  Distinct counts that only need to be approximately
 right use HyperLogLog sketches instead of shuffling distinct pairs.
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.functions import dates
-from reportkit.operators import summarise
+from reportkit.operators import rows, summarise
 from reportkit.plans import reference_sql as q
 from reportkit.session import read_table
 
@@ -27,16 +27,21 @@ def with_activity_day(activity: DataFrame) -> DataFrame:
 def activity_counts_by_day_code(activity: DataFrame) -> DataFrame:
     """Rows, distinct customers and distinct accounts per day and code (NULLs are groups).
 
-    Rows are first counted per account, so that the two distinct counts
-    multiply those few rows and not the feed.
+    Each row counts once for its customer and once for its account.  These are
+    dealt to tasks of bounded size, where repeats fall together, so the distinct
+    counts are sums over the tasks.
     """
-    per_account = (with_activity_day(activity)
-                   .groupBy("activity_day", "activity", "customer_id", "account_id")
-                   .agg(F.count(F.lit(1)).alias("__n")))
-    return (per_account.groupBy("activity_day", "activity")
-            .agg(F.sum("__n").alias("rows"),
-                 F.count_distinct("customer_id").alias("customers"),
-                 F.count_distinct("account_id").alias("accounts")))
+    customer = F.struct(F.lit(True).alias("is_customer"), F.col("customer_id").alias("id"))
+    account = F.struct(F.lit(False).alias("is_customer"), F.col("account_id").alias("id"))
+    seen = with_activity_day(activity).select("activity_day", "activity", F.inline(F.array(customer, account)))
+    keys = ["activity_day", "activity", "is_customer", "id"]
+    once = (rows.deal_out(seen, rows.tasks_for(activity, copies=2), *keys)
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+    known = F.col("id").isNotNull()
+    return (once.groupBy("activity_day", "activity")
+            .agg(F.sum(F.when(F.col("is_customer"), F.col("n"))).alias("rows"),
+                 F.count_if(known & F.col("is_customer")).alias("customers"),
+                 F.count_if(known & ~F.col("is_customer")).alias("accounts")))
 
 
 def activity_rows_per_customer(activity: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from reportkit.operators import combine, params, summarise
-from reportkit.plans import fulfilment, profile, sales_summaries
+from reportkit.operators import combine, params, rows as row_operators, summarise
+from reportkit.plans import activity, fulfilment, profile, sales_summaries
 from reportkit.session import read_table
 from tests.helpers import odd_dir, scale_dir
 
@@ -106,3 +106,14 @@ def test_profile_of_odd_columns_and_an_empty_table(spark):
 def test_profile_reads_each_table_once(spark):
     plan = profile.run_profile_report_tables(spark, scale_dir("sf0.001"), ["closings"])._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+
+
+@pytest.mark.parametrize("job", [
+    activity.run_activity_counts_by_day_code,
+])
+def test_larger_tables_get_more_tasks_and_the_same_rows(spark, monkeypatch, job):
+    small = job(spark, odd_dir())
+    monkeypatch.setattr(row_operators, "TASK_ROWS", 500)
+    large = job(spark, odd_dir())
+    assert "REPARTITION_BY_NUM" in large._jdf.queryExecution().executedPlan().toString()
+    assert small.count() and small.exceptAll(large).isEmpty() and large.exceptAll(small).isEmpty()

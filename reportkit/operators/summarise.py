@@ -54,15 +54,26 @@ def class_summary(df: DataFrame, cls: str, value: str, stat_name: str, count_nam
 
 
 def summary_by_classes(df: DataFrame, classes: Sequence[str], measures: Sequence[Column],
-                       type_col: str = "type") -> DataFrame:
+                       type_col: str = "type", each: str | None = None, sums: Sequence[str] = ()) -> DataFrame:
     """Aggregate ``measures`` for every set of ``classes``, from none (the overall row) to all.
 
     ``type`` tells which classes a row is for: the last class counts 1, the one
     before it 2, then 4 and so on.  Classes outside the set are NULL, so it also
     tells a subtotal from a class whose value is NULL.  Every row of ``df`` is
     counted once per set: aggregate it first where rows repeat their classes.
+
+    With ``each``, ``measures`` see one row per set, its classes and value of ``each``,
+    with the columns ``sums`` summed, so that counting ``each`` counts distinct values.
+    Deal the rows out by ``each`` first: then none of these copies is shuffled.
     """
     every = (1 << len(classes)) - 1
+    if each:
+        sets = F.array(*[F.struct(F.lit(kind).alias(type_col), *[
+            (F.col(c) if kind >> place & 1 else F.lit(None).cast(df.schema[c].dataType)).alias(c)
+            for place, c in zip(reversed(range(len(classes))), classes)]) for kind in range(every + 1)])
+        once = (df.select(each, *sums, F.inline(sets)).groupBy(each, type_col, *classes)
+                .agg(*[F.sum(c).alias(c) for c in sums]))
+        return once.groupBy(type_col, *classes).agg(*measures)
     found = df.cube(*classes).agg((every - F.grouping_id()).cast("int").alias(type_col), *measures)
     return found.select(type_col, *[c for c in found.columns if c != type_col])
 

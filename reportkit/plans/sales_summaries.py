@@ -70,13 +70,17 @@ def sales_summary_by_class(sales: DataFrame, products: DataFrame, subscribers: D
     ``type`` is 4 with the month, plus 2 with the category, plus 1 with the city;
     0 is the overall row.  Sales whose category or city is unknown stay, as NULL.
     """
-    monthly = (dated_sales(sales).groupBy("customer_id", dates.month_start("sale_day").alias("month_start"), "product_code")
+    classes, keys = ["month_start", "category", "city"], ["customer_id", "month_start", "product_code"]
+    sold = dated_sales(sales).select("customer_id", dates.month_start("sale_day").alias("month_start"), "product_code", "product_price_net")
+    monthly = (rows.deal_out(sold, rows.tasks_for(sales), *keys).groupBy(*keys)
                .agg(F.count(F.lit(1)).alias("n"), F.sum("product_price_net").alias("amount")))
     cities = subscribers.select(F.col("cust_id").alias("customer_id"), F.upper(F.trim("location")).alias("city"))
-    classed = (_with_category(monthly, products).join(cities, "customer_id", "left")
-               .groupBy("month_start", "category", "city", "customer_id").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount")))
-    return summarise.summary_by_classes(classed, ["month_start", "category", "city"], [
-        F.sum("n").alias("sales"), F.sum("amount").alias("net"), F.count_distinct("customer_id").alias("customers")])
+    tasks = rows.tasks_for(sales, copies=2 ** len(classes))
+    classed = (rows.deal_out(_with_category(monthly, products), tasks, "customer_id")
+               .join(rows.deal_out(cities, tasks, "customer_id"), "customer_id", "left"))
+    return summarise.summary_by_classes(classed, classes, [
+        F.sum("n").alias("sales"), F.sum("amount").alias("net"), F.count("customer_id").alias("customers")],
+        each="customer_id", sums=["n", "amount"])
 
 
 def customer_bonus_days(sales: DataFrame, bonus_at: int = BONUS_AT) -> DataFrame:

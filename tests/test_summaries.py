@@ -110,6 +110,7 @@ def test_profile_reads_each_table_once(spark):
 
 @pytest.mark.parametrize("job", [
     activity.run_activity_counts_by_day_code,
+    sales_summaries.run_sales_summary_by_class,
 ])
 def test_larger_tables_get_more_tasks_and_the_same_rows(spark, monkeypatch, job):
     small = job(spark, odd_dir())

@@ -9,7 +9,8 @@ day, and the day numbers come from a per-day table joined back.
 
 Scale notes.  Closings are reduced to distinct (key, plan, offer, code)
 before the join, so repeated closings never multiply sales, and the distinct
-of the result reuses the join's partitioning.  The day table holds one row
+of the result reuses the join's partitioning; the number of tasks grows with
+the sales, so none has to hold more of them.  The day table holds one row
 per calendar day (at most 366 per year spanned, whatever the data volume);
 numbering it needs a single ordered window, and it is broadcast to the
 result, so the result is never shuffled by day.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.functions import dates, text
-from reportkit.operators import ordered
+from reportkit.operators import ordered, rows
 from reportkit.plans import reference_sql as q
 from reportkit.plans.sales import SALE_COLUMNS
 from reportkit.session import new_database_name, new_run_dir, read_table
@@ -76,7 +77,8 @@ def reconcile_daily(sales: DataFrame, closings: DataFrame, item_start: int = 0)
 def _reconciled(sales: DataFrame, keys: DataFrame, day_numbers: DataFrame) -> DataFrame:
     """The reconciliation plan over prepared closing keys and day numbers."""
     dated = dated_sales(sales).where(F.col("sale_day").isNotNull())
-    matched = dated.join(keys, MATCH_KEYS, "left")
+    tasks = rows.tasks_for(sales)
+    matched = rows.deal_out(dated, tasks, *MATCH_KEYS).join(rows.deal_out(keys, tasks, *MATCH_KEYS), MATCH_KEYS, "left")
     days = F.broadcast(day_numbers.select("sale_day", "item"))
     return (matched.select("sale_day", *[c for c in RESULT_COLUMNS if c != "item"])
             .distinct()
@@ -147,8 +149,8 @@ def reconcile_and_save(spark: SparkSession, sales: DataFrame, closings: DataFram
 
 def publish_day(result: DataFrame, path: str, day: dt.date) -> None:
     """Replace one sale day under ``path`` by its rows in ``result``, also when it has none."""
-    rows = result.where(dates.sale_day("activity_date") == F.lit(day))
-    rows.write.mode("overwrite").parquet(f"{path}/sale_day={day.isoformat()}")
+    of_day = result.where(dates.sale_day("activity_date") == F.lit(day))
+    of_day.write.mode("overwrite").parquet(f"{path}/sale_day={day.isoformat()}")
 
 
 def publish_by_day(result: DataFrame, path: str) -> None:
@@ -157,14 +159,18 @@ def publish_by_day(result: DataFrame, path: str) -> None:
     catalog.write_partitioned_path(with_day, path, "sale_day")
 
 
-def reconciliation_by_closing_code(result: DataFrame) -> DataFrame:
+def reconciliation_by_closing_code(result: DataFrame, tasks: int = 1) -> DataFrame:
     """Reconciled rows, customers and net amount per sale day and closing code (NULL when
-    no closing matched): how the day's sales were closed."""
-    with_day = result.withColumn("sale_day", dates.sale_day("activity_date"))
-    return (with_day.groupBy("sale_day", "closing_code")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct("customer_id").alias("customers"),
-                 F.sum("product_price_net").alias("net")))
+    no closing matched): how the day's sales were closed.
+
+    Customers are told apart in ``tasks`` tasks; see ``rows.tasks_for``.
+    """
+    keys = ["sale_day", "closing_code", "customer_id"]
+    with_day = result.select(dates.sale_day("activity_date").alias("sale_day"), "closing_code", "customer_id", "product_price_net")
+    once = (rows.deal_out(with_day, tasks, *keys).groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("product_price_net").alias("net")))
+    return (once.groupBy("sale_day", "closing_code")
+            .agg(F.sum("n").alias("rows"), F.count("customer_id").alias("customers"), F.sum("net").alias("net")))
 
 
 # ---------------------------------------------------------------- entry points
@@ -194,7 +200,8 @@ def run_drop_intermediate_tables(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_reconciliation_by_closing_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconciliation_by_closing_code(reconcile_daily(*_inputs(spark, data_dir)))
+    sales, closings = _inputs(spark, data_dir)
+    return reconciliation_by_closing_code(reconcile_daily(sales, closings), rows.tasks_for(sales))
 
 
 def run_daily_sale_day_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,20 @@ from reportkit.plans.sales import SALE_COLUMNS
 from reportkit.session import new_run_dir, read_table
 from reportkit.sources.files import DELIMITED, read_written
 
+BATCH_BYTES = 256 << 20
+
 
 def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
-                files_per_batch: int = 1, base_path: str | None = None,
+                files_per_batch: int | None = 1, base_path: str | None = None,
                 **options) -> DataFrame:
-    """A file stream with a declared schema, taking ``files_per_batch`` files per batch."""
-    reader = (spark.readStream.schema(schema).format(fmt)
-              .option("maxFilesPerTrigger", files_per_batch))
+    """A file stream with a declared schema, taking ``files_per_batch`` files per batch.
+
+    With None a batch takes files up to ``BATCH_BYTES``: a feed in many small files
+    then needs no batch for each.
+    """
+    reader = spark.readStream.schema(schema).format(fmt)
+    reader = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch
+              else reader.option("maxBytesPerTrigger", BATCH_BYTES))
     if base_path:
         reader = reader.option("basePath", base_path)
     for key, value in options.items():
@@ -112,9 +119,9 @@ def start_active_scored_ids(activity: DataFrame, scored: DataFrame, sink: str,
     A stream-static join against the scored ids (the fixed side) keeps only
     activity of customers the labels depend on.
     """
-    ids = scored.select(F.col("id").alias("customer_id")).distinct()
+    ids = scored.select(F.col("id").alias("customer_id"))
     hits = (activity.where(F.col("activity").isin(fulfilment.ACTIVE_CODES))
-            .select("customer_id").join(ids, "customer_id"))
+            .select("customer_id").join(ids, "customer_id", "left_semi"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch.distinct(), sink, batch_id)
@@ -171,7 +178,7 @@ def ingested_sales(spark: SparkSession, target: str) -> DataFrame:
 def run_stream_activity_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     path, base = table_file_glob(data_dir, "subscriber_activity")
     work = new_run_dir(spark, "stream_daily_counts")
-    wait_for_stream(start_daily_counts(file_stream(spark, path, ACTIVITY_SCHEMA, base_path=base),
+    wait_for_stream(start_daily_counts(file_stream(spark, path, ACTIVITY_SCHEMA, files_per_batch=None, base_path=base),
                                   f"{work}/counts", f"{work}/checkpoint"))
     return daily_counts(spark, f"{work}/counts")
 
@@ -185,7 +192,7 @@ def run_stream_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
                             read_table(spark, data_dir, "model_scores")) \
         .write.mode("overwrite").parquet(f"{work}/scored")
     scored = spark.read.parquet(f"{work}/scored")
-    wait_for_stream(start_active_scored_ids(file_stream(spark, path, ACTIVITY_SCHEMA, base_path=base),
+    wait_for_stream(start_active_scored_ids(file_stream(spark, path, ACTIVITY_SCHEMA, files_per_batch=None, base_path=base),
                                        scored, f"{work}/active", f"{work}/checkpoint"))
     return current_labels(spark, scored, f"{work}/active")
 

@@ -211,6 +211,16 @@ def test_sales_stream_restart_adds_no_copies(spark):
     assert spark.read.parquet(f"{work}/quarantine").count() == 1
 
 
+def test_many_small_files_are_streamed_in_one_batch(spark):
+    work = new_run_dir(spark, "t_small_files")
+    spark.range(40).repartition(8).write.parquet(f"{work}/feed")
+    batches = []
+    stream = feeds.file_stream(spark, f"{work}/feed", "id long", files_per_batch=None)
+    feeds.wait_for_stream(stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.count()))
+                          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    assert batches == [40]
+
+
 def test_closed_day_counts_of_late_rows(spark):
     work = new_run_dir(spark, "t_closed_days")
     # Made-up activity: a day closes once a later batch is more than a week ahead of it.

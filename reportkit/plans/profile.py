@@ -21,16 +21,33 @@ def profile_table(table: DataFrame, name: str) -> DataFrame:
 
     The table is read once for all its columns.  Values are compared in their own
     type, text by code point, and written as text afterwards.
+
+    Each value becomes a row of its column's position and a field for its type, and
+    equal ones are counted.  Such rows stay short however many columns there are.
     """
-    columns = {c: F.col(f"`{c}`") for c in table.columns}
-    facts = table.agg(F.count(F.lit(1)).alias("rows"), *[f(c).alias(f"{label}{i}") for i, c in enumerate(columns.values()) for label, f in (
-        ("known", F.count), ("distinct", F.count_distinct), ("min", F.min), ("max", F.max))])
-    rows = F.array(*[F.struct(
-        F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
-        F.lit(kind.upper()).alias("data_type"), F.col("rows"), (F.col("rows") - F.col(f"known{i}")).alias("nulls"),
-        F.col(f"distinct{i}").alias("distinct_values"), F.col(f"min{i}").cast("string").alias("min_value"),
-        F.col(f"max{i}").cast("string").alias("max_value")) for i, (c, kind) in enumerate(table.dtypes)])
-    return facts.select(F.inline(rows))
+    kinds = sorted({kind for _, kind in table.dtypes})
+    fields = {kind: f"as{i}" for i, kind in enumerate(kinds)}
+    values = F.array(*[F.struct(F.lit(i).alias("position"), *[
+        (F.col(f"`{c}`") if k == kind else F.lit(None).cast(k)).alias(fields[k]) for k in kinds])
+        for i, (c, kind) in enumerate(table.dtypes)])
+    counted = (table.select(F.inline(values)).groupBy("position", *fields.values())
+               .agg(F.count(F.lit(1)).alias("n")))
+    known = F.greatest(F.lit(False), *[F.col(f).isNotNull() for f in fields.values()])
+    columns = counted.groupBy("position").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(~known, F.col("n")).otherwise(0)).alias("nulls"), F.count_if(known).alias("distinct"),
+        *[f(c).alias(f"{label}_{c}") for c in fields.values() for label, f in (("min", F.min), ("max", F.max))])
+    # One row also for an empty table, whose columns have no facts.
+    facts = columns.agg(F.map_from_entries(F.collect_list(F.struct("position", F.struct("*")))).alias("facts"))
+
+    def fact(position: int, label: str):
+        return F.try_element_at("facts", F.lit(position))[label]
+
+    return facts.select(F.inline(F.array(*[F.struct(
+        F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), F.lit(kind.upper()).alias("data_type"),
+        *[F.coalesce(fact(i, label), F.lit(0).cast("bigint")).alias(out) for label, out in (
+            ("rows", "rows"), ("nulls", "nulls"), ("distinct", "distinct_values"))],
+        *[fact(i, f"{label}_{fields[kind]}").cast("string").alias(f"{label}_value") for label in ("min", "max")])
+        for i, (c, kind) in enumerate(table.dtypes)])))
 
 
 def profile_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:

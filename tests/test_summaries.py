@@ -106,6 +106,7 @@ def test_profile_of_odd_columns_and_an_empty_table(spark):
 def test_profile_reads_each_table_once(spark):
     plan = profile.run_profile_report_tables(spark, scale_dir("sf0.001"), ["closings"])._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+    assert "Expand" not in plan      # no copy of each row, all columns wide, for every column
 
 
 @pytest.mark.parametrize("job", [

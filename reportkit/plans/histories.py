@@ -82,7 +82,7 @@ def customer_month_snapshots(subscribers: DataFrame, holdings: DataFrame, sales:
 
     Each event is first summed into the months it counts for.  What counts for good
     goes to the first snapshot after it and is carried on from there, over at most
-    twelve rows per customer.
+    twelve rows per customer.  More subscribers mean more tasks, not larger ones.
     """
     snapshots = F.array(*[F.lit(dt.date(year, month, 1)) for month in range(1, 13)])
 
@@ -105,13 +105,14 @@ def customer_month_snapshots(subscribers: DataFrame, holdings: DataFrame, sales:
     events = parts[0]
     for part in parts[1:]:
         events = events.unionByName(part, allowMissingColumns=True)
-    by_month = events.groupBy("cust_id", "snapshot_day").agg(
+    keys, tasks = ["cust_id", "snapshot_day"], rows.tasks_for(subscribers, copies=12)
+    by_month = rows.deal_out(events.where(F.col("snapshot_day").isNotNull()), tasks, *keys).groupBy(*keys).agg(
         F.sum("holdings").alias("holdings"), F.max("last_sale").alias("last_sale"), F.sum("net_90").alias("net_90"),
         F.sum("offers_90").alias("offers_90"), F.max("responded").alias("responded"))
     grid = subscribers.select("cust_id", "signup_date", F.explode(snapshots).alias("snapshot_day"))
     so_far = (Window.partitionBy("cust_id").orderBy("snapshot_day")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    known = grid.join(by_month, ["cust_id", "snapshot_day"], "left").withColumns({
+    known = rows.deal_out(rows.deal_out(grid, tasks, *keys).join(by_month, keys, "left"), tasks, "cust_id").withColumns({
         "holdings": F.sum("holdings").over(so_far), "last_sale": F.max("last_sale").over(so_far)})
     zero = F.lit(0).cast("bigint")
     return known.where(F.col("snapshot_day") > F.col("signup_date")).select(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reportkit.operators import combine, params, rows as row_operators, summarise
-from reportkit.plans import activity, fulfilment, profile, reconciliation, sales_summaries
+from reportkit.plans import activity, fulfilment, histories, profile, reconciliation, sales_summaries
 from reportkit.session import read_table
 from tests.helpers import odd_dir, scale_dir
 
@@ -113,6 +113,7 @@ def test_profile_reads_each_table_once(spark):
     activity.run_activity_counts_by_day_code,
     sales_summaries.run_sales_summary_by_class,
     reconciliation.run_reconciliation_by_closing_code,
+    histories.run_customer_month_snapshots,
 ])
 def test_larger_tables_get_more_tasks_and_the_same_rows(spark, monkeypatch, job):
     small = job(spark, odd_dir())

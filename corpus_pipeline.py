@@ -18,20 +18,34 @@ from reportkit.llm.quality import CUT_OFF, fit_quality, quality_score
 from reportkit.llm.stored import release_unused, stored
 from reportkit.session import read_table
 
+BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers a few megabytes at a time.
+
+    By default a batch has 10,000 texts, however long they are, and each task
+    holds several copies of it.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    use_small_batches(spark)
     weights = fit_quality(docs, read_table(spark, data_dir, "labels"))
     return docs.where(quality_score(weights) >= CUT_OFF)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that of the smallest id."""
+    use_small_batches(spark)
     return drop_copies(docs, percent=80)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
+    use_small_batches(spark)
     redacted = redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -45,6 +59,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents' tokens into windows."""
+    use_small_batches(spark)
     return pack_documents(docs, read_tokenizer())
 
 

@@ -17,8 +17,10 @@ import pyarrow as pa
 
 from reportkit.llm.words import Words, read_words
 
-SLOTS = 1 << 22
-POOL_TOKENS = 1 << 24     # ids kept by a worker before it starts afresh
+# Every worker process has a cache of its own, so it is kept to some 30 MB: frequent
+# words are soon back after a fresh start, and rare ones gain nothing from being kept.
+SLOTS = 1 << 20
+POOL_TOKENS = 1 << 21     # ids kept by a worker before it starts afresh
 JOINED_WORDS = 256
 SPECIAL = b"<|"           # begins a special token, whose case counts
 

@@ -15,7 +15,8 @@ import corpus_pipeline
 from reportkit.llm import (approximate_search, exact_search, licenses, mixing, near_duplicates, packing,
                            personal_data, quality, repeated_passages, sharding)
 from reportkit.llm.components import connected
-from reportkit.llm.tokens import text_ids
+from reportkit.llm.tokens import WordTokens, text_ids
+from reportkit.llm.words import read_words
 
 # Extra columns whose names the operators use inside.
 SCHEMA = ("doc_id long, text string, source string, lang string, size string, hash string, "
@@ -417,3 +418,29 @@ def test_empty_tables(no_docs):
     assert packing.pack_documents(no_docs, tokenizer()).count() == 0
     assert sharding.assign_shards(no_docs).count() == 0
     assert licenses.find_licenses(no_docs).count() == 0
+
+
+def test_pipeline_hands_long_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["bytes"])
+
+    docs = spark.range(200, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20_000).alias("text"))
+    try:
+        for _, stage in [s for s in corpus_pipeline.STAGES if s[0] in ("personal data", "packing")]:
+            spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+            stage(spark, docs, "")
+            found = [r[0] for r in docs.mapInArrow(sizes, "bytes long").collect()]
+            assert sum(found) > 20_000_000 and max(found) < 6_000_000
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
+def test_word_cache_stays_small_and_right_with_many_different_words():
+    cache = WordTokens(packing.read_tokenizer())
+    for start in range(0, 1_200_000, 100_000):
+        texts = pa.array([" ".join(f"w{i * 7919}x" for i in range(start, start + 100_000))])
+        for words in read_words(texts):
+            ids, _ = cache.encode(words)
+    assert sum(x.nbytes for x in (cache.keys, cache.at, cache.sizes, cache.pool)) < 40_000_000
+    assert ids.tolist() == cache.tokenizer.encode(texts[0].as_py(), add_special_tokens=False).ids

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportkit.llm.stored import stored
+from reportkit.llm.stored import release_unused, stored
 
 
 def _star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
@@ -38,3 +38,4 @@ def connected(links: DataFrame) -> DataFrame:
         lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
         smaller = _star(larger, lowest).select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stored(smaller.union(lowest).distinct(), "edges")
+        release_unused(links.sparkSession)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reportkit.llm.stored import stored
+from reportkit.llm.stored import release_unused, stored
 from reportkit.session import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -115,15 +115,16 @@ def _limits(rows: DataFrame, weights: tuple[float, ...], share: float, max_repea
     free = rows
     for i in range(FILLINGS):
         reached = _threshold(free, needs)
-        limits = limits.join(
+        limits = stored(limits.join(
             reached.select(F.col("source").alias("reached"), F.col("until").alias(f"until_{i}"),
                            # The next filling takes documents of at most a quarter of the gap.
                            (F.col("need") / 4).alias(f"short_{i}")),
-            F.col("of").eqNullSafe(F.col("reached"))).drop("reached")
+            F.col("of").eqNullSafe(F.col("reached"))).drop("reached"), "source-limits")
+        release_unused(rows.sparkSession)
         needs = reached.select("source", "need")
         free = rows.join(limits, F.col("source").eqNullSafe(F.col("of"))) \
             .where(~_taken_again(i + 1) & (F.col("size") <= F.col(f"short_{i}"))).select(*rows.columns)
-    return stored(limits, "source-limits")
+    return limits
 
 
 def _taken_again(fillings: int = FILLINGS) -> Column:

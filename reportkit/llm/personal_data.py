@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from reportkit.llm.stored import stored
+from reportkit.llm.stored import release_unused, stored
 from reportkit.session import read_table
 
 KINDS = ("email", "ip", "card", "phone", "id")      # the last one is found by context
@@ -126,12 +126,15 @@ def trusted_patterns(candidates: DataFrame) -> DataFrame:
     """
     edges = stored(candidates.where("pattern <> ''").groupBy("pattern", "identifier").agg(
         F.max(F.col("seed").cast("double")).alias("seed")), "pattern-edges")
-    edges = edges.join(edges.groupBy("identifier").agg(F.max("seed").alias("known")), "identifier")
+    # Every turn reads these several times.
+    edges = stored(edges.join(edges.groupBy("identifier").agg(F.max("seed").alias("known")), "identifier")
+                   .select("pattern", "identifier", "known"), "known-identifiers")
     worth = edges.withColumn("worth", F.col("known"))
     for turn in range(TURNS):
         patterns = worth.groupBy("pattern").agg(
             F.avg("worth").alias("pattern_worth"), F.count("*").alias("identifiers"))
         patterns = stored(patterns.where(F.col("identifiers") >= MIN_IDENTIFIERS), "patterns")
+        release_unused(candidates.sparkSession)
         if turn < TURNS - 1:
             judged = edges.join(patterns, "pattern")
             best = judged.groupBy("identifier").agg(F.max(F.struct("pattern_worth", "pattern")).alias("best"))

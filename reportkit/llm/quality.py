@@ -8,8 +8,8 @@ of words is hashed by the difference of its words, so that a repeated word is on
 feature whatever the word.
 
 The sample is dealt to a few tasks.  In each pass a task learns from its share,
-one document at a time, and then the tasks' models are averaged; only models reach
-the driver, whatever the length of the texts.
+one document at a time, and then one task averages the tasks' models; only that average
+reaches the driver, whatever the length of the texts.
 
 Since the output is linear in the average, a trained model folds into one weight
 per row, which tasks look up while they read whole texts.
@@ -24,10 +24,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportkit.llm.stored import stored
+from reportkit.llm.stored import release_unused, stored
 from reportkit.llm.words import Words, mix, read_words
 from reportkit.session import read_table
 
@@ -112,9 +113,9 @@ class Model:
         return np.append(self.embedding @ (self.output[1] - self.output[0]), self.bias[1] - self.bias[0])
 
 
-def _learn(model: Model, rate: float):
+def _learn(model: Broadcast[Model], rate: float):
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = deepcopy(model), 0
+        own, seen = deepcopy(model.value), 0
         for batch in batches:
             seen += batch.num_rows
             for i, label in enumerate(batch["quality"].to_pylist()):
@@ -133,6 +134,14 @@ def _average(before: Model, models: list[Model]) -> Model:
                  *(np.mean([getattr(m, f) for m in models], axis=0) for f in ("output", "seen_output", "bias")))
 
 
+def _join_models(before: Broadcast[Model]):
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = [pickle.loads(m) for batch in batches for m in batch["model"].to_pylist()]
+        if models:
+            yield pa.record_batch([[pickle.dumps(_average(before.value, models))]], ["model"])
+    return join
+
+
 def train(examples: DataFrame) -> np.ndarray:
     """Learn from ``doc_id``, ``quality`` and embedding ``rows`` with their ``shares`` of the text.
 
@@ -144,9 +153,14 @@ def train(examples: DataFrame) -> np.ndarray:
         order = F.xxhash64("doc_id", F.lit(epoch))
         dealt = (examples.withColumn("learner", F.pmod(F.xxhash64("doc_id"), F.lit(LEARNERS))).repartition(LEARNERS, "learner")
                  .sortWithinPartitions(order, "doc_id").select("quality", "rows", "shares"))
-        learned = dealt.mapInArrow(_learn(model, LEARNING_RATE * (1 - epoch / EPOCHS)), "model binary").collect()
-        if learned:
-            model = _average(model, [pickle.loads(row[0]) for row in learned])
+        before = examples.sparkSession.sparkContext.broadcast(model)
+        learned = (dealt.mapInArrow(_learn(before, LEARNING_RATE * (1 - epoch / EPOCHS)), "model binary")
+                   .withColumn("learner", F.spark_partition_id()))
+        # One model per learner, in a fixed order, so that reruns give the same average.
+        joined = learned.repartition(1).sortWithinPartitions("learner").mapInArrow(_join_models(before), "model binary")
+        for row in joined.collect():
+            model = pickle.loads(row["model"])
+        before.destroy()
     return model.weights()
 
 
@@ -182,7 +196,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DO
     examples = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                 .join(F.broadcast(sample), "doc_id").select("doc_id", "quality", "text")
                 .mapInArrow(_training_rows, "doc_id long, quality int, rows array<int>, shares array<float>"))
-    return train(stored(examples, "training-rows"))
+    weights = train(stored(examples, "training-rows"))
+    release_unused(docs.sparkSession)
+    return weights
 
 
 def quality_score(weights: np.ndarray, text: str = "text") -> Column:

@@ -19,6 +19,7 @@ def release_unused(spark: SparkSession) -> None:
     """Free what finished steps have left behind: shuffle files, broadcast tables and driver memory.
 
     Spark removes them once the driver's garbage collector finds them unused.  In a
-    long job that may be hours later, so call this between its stages.
+    long job that may be hours later, so call this between its stages, and in loops
+    that plan new queries in every round.
     """
     spark.sparkContext._jvm.System.gc()

@@ -243,6 +243,21 @@ def test_quality_learns_on_some_and_holds_on_others(spark):
     assert {r.score for r in quality.score_quality(table, labels.limit(0)).collect()} == {0.5}
 
 
+def test_quality_training_brings_one_model_a_pass_to_the_driver(spark, monkeypatch):
+    table = spark.createDataFrame([(i, f"word{i % 7} and word{i % 5}") for i in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    frame, fetched = type(table), []
+    collect = frame.collect
+
+    def counted(df):
+        rows = collect(df)
+        fetched.append(len(rows))
+        return rows
+    monkeypatch.setattr(frame, "collect", counted)
+    quality.fit_quality(table, labels)
+    assert fetched == [1] * quality.EPOCHS
+
+
 def tokenizer():
     return packing.read_tokenizer()
 

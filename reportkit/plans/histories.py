customer_month_snapshots: shuffle sums per customer, not a row per month

Symptom: the query wrote 275 MB of shuffle for 0.08 GB of input, and parsed every sale's date twice.
Evidence: the twelve rows of each subscriber were shuffled twice (38 and 79 MB), events were copied for each month before their shuffle (104 MB), and the sales were read and grouped once for the amounts and once more for the latest day.
Fix: events are summed once over the days that count for the same months; these sums and one row per subscriber go to the customer's task, and only there become monthly rows. Days that no snapshot uses are left out before the first shuffle.
Effect: at 1 GB of input CPU 809 -> 504 s, shuffle 2.94 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.49 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4604 -> 1859 s, shuffle 17.95 -> 6.68 GB, spill 4.47 -> 0.00 GB, read 3.32 -> 2.91 GB, longest task 72 -> 14 s, peak JVM execution memory of a task 1409 -> 1208 MB; with hot keys, at 1 GB of input CPU 907 -> 443 s, shuffle 2.66 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.46 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -9,6 +9,7 @@ counts with no more rows than the calendar has days.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -80,39 +81,46 @@ def customer_month_snapshots(subscribers: DataFrame, holdings: DataFrame, sales:
     the customer opened or closed an account in the month that follows; nothing
     else depends on that month.
 
-    Each event is first summed into the months it counts for.  What counts for good
-    goes to the first snapshot after it and is carried on from there, over at most
-    twelve rows per customer.  More subscribers mean more tasks, not larger ones.
+    Events are first summed over the days that count for the same snapshots, so that a
+    customer has few sums, however many events.  Sums and subscribers go to the task of
+    their customer once, and only there become a row for each snapshot.  More subscribers
+    mean more tasks, not larger ones.
     """
-    snapshots = F.array(*[F.lit(dt.date(year, month, 1)) for month in range(1, 13)])
-
-    def first_after(day):
-        return F.array_min(F.filter(snapshots, lambda s: s > day)).alias("snapshot_day")
-
-    def within_90(day):
-        return F.explode(F.filter(snapshots, lambda s: (s > day) & (s <= F.date_add(day, RECENT_DAYS)))).alias("snapshot_day")
-
-    daily = (sales.groupBy(F.col("customer_id").alias("cust_id"), dates.sale_day("activity_date").alias("day"))
-             .agg(F.sum("product_price_net").alias("net")))
-    offers = (history.where(F.col("offer") == fulfilment.OFFER_VALUE)
-              .groupBy(F.col("id").alias("cust_id"), dates.iso_day("event_dt").alias("day")).count())
-    responses = fulfilment.active_pairs(activity).select(F.col("customer_id").alias("cust_id"), dates.month_start("activity_day").alias("snapshot_day"))
-    parts = [holdings.select("cust_id", first_after(F.col("held_since")), F.lit(1).alias("holdings")),
-             daily.select("cust_id", first_after(F.col("day")), F.col("day").alias("last_sale")),
-             daily.select("cust_id", within_90(F.col("day")), F.col("net").alias("net_90")),
-             offers.select("cust_id", within_90(F.col("day")), F.col("count").alias("offers_90")),
-             responses.withColumn("responded", F.lit(True))]
-    events = parts[0]
-    for part in parts[1:]:
-        events = events.unionByName(part, allowMissingColumns=True)
-    keys, tasks = ["cust_id", "snapshot_day"], rows.tasks_for(subscribers, copies=12)
-    by_month = rows.deal_out(events.where(F.col("snapshot_day").isNotNull()), tasks, *keys).groupBy(*keys).agg(
-        F.sum("holdings").alias("holdings"), F.max("last_sale").alias("last_sale"), F.sum("net_90").alias("net_90"),
-        F.sum("offers_90").alias("offers_90"), F.max("responded").alias("responded"))
-    grid = subscribers.select("cust_id", "signup_date", F.explode(snapshots).alias("snapshot_day"))
+    first, last = F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 1))
+
+    def stacked(*parts: DataFrame) -> DataFrame:
+        return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    held = holdings.select("cust_id", F.col("held_since").alias("day"), F.lit(1).alias("holdings"))
+    sold = sales.select(F.col("customer_id").alias("cust_id"), dates.sale_day("activity_date").alias("day"), F.col("product_price_net").alias("net"))
+    offered = (history.where(F.col("offer") == fulfilment.OFFER_VALUE)
+               .select(F.col("id").alias("cust_id"), dates.iso_day("event_dt").alias("day"), F.lit(1).alias("offers"))
+               .where(F.col("day") >= F.date_sub(first, RECENT_DAYS)))
+    # ``since`` is the first snapshot after an event, ``recent_until`` the last one less than 91 days after it.
+    events = stacked(held, sold.withColumn("last_sale", F.col("day")), offered).where(F.col("day") < last).withColumns({
+        "since": F.greatest(dates.shift_month("day", 1), first),
+        "recent_until": F.least(dates.month_start(F.date_add("day", RECENT_DAYS)), last)})
+    recent = F.col("recent_until") >= F.col("since")
+    sums = events.groupBy("cust_id", "since", F.greatest("since", "recent_until").alias("until")).agg(
+        F.sum("holdings").alias("holdings"), F.max("last_sale").alias("last_sale"),
+        F.sum(F.when(recent, F.col("net"))).alias("net_90"), F.sum(F.when(recent, F.col("offers"))).alias("offers_90"))
+    month = dates.month_start("activity_day")
+    responses = (fulfilment.active_pairs(activity).where(F.year("activity_day") == year)
+                 .select(F.col("customer_id").alias("cust_id"), month.alias("since"), month.alias("until"), F.lit(True).alias("responded")))
+    all_months = subscribers.select("cust_id", first.alias("since"), last.alias("until"))
+
+    tasks = rows.tasks_for(subscribers, copies=2 * 12)      # a task holds its snapshots twice: to sum them and to order them
+    by_month = (rows.deal_out(stacked(sums, responses, all_months), tasks, "cust_id")
+                .withColumn("snapshot_day", F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH"))))
+                .groupBy("cust_id", "snapshot_day").agg(
+                    F.sum(F.when(F.col("snapshot_day") == F.col("since"), F.col("holdings"))).alias("holdings"),
+                    F.max("last_sale").alias("last_sale"), F.sum("net_90").alias("net_90"),
+                    F.sum("offers_90").alias("offers_90"), F.max("responded").alias("responded")))
+    # A task has few subscribers, one row each, so they are looked up without sorting all months for it.
+    signed_up = rows.deal_out(subscribers.select("cust_id", "signup_date"), tasks, "cust_id").hint("shuffle_hash")
     so_far = (Window.partitionBy("cust_id").orderBy("snapshot_day")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    known = rows.deal_out(rows.deal_out(grid, tasks, *keys).join(by_month, keys, "left"), tasks, "cust_id").withColumns({
+    known = by_month.join(signed_up, "cust_id").withColumns({
         "holdings": F.sum("holdings").over(so_far), "last_sale": F.max("last_sale").over(so_far)})
     zero = F.lit(0).cast("bigint")
     return known.where(F.col("snapshot_day") > F.col("signup_date")).select(

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reportkit.operators import ordered
+from reportkit.operators import ordered, rows
 from reportkit.plans import accounts, histories
 from reportkit.session import read_table
 from tests.helpers import scale_dir
@@ -75,6 +75,57 @@ def test_later_events_change_only_the_response_in_a_snapshot(spark):
     assert everything.where(upto).drop("responded").exceptAll(known.where(upto).drop("responded")).isEmpty()
 
 
+@pytest.fixture(scope="module")
+def customers(spark):
+    """Tables of few customers with many events, among them repeats, gaps, unreadable days and customers without an entry."""
+    pick = random.Random(8)
+
+    def some(n, *made):
+        found = [(pick.choice([1, 1, 2, 3, 4, 9]), *[pick.choice(m) for m in made]) for _ in range(n)]
+        return found + found[:9]
+
+    day = [dt.date(2021, 5, 31), *[dt.date(2023, 9, 1) + dt.timedelta(days=n) for n in range(0, 520, 3)]]
+    text = ["2024-02-30", "", None, *map(str, day)]
+    sold = ["31FEB2024:00:00:00", None, *[d.strftime("%d%b%Y:07:30:00") for d in day]]
+    return [spark.createDataFrame(*table) for table in (
+        ([(1, dt.date(2020, 1, 1)), (2, dt.date(2024, 4, 1)), (3, None), (4, dt.date(2023, 12, 31)), (5, dt.date(2024, 10, 2)), (5, dt.date(2024, 10, 2))],
+         "cust_id long, signup_date date"),
+        (some(80, day), "cust_id long, held_since date"),
+        (some(200, sold, [5, -3, 70]), "customer_id long, activity_date string, product_price_net int"),
+        (some(200, text, ["offer", "offer", "Offer", None]), "id long, event_dt string, offer string"),
+        (some(60, text, ["OP", "CL", "SUSP", None]), "customer_id long, activity_dt string, activity string"))]
+
+
+@pytest.mark.parametrize("year", [2024, 2025])
+def test_snapshots_of_odd_rows(customers, year):
+    subscribers, holdings, sales, history, activity = [[tuple(r) for r in t.collect()] for t in customers]
+
+    def read(text, layout):
+        try:
+            return dt.datetime.strptime(text or "", layout).date()
+        except ValueError:
+            return dt.date.max      # later than every snapshot
+
+    sales = [(who, read(day, "%d%b%Y:%H:%M:%S"), net) for who, day, net in sales]
+    want = Counter()
+    for who, signup in subscribers:
+        for day in [dt.date(year, m, 1) for m in range(1, 13) if signup and dt.date(year, m, 1) > signup]:
+            recent = day - dt.timedelta(days=90)
+            sold = [d for other, d, _ in sales if other == who and d < day]
+            want[(who, day, sum(other == who and d < day for other, d in holdings),
+                  sum(net for other, d, net in sales if other == who and recent <= d < day),
+                  sum(other == who and offer == "offer" and recent <= read(d, "%Y-%m-%d") < day for other, d, offer in history),
+                  (day - max(sold)).days if sold else None,
+                  any(other == who and code in ("OP", "CL") and read(d, "%Y-%m-%d").replace(day=1) == day for other, d, code in activity))] += 1
+    assert Counter(map(tuple, histories.customer_month_snapshots(*customers, year).collect())) == want
+
+
+def test_snapshots_are_made_where_their_customer_is(customers, monkeypatch):
+    monkeypatch.setattr(rows, "TASK_ROWS", 10)
+    plan = histories.customer_month_snapshots(*customers)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("explode(") < plan.index("Exchange ")      # no shuffle of a row for every snapshot
+
+
 def test_account_base_adds_up_and_ignores_repeats(spark):
     # A day with both codes counts as closed; March has no events.
     rows = [("2024-01-05", "OP", 1), ("2024-01-09", "OP", 2), ("2024-01-09", "CL", 2), ("2024-02-01", "OP", 2), ("2024-02-10", "CL", 1),
